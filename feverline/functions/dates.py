@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feverline.functions.text import byte_between, is_blank
+from feverline.functions.text import byte_at, is_blank
 
 # Years outside this range are typing errors. The range also bounds every weekly series at about
 # 30,500 rows, which is what lets a window or a task hold one whole series.
@@ -17,11 +17,11 @@ def parse_day(value: Column) -> Column:
     """The day written exactly as ``yyyy-MM-dd`` or ``yyyyMMdd``; null for anything else."""
     text = value.cast("string")
     with_dashes = F.concat_ws("-", text.substr(1, 4), text.substr(5, 2), text.substr(7, 2))
-    has_dashes = byte_between(text, 5, b"-", b"-") & byte_between(text, 8, b"-", b"-")
+    has_dashes = (byte_at(text, 5) == b"-") & (byte_at(text, 8) == b"-")
     iso = F.when((F.octet_length(text) == 10) & has_dashes, text).when(F.octet_length(text) == 8, with_dashes)
     in_range = (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1))
     # The cast checks the calendar and every digit but the last, where it would accept a space or a "T".
-    return F.when(in_range & byte_between(text, -1, b"0", b"9"), iso).try_cast("date")
+    return F.when(in_range & byte_at(text, -1).between(b"0", b"9"), iso).try_cast("date")
 
 
 def is_malformed_day(value: Column) -> Column:

@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def byte_between(text: Column, position: int, lowest: bytes, highest: bytes) -> Column:
-    """Test one byte, counted from 1 or back from -1. This is several times cheaper than a pattern."""
-    return text.cast("binary").substr(position, 1).between(F.lit(lowest), F.lit(highest))
+def byte_at(text: Column, position: int) -> Column:
+    """One byte, counted from 1 or back from -1. Testing a few is several times cheaper than a pattern."""
+    return text.cast("binary").substr(position, 1)
 
 
 def trim_space(value: Column) -> Column:
@@ -16,7 +16,7 @@ def trim_space(value: Column) -> Column:
     seventh digit or a decimal point stays as it is.
     """
     text = value.cast("string")
-    has_printable_ends = byte_between(text, 1, b"!", b"~") & byte_between(text, -1, b"!", b"~")
+    has_printable_ends = byte_at(text, 1).between(b"!", b"~") & byte_at(text, -1).between(b"!", b"~")
     return F.when(has_printable_ends, text).otherwise(F.regexp_replace(text, r"(?U)\A\s+|\s+\z", ""))
 
 

@@ -31,8 +31,8 @@ ENSEMBLE_COLUMNS = """
 
 _DESCRIPTION_FILE = "_model.json"
 
-# Training and scoring cost far more per byte than Spark assumes when it sizes partitions.
-_TASKS_PER_CORE = 1
+# An ensemble can take a megabyte, and a reader decodes a whole row group at once.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": 8}
 
 
 def model_input(value: Column) -> Column:
@@ -40,12 +40,6 @@ def model_input(value: Column) -> Column:
     return value.cast("float")
 
 
-def spread(series: DataFrame) -> DataFrame:
-    """Deal rows that each hold one series evenly over the cluster."""
-    spark = series.sparkSession
-    return series.repartition(_TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-
-
 def ensemble_row(ensemble: Ensemble, feature_count: int) -> dict[str, pa.Array]:
     """An ensemble as one row of ``ENSEMBLE_COLUMNS``."""
 
@@ -99,7 +93,8 @@ class TreeModel:
     def importance(self, top: int) -> DataFrame:
         """The ``top`` features by number of splits in all kept trees, with their share of all splits' gain."""
         used = (
-            self.ensembles.select(F.inline(F.arrays_zip(F.lit(list(self.features)).alias("feature"), "splits", "gains")))
+            self.ensembles.withColumn("feature", F.lit(list(self.features)))
+            .select(F.inline(F.arrays_zip("feature", "splits", "gains")))
             .groupBy("feature")
             .agg(F.sum("splits").alias("splits"), F.sum("gains").alias("gain"))
             .where(F.col("splits") > 0)
@@ -126,7 +121,7 @@ class TreeModel:
 
     def save(self, path: str) -> TreeModel:
         """Write the model with its feature names in order, and return the written model."""
-        written = write_table(self.ensembles, path)
+        written = write_table(self.ensembles, path, **_SMALL_ROW_GROUPS)
         description = {"keys": self.keys, "features": self.features, "depth": self.depth}
         files.write_note(written.sparkSession, files.join(path, _DESCRIPTION_FILE), json.dumps(description))
         return TreeModel(written, **description)
@@ -145,11 +140,16 @@ class TreeModel:
 
     def _attach(self, series: DataFrame) -> DataFrame:
         """Add ``base`` and ``trees`` to rows that each hold one series."""
+        # Scoring costs far more per byte than Spark assumes when it merges small partitions.
+        spark = series.sparkSession
+        tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         if self.keys:
-            return spread(series.join(self.ensembles.select(*self.keys, "base", "trees"), list(self.keys)))
+            ensembles = self.ensembles.select(*self.keys, "base", "trees").repartition(tasks, *self.keys)
+            return series.repartition(tasks, *self.keys).hint("shuffle_hash").join(ensembles, list(self.keys))
         # A single ensemble, whose size follows from the settings alone, goes to every task.
         ensemble = self.ensembles.select(F.struct("base", "trees")).scalar()
-        return spread(series).withColumn("ensemble", ensemble).select(*series.columns, "ensemble.*")
+        attached = series.repartition(tasks).withColumn("ensemble", ensemble)
+        return attached.where(F.col("ensemble").isNotNull()).select(*series.columns, "ensemble.*")
 
     def _score(self, week: Mapping[str, Column]) -> Column:
         """The ensemble in the columns ``base`` and ``trees``, applied to one week's features."""

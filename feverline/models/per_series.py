@@ -4,6 +4,7 @@ Regions differ by orders of magnitude in their counts, and each is best describe
 them apart also needs no exchange between tasks: a thousand trees cost one stage, not thousands of passes.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 import feverline.models
 from feverline.columns import Keys
-from feverline.models.model import ENSEMBLE_COLUMNS, TreeModel, ensemble_row, model_input, spread
+from feverline.models.model import ENSEMBLE_COLUMNS, TreeModel, ensemble_row, model_input
 from feverline.models.settings import Boosting
 from feverline.models.trees import Weeks, boost
 from feverline.sources.workspace import new_path
@@ -23,6 +24,9 @@ from feverline.sources.workspace import new_path
 # Tasks receive the boosting code with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(feverline.models)
 
+SERIES_PER_TASK = 24
+
+# Bounds a task's memory. It is above the planned number because series are not dealt quite evenly.
 SERIES_SIDE_BY_SIDE = 32
 
 
@@ -57,10 +61,18 @@ def fit_per_series(
                     yield pa.record_batch(key | ensemble_row(ensemble, len(features)))
 
     schema = StructType([*series.select(*keys).schema, *StructType.fromDDL(ENSEMBLE_COLUMNS)])
-    model = TreeModel(spread(series).mapInArrow(fit, schema), tuple(keys), tuple(features), settings.depth)
+    ensembles = series.repartition(_task_count(rows, keys)).mapInArrow(fit, schema)
+    model = TreeModel(ensembles, tuple(keys), tuple(features), settings.depth)
     return model.save(new_path(rows.sparkSession, "model"))
 
 
+def _task_count(rows: DataFrame, keys: Keys) -> int:
+    """Enough tasks to use every core, and so many that a lost one costs only seconds of training."""
+    series = rows.groupBy(*keys).count().count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(series, cores), math.ceil(series / SERIES_PER_TASK))
+
+
 def _unpack(series: pa.ListArray) -> Weeks:
     weeks = series.flatten()
     values = weeks.field("values").flatten().to_numpy(zero_copy_only=False).reshape(len(weeks), -1)

@@ -4,7 +4,7 @@ This suits series that are too sparse to learn from alone, such as small municip
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -51,15 +51,19 @@ def fit_pooled(
     return TreeModel(table, (), tuple(features), settings.depth)
 
 
-def validation_error(
-    training: DataFrame, validation: DataFrame, keys: Keys, features: Sequence[str], settings: Boosting
-) -> float:
-    """The mean absolute error on ``validation`` of a model that is fitted to ``training`` and then dropped."""
+def validator(
+    training: DataFrame, validation: DataFrame, keys: Keys, features: Sequence[str]
+) -> Callable[[Boosting], float]:
+    """A function that fits some settings to ``training`` and gives the mean absolute error on ``validation``."""
     laid_out, _, _ = _lay_out(training, keys, features)
-    fitted = _regressor(settings, settings.trees).fit(_assemble(laid_out, features))
-    inputs = validation.withColumns({name: model_input(F.col(name)) for name in features})
-    error = F.abs(F.col("cases") - clip_non_negative(F.col("prediction")))
-    return fitted.transform(_assemble(inputs, features)).agg(F.avg(error)).first()[0]
+    fitting = _assemble(laid_out, features)
+    validating = _assemble(validation.withColumns({name: model_input(F.col(name)) for name in features}), features)
+    mae = F.avg(F.abs(F.col("cases") - clip_non_negative(F.col("prediction"))))
+
+    def validate(settings: Boosting) -> float:
+        return _regressor(settings, settings.trees).fit(fitting).transform(validating).agg(mae).first()[0]
+
+    return validate
 
 
 def _lay_out(
@@ -135,14 +139,15 @@ def _with_decoys(rows: DataFrame, features: Sequence[str], depth: int) -> tuple[
     """
     squares = rows.where("not validates").agg(F.sum(F.col("label") ** 2)).first()[0]
     reach = 2.0 ** math.ceil(math.log2(math.sqrt((squares + 1) / _DECOY_WEIGHT)))
+    # Declared as a category, because thresholds come from a sample of rows that would miss the decoys.
     categories = {"ml_attr": {"type": "nominal", "num_vals": depth + 1}}
-    real = rows.select("*", F.lit(0).alias("decoy", metadata=categories), F.lit(1.0).alias("weight"))
+    real = rows.select("*", F.lit(0.0).alias("decoy", metadata=categories), F.lit(1.0).alias("weight"))
     decoys = rows.sparkSession.range(1, depth + 1, numPartitions=1).select(
         F.col("id").alias("row_id"),
         *[F.lit(0.0).alias(name) for name in features],
         (reach * F.pow(4.0, "id")).alias("label"),
         F.lit(False).alias("validates"),
-        F.col("id").cast("int").alias("decoy", metadata=categories),
+        F.col("id").cast("double").alias("decoy", metadata=categories),
         F.lit(_DECOY_WEIGHT).alias("weight"),
     )
     return _assemble(real, [*features, "decoy"]), _assemble(decoys, [*features, "decoy"])

@@ -1,6 +1,6 @@
 """Settings of the boosted trees."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -30,6 +30,7 @@ class Boosting:
 
 
 HISTORY_BOOSTING = Boosting(trees=1000, depth=5, rate=0.01, patience=50)
+POOLED_HISTORY_BOOSTING = replace(HISTORY_BOOSTING, pooled=True)
 CLIMATE_BOOSTING = Boosting(trees=1000, depth=6, rate=0.01, sample_share=0.8)
 
 # For models that are only compared or score one week ahead, and have no validation weeks to stop them.
@@ -37,3 +38,6 @@ QUICK_BOOSTING = Boosting(trees=100, depth=4, rate=0.05, sample_share=0.8)
 
 # For pooled models, where every level of every tree is a pass over the cluster: fewer and larger steps.
 POOLED_BOOSTING = Boosting(trees=30, depth=5, rate=0.2, pooled=True)
+
+# For ranking settings against each other, which takes a dozen pooled models.
+SEARCH_BOOSTING = Boosting(trees=10, depth=5, rate=0.3, pooled=True)

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from datetime import date
 from itertools import product
 
 from pyspark import inheritable_thread_target
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from feverline.columns import Keys
 from feverline.models.model import TreeModel
 from feverline.models.per_series import fit_per_series
-from feverline.models.pooled import fit_pooled, validation_error
+from feverline.models.pooled import fit_pooled, validator
 from feverline.models.settings import Boosting
-from feverline.operators.series import before, within
 
-CONCURRENT_FITS = 6
+# A single fit mostly waits for its many short jobs, so several share the cluster well.
+CONCURRENT_FITS = 12
 
 _TRIAL_COLUMNS = """
     tree_depth int, sample_percent int, valid_year int, train_rows bigint, valid_rows bigint, mae double,
@@ -47,20 +46,23 @@ def search_settings(
     ``is_best`` marks the setting with the lowest mean error over the years, the simpler one on a tie. A year
     without training or validation rows is left out.
     """
-    week_year = F.year("week_end")
-    counts = [F.struct(F.count_if(week_year < year), F.count_if(week_year == year)) for year in years]
-    sizes = {year: tuple(size) for year, size in zip(years, rows.agg(*counts).first(), strict=True) if all(size)}
+    spark, week_year = rows.sparkSession, F.year("week_end")
+    counts = rows.agg(*[F.array(F.count_if(week_year < y), F.count_if(week_year == y)) for y in years]).first()
+    sizes = {year: size for year, size in zip(years, counts, strict=True) if all(size)}
+    folds = {y: validator(rows.where(week_year < y), rows.where(week_year == y), keys, features) for y in sizes}
 
-    @inheritable_thread_target(rows.sparkSession)
+    @inheritable_thread_target(spark)
     def validate(trial: tuple[int, int, int]) -> float:
         depth, percent, year = trial
-        first, last = date(year, 1, 1), date(year, 12, 31)
-        tried = replace(settings, depth=depth, sample_share=percent / 100)
-        return validation_error(before(rows, first), within(rows, first, last), keys, features, tried)
+        return folds[year](replace(settings, depth=depth, sample_share=percent / 100))
 
-    trials = list(product(depths, sample_percents, sizes))
+    candidates = sorted(set(product(depths, sample_percents)))
+    trials = [(*candidate, year) for candidate in candidates for year in folds]
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         mae = dict(zip(trials, pool.map(validate, trials), strict=True))
-    best = min(sorted(product(depths, sample_percents)), key=lambda tried: sum(mae[*tried, year] for year in sizes))
-    results = [(*trial, *sizes[trial[2]], mae[trial], trial[:2] == best) for trial in trials]
-    return rows.sparkSession.createDataFrame(results, _TRIAL_COLUMNS)
+    best = min(candidates, key=lambda candidate: sum(mae[*candidate, year] for year in folds))
+    results = [
+        (depth, percent, year, *sizes[year], error, (depth, percent) == best)
+        for (depth, percent, year), error in mae.items()
+    ]
+    return spark.createDataFrame(results, _TRIAL_COLUMNS)

@@ -48,29 +48,34 @@ def boost(weeks: Weeks, settings: Boosting) -> list[Ensemble]:
     """One ensemble per series. Each needs a fitting row; validation rows only decide when it stops."""
     series, fits, validates = weeks.series, ~weeks.validates, weeks.validates
     starts = np.flatnonzero(np.diff(series, prepend=-1))
-    position = np.arange(len(series)) - starts[series]
+    week_no = np.arange(len(series)) - starts[series]
     ranks = np.hstack([_dense_ranks(block) for block in np.split(weeks.values, starts[1:], axis=1)])
+    features_per_tree = max(1, int(len(ranks) * settings.sample_share))
 
-    def mean(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    def series_means(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         return np.bincount(series, values * wanted) / np.maximum(1, np.bincount(series, wanted))
 
-    base = mean(weeks.cases, fits)
+    base = series_means(weeks.cases, fits)
     residuals = weeks.cases - base[series]
     can_stop = (np.bincount(series, validates) > 0) & (settings.patience is not None)
-    lowest, kept, grown = np.full(len(base), np.inf), np.zeros(len(base), int), np.zeros(len(base), int)
-    steps = []
-    while (growing := (grown < settings.trees) & (grown - kept < (settings.patience or 1))).any():
+    lowest_error, kept, grown = np.full(len(base), np.inf), np.zeros(len(base), int), np.zeros(len(base), int)
+    growing, steps = np.ones(len(base), bool), []
+    while growing.any() and len(steps) < settings.trees:
+        # A draw depends only on the seed, the tree and the week's place in its own series.
         random = np.random.default_rng([settings.seed, len(steps)])
-        features = np.sort(random.permutation(len(ranks))[: max(1, int(len(ranks) * settings.sample_share))])
-        drawn = random.random(position.max() + 1)[position] < settings.sample_share
-        *tree, moves = _grow(weeks, ranks, residuals, np.flatnonzero(fits & drawn & growing[series]), features, settings)
-        residuals -= moves
-        fit_rmse, valid_rmse = np.sqrt(mean(residuals**2, fits)), np.sqrt(mean(residuals**2, validates))
-        steps.append((*tree, fit_rmse, valid_rmse))
+        features = np.sort(random.permutation(len(ranks))[:features_per_tree])
+        drawn = random.random(week_no.max() + 1)[week_no] < settings.sample_share
+        rows = np.flatnonzero(fits & drawn & growing[series])
 
-        grown += growing
-        improved = growing & (~can_stop | (valid_rmse < lowest))
-        lowest[improved], kept[improved] = valid_rmse[improved], len(steps)
+        trees, predicted = _grow(weeks, ranks, residuals, rows, features, settings)
+        residuals -= predicted
+        fit_rmse, valid_rmse = (np.sqrt(series_means(residuals**2, wanted)) for wanted in (fits, validates))
+        steps.append((*trees, fit_rmse, valid_rmse))
+
+        improved = growing & (~can_stop | (valid_rmse < lowest_error))
+        lowest_error[improved], kept[improved], grown[growing] = valid_rmse[improved], len(steps), len(steps)
+        if settings.patience:
+            growing = grown - kept < settings.patience
 
     *trees, fit_rmse, valid_rmse = (np.stack(part, axis=1) for part in zip(*steps, strict=True))
     return [
@@ -84,16 +89,11 @@ def _dense_ranks(values: np.ndarray) -> np.ndarray:
 
 
 def _grow(
-    weeks: Weeks,
-    ranks: np.ndarray,
-    residuals: np.ndarray,
-    rows: np.ndarray,
-    features: np.ndarray,
-    settings: Boosting,
-) -> tuple[np.ndarray, ...]:
+    weeks: Weeks, ranks: np.ndarray, residuals: np.ndarray, rows: np.ndarray, features: np.ndarray, settings: Boosting
+) -> tuple[list[np.ndarray], np.ndarray]:
     """Grow one tree per series on the given rows and features.
 
-    Gives the features, thresholds, gains and leaves, one line per series, and the leaf value of every row.
+    Gives the trees' features, thresholds, gains and leaves, one line per series, and the leaf value of every row.
     """
     series, values = weeks.series, weeks.values
     roots = int(series[-1]) + 1
@@ -101,55 +101,56 @@ def _grow(
     units = np.rint(residuals[rows] / unit[series[rows]]).astype(np.int32)
 
     # Node, rank and row share one integer, so a plain sort lines each feature up by node and then by value.
-    row_bits, rank_bits = len(rows).bit_length(), int(ranks.max()).bit_length()
-    packing = np.uint32 if roots << (settings.depth - 1 + rank_bits + row_bits) <= 2**32 else np.int64
-    rank_and_row = ranks[features].take(rows, axis=1).astype(packing) << row_bits
+    rank_shift = len(rows).bit_length()
+    node_shift = rank_shift + int(ranks.max()).bit_length()
+    row_mask = (1 << rank_shift) - 1
+    packing = np.uint32 if roots << (node_shift + settings.depth - 1) <= 2**32 else np.int64
+    rank_and_row = ranks[features].take(rows, axis=1).astype(packing) << rank_shift
     rank_and_row |= np.arange(len(rows), dtype=packing)
-    row_mask = (1 << row_bits) - 1
 
     node_of_row, levels = series, []
     for level in range(settings.depth):
-        lined_up = rank_and_row | node_of_row[rows].astype(packing) << (rank_bits + row_bits)
+        lined_up = rank_and_row | (node_of_row[rows].astype(packing) << node_shift)
         lined_up.sort()
-        order = lined_up & row_mask
-        node_at = (lined_up[0] >> (rank_bits + row_bits)).astype(np.intp)
-        node, line, cut, gain = _best_cuts(units.take(order), node_at, lined_up[:, 1:] ^ lined_up[:, :-1] > row_mask)
+        order, node_at = lined_up & row_mask, (lined_up[0] >> node_shift).astype(np.intp)
+        value_changes = (lined_up[:, 1:] ^ lined_up[:, :-1]) > row_mask
+        node, line, cut, gain = _best_cuts(units.take(order), node_at, value_changes)
+        below, above = (values[features[line], rows[order[line, side]]] for side in (cut, cut + 1))
 
-        width, chosen = roots << level, features[line]
+        width = roots << level
         feature, threshold, gains = np.zeros(width, np.int16), np.full(width, np.inf), np.zeros(width)
-        feature[node], gains[node] = chosen, gain * unit[node >> level] ** 2
-        threshold[node] = (values[chosen, rows[order[line, cut]]] + values[chosen, rows[order[line, cut + 1]]]) / 2
+        feature[node], threshold[node] = features[line], (below + above) / 2
+        gains[node] = gain * unit[node >> level] ** 2
         levels.append([part.reshape(roots, -1) for part in (feature, threshold, gains)])
-        asked = values[feature[node_of_row], np.arange(len(series))]
-        node_of_row = 2 * node_of_row + (asked > threshold[node_of_row])
+        goes_right = values[feature[node_of_row], np.arange(len(series))] > threshold[node_of_row]
+        node_of_row = 2 * node_of_row + goes_right
 
-    width = roots << settings.depth
-    sums, counts = np.bincount(node_of_row[rows], residuals[rows], width), np.bincount(node_of_row[rows], None, width)
-    leaves = settings.rate * sums / (counts + LEAF_PENALTY)
-    return *map(np.hstack, zip(*levels, strict=True)), leaves.reshape(roots, -1), leaves[node_of_row]
+    sums = np.bincount(node_of_row[rows], residuals[rows], minlength=roots << settings.depth)
+    leaves = settings.rate * sums / (np.bincount(node_of_row[rows], minlength=len(sums)) + LEAF_PENALTY)
+    return [*map(np.hstack, zip(*levels, strict=True)), leaves.reshape(roots, -1)], leaves[node_of_row]
 
 
 def _best_cuts(units: np.ndarray, node_at: np.ndarray, value_changes: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each node worth splitting: the node, the line and position to cut after, and the gain.
 
-    ``units`` has the residuals in one line per feature. A node takes up the same positions in every line, so
-    lines differ only in the sum left of a cut, and the gain grows with that sum's distance from an even share.
+    ``units`` has the residuals in one line per feature. A cut gains ``sum² / (count + LEAF_PENALTY)`` of both
+    sides, less that of the node. A node takes up the same positions in every line, so lines differ only in the
+    sum left of a cut, and the gain grows with that sum's distance from an even share of the node's total.
     """
     counts, totals = np.bincount(node_at), np.bincount(node_at, units[0])
     weights, node_at = counts + 2 * LEAF_PENALTY, node_at[:-1]
-    right = (counts.cumsum() + LEAF_PENALTY - 1)[node_at] - np.arange(len(node_at))
+    rows_right = counts.cumsum()[node_at] - np.arange(1, len(node_at) + 1)
+    right, both = rows_right + LEAF_PENALTY, weights[node_at]
     even_sum = totals.cumsum()[node_at] - np.rint(right * (totals / weights)[node_at])
     # Both running sums may wrap around; their difference does not.
     distance = units.cumsum(axis=1, dtype=np.int32)[:, :-1] - even_sum.astype(np.int64).astype(np.int32)
     distance = np.abs(distance) * value_changes
 
-    weight = weights[node_at]
     penalty_cost = totals**2 * (1 / (counts + LEAF_PENALTY) - 1 / weights)
-    gain = weight / (right * (weight - right)) * distance.max(axis=0).astype(float) ** 2 - penalty_cost[node_at]
-    gain *= right > LEAF_PENALTY
-    best = np.zeros(len(counts))
-    np.maximum.at(best, node_at, gain)
-    cut = np.flatnonzero((gain > 0) & (gain == best[node_at]))
-    node = np.flatnonzero(best)
-    cut = cut[np.searchsorted(node_at[cut], node)]
+    gain = distance.max(axis=0).astype(float) ** 2 * both / (right * (both - right)) - penalty_cost[node_at]
+    gain *= rows_right > 0
+    best_gain = np.zeros(len(counts))
+    np.maximum.at(best_gain, node_at, gain)
+    node, best_cuts = np.flatnonzero(best_gain), np.flatnonzero(gain == best_gain[node_at])
+    cut = best_cuts[np.searchsorted(node_at[best_cuts], node)]
     return node, distance[:, cut].argmax(axis=0), cut, gain[cut]

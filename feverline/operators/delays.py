@@ -31,6 +31,23 @@ def entered_within(weeks: int) -> Column:
     return F.col("days_after_week") <= 7 * weeks
 
 
+def late_cases(dated: DataFrame, grace_weeks: int) -> DataFrame:
+    """The rows of ``with_entry_day`` that were entered more than ``grace_weeks`` after their week closed."""
+    # A filter would be pushed below the parsing and repeat it many times over; a generator stays in place.
+    once_if_late = F.when(~entered_within(grace_weeks), F.array(F.lit(True)))
+    return dated.withColumn("_late", F.explode(once_if_late)).drop("_late")
+
+
+def lateness(dated: DataFrame, keys: Keys, grace_weeks: int) -> DataFrame:
+    """Per week with cases in ``with_entry_day`` rows: the ``late_cases``, and all others as on time."""
+    late = F.count_if(~entered_within(grace_weeks))
+    return (
+        dated.groupBy(*keys, "week_end")
+        .agg((F.count("week_end") - late).alias("on_time_cases"), late.alias("late_cases"))
+        .where(F.col("on_time_cases") + F.col("late_cases") > 0)
+    )
+
+
 def completeness(notifications: DataFrame, keys: Keys, ages: Sequence[int] = (0, 1, 2, 4, 8)) -> DataFrame:
     """Per week with cases: the final count, and how much of it was known at each age in weeks."""
     return (

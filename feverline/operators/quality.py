@@ -44,18 +44,21 @@ def code_forms(notifications: DataFrame, municipalities: DataFrame) -> DataFrame
     )
 
 
-def sample_codes(notifications: DataFrame, count: int = 5) -> DataFrame:
-    """The first ``count`` distinct codes of each extract in text order, exactly as they are written."""
-    position = F.row_number().over(Window.partitionBy("source_year").orderBy("id_mn_resi"))
-    return (
-        notifications.select("source_year", "id_mn_resi")
-        .dropna()
-        .distinct()
-        .withColumn("position", position)
-        .where(F.col("position") <= count)
+def profile_codes(notifications: DataFrame, samples: int = 5) -> DataFrame:
+    """``extract_census`` with each extract's most frequent raw codes, quoted so that padding shows."""
+    code = F.col("id_mn_resi")
+    place = F.row_number().over(Window.partitionBy("source_year").orderBy(F.desc("rows"), code))
+    in_order = F.sort_array(F.collect_list(F.struct("place", F.format_string("'%s'", code).alias("quoted"))))
+    examples = (
+        notifications.where(code.isNotNull())
+        .groupBy("source_year", code)
+        .agg(F.count("*").alias("rows"))
+        .withColumn("place", place)
+        .where(F.col("place") <= samples)
         .groupBy("source_year")
-        .agg(F.sort_array(F.collect_list("id_mn_resi")).alias("codes"))
+        .agg(F.array_join(in_order["quoted"], ", ").alias("sample_codes"))
     )
+    return extract_census(notifications, code).join(examples, "source_year", "left")
 
 
 def date_statuses(notifications: DataFrame) -> DataFrame:

@@ -93,19 +93,20 @@ def first_cases(notifications: DataFrame, count: int) -> DataFrame:
 
 
 def peak_contributors(notifications: DataFrame, count: int) -> DataFrame:
-    """The ``count`` municipalities with the most cases in each region's worst week of each year."""
-    weekly = weeks_with_cases(tally_weeks(notifications, _PLACE), _PLACE)
-    peaks = (
-        weekly.groupBy("health_region", "week_end")
-        .agg(F.sum("cases").alias("cases"))
-        .groupBy("health_region", F.year("week_end").alias("season"))
-        .agg(peak_week().alias("week_end"), F.max("cases").alias("region_cases"))
-    )
-    ranking = Window.partitionBy("health_region", "season").orderBy(F.desc("cases"), "municipality")
+    """The ``count`` municipalities with the most cases in each region's worst week of each year.
+
+    Every week is cut down to its leaders before the worst one is chosen, so the cases are read only once.
+    """
+    week = Window.partitionBy("health_region", "week_end")
+    worst_first = Window.partitionBy("health_region", "season").orderBy(F.desc("region_cases"), "week_end")
     return (
-        weekly.join(peaks, ["health_region", "week_end"])
-        .withColumn("place", F.row_number().over(ranking))
+        weeks_with_cases(tally_weeks(notifications, _PLACE), _PLACE)
+        .withColumn("place", F.row_number().over(week.orderBy(F.desc("cases"), "municipality")))
+        .withColumn("region_cases", F.sum("cases").over(week))
         .where(F.col("place") <= count)
+        .withColumn("season", F.year("week_end"))
+        .withColumn("week_rank", F.rank().over(worst_first))
+        .where(F.col("week_rank") == 1)
         .select(
             "health_region",
             "season",

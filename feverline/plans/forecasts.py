@@ -1,7 +1,6 @@
 """Forecasts of a season, by trained models and by supplied rules."""
 
 from collections.abc import Mapping
-from dataclasses import replace
 from datetime import date
 from functools import reduce
 
@@ -11,7 +10,13 @@ from pyspark.sql import functions as F
 from feverline.columns import BY_MUNICIPALITY, BY_REGION, Keys
 from feverline.functions.numbers import denoise
 from feverline.models.model import TreeModel
-from feverline.models.settings import CLIMATE_BOOSTING, HISTORY_BOOSTING, POOLED_BOOSTING, Boosting
+from feverline.models.settings import (
+    CLIMATE_BOOSTING,
+    HISTORY_BOOSTING,
+    POOLED_BOOSTING,
+    POOLED_HISTORY_BOOSTING,
+    Boosting,
+)
 from feverline.models.training import fit
 from feverline.operators import recursion, splits
 from feverline.operators.cases import weekly_series
@@ -94,6 +99,19 @@ def forecast_from_climate(
     )
 
 
+def trace_early_stopping(
+    spark: SparkSession,
+    features: Source,
+    keys: Keys = BY_REGION,
+    season: Season = DEFAULT_SEASON,
+    settings: Boosting = POOLED_HISTORY_BOOSTING,
+) -> JobResult:
+    """Train as the history forecast does. Gives the errors tree by tree, and the model cut at the best one."""
+    model = _fit_history_model(read_table(spark, features), keys, season.start, settings)
+    curve = model.learning_curve()
+    return finish("early stopping", curve, model, best=curve.where("is_best").drop("is_best"))
+
+
 def forecast_calendar(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
     """The 53 weeks after each region's last observed one, with their calendar features."""
     history = before(Inputs(spark, data_dir).series(season.history_years), season.start)
@@ -108,8 +126,7 @@ def history_forecast(spark: SparkSession, data_dir: str, season: Season = DEFAUL
 
 def early_stopping_curve(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
     """Fitting and validation error of one history model for all regions, tree by tree until it stops."""
-    features, settings = history_features(spark, data_dir, season), replace(HISTORY_BOOSTING, pooled=True)
-    return _fit_history_model(features, BY_REGION, season.start, settings).learning_curve()
+    return trace_early_stopping(spark, history_features(spark, data_dir, season), season=season).table
 
 
 def climate_forecast(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:

@@ -37,7 +37,7 @@ def ingest_extracts(
 
     ``source`` is a table with ``source_year``, or a path with ``{year}`` in it for one file per year. A year
     with kept rows replaces the stored one, so the same job loads republished extracts. A year without kept
-    rows writes nothing. Only the code is cleaned; repeats and bad dates stay for later jobs to judge.
+    rows writes nothing. Only the code is cleaned; repeats and bad dates stay for later jobs to sort out.
     """
     if isinstance(source, str) and "{year}" in source:
         if years is None:
@@ -111,6 +111,13 @@ def ingest_regional_notifications(
     return ingest_extracts(spark, source, season.history_years, register, target).table
 
 
+def regional_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monitored rows per region and extract, and per region in total under a null ``source_year``."""
+    per_extract = count_rows(Inputs(spark, data_dir).monitored(), [*BY_REGION, "source_year"])
+    levels = [[*BY_REGION, "source_year"], list(BY_REGION)]
+    return per_extract.groupingSets(levels, *BY_REGION, "source_year").agg(F.sum("rows").alias("kept_rows"))
+
+
 def replace_republished_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regional case table after republished extracts have replaced or added their years."""
     data, target = Inputs(spark, data_dir), new_path(spark, "regional-notifications")

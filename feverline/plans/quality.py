@@ -33,8 +33,7 @@ def diagnose_codes(spark: SparkSession, source: Source, municipalities: Source)
         column_count=len(columns),
         first_columns=columns[:SHOWN_COLUMNS],
         has_code_column=has_code,
-        extracts=quality.extract_census(extracts, F.col("id_mn_resi")),
-        sample_codes=quality.sample_codes(extracts),
+        extracts=quality.profile_codes(extracts),
     )
 
 
@@ -56,6 +55,11 @@ def diagnose_extract_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnose_codes(spark, data.path("notifications"), data.municipalities()).table
 
 
+def extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at each extract: its rows, how many have a code, and some codes as they are written."""
+    return quality.profile_codes(Inputs(spark, data_dir).notifications())
+
+
 def validate_notification_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per extract whose date is ISO, compact, missing or malformed. The last kind is quarantined."""
     return validate_dates(spark, Inputs(spark, data_dir).notifications(), new_path(spark, "quarantine")).table

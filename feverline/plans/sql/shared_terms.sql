@@ -152,24 +152,34 @@ joined_weeks AS (
 climate_rows AS (
     SELECT * FROM (
         SELECT
-            w.*,
-            CAST(weekofyear(w.week_end) AS INTEGER) AS iso_week,
-            sin(2 * pi() * weekofyear(w.week_end) / 53) AS week_sin,
-            cos(2 * pi() * weekofyear(w.week_end) / 53) AS week_cos,
-            CAST(w1.cases AS DOUBLE) AS cases_lag_1,
-            CAST(w2.cases AS DOUBLE) AS cases_lag_2,
-            CAST(w4.cases AS DOUBLE) AS cases_lag_4,
-            CAST(w8.cases AS DOUBLE) AS cases_lag_8,
-            w2.rain_mm AS rain_mm_lag_2, w2.temp_mean AS temp_mean_lag_2, w2.humidity AS humidity_lag_2,
-            w3.rain_mm AS rain_mm_lag_3, w3.temp_mean AS temp_mean_lag_3, w3.humidity AS humidity_lag_3,
-            w4.rain_mm AS rain_mm_lag_4, w4.temp_mean AS temp_mean_lag_4, w4.humidity AS humidity_lag_4,
-            w8.rain_mm AS rain_mm_lag_8, w8.temp_mean AS temp_mean_lag_8, w8.humidity AS humidity_lag_8
-        FROM joined_weeks AS w
-        JOIN joined_weeks AS w1 ON w1.grain = w.grain AND w1.place = w.place AND w1.week_end = w.week_end - 7
-        JOIN joined_weeks AS w2 ON w2.grain = w.grain AND w2.place = w.place AND w2.week_end = w.week_end - 14
-        JOIN joined_weeks AS w3 ON w3.grain = w.grain AND w3.place = w.place AND w3.week_end = w.week_end - 21
-        JOIN joined_weeks AS w4 ON w4.grain = w.grain AND w4.place = w.place AND w4.week_end = w.week_end - 28
-        JOIN joined_weeks AS w8 ON w8.grain = w.grain AND w8.place = w.place AND w8.week_end = w.week_end - 56
+            *,
+            CAST(weekofyear(week_end) AS INTEGER) AS iso_week,
+            sin(2 * pi() * weekofyear(week_end) / 53) AS week_sin,
+            cos(2 * pi() * weekofyear(week_end) / 53) AS week_cos,
+            CAST(max(cases) OVER back_1 AS DOUBLE) AS cases_lag_1,
+            CAST(max(cases) OVER back_2 AS DOUBLE) AS cases_lag_2,
+            CAST(max(cases) OVER back_4 AS DOUBLE) AS cases_lag_4,
+            CAST(max(cases) OVER back_8 AS DOUBLE) AS cases_lag_8,
+            max(rain_mm) OVER back_2 AS rain_mm_lag_2,
+            max(temp_mean) OVER back_2 AS temp_mean_lag_2,
+            max(humidity) OVER back_2 AS humidity_lag_2,
+            max(rain_mm) OVER back_3 AS rain_mm_lag_3,
+            max(temp_mean) OVER back_3 AS temp_mean_lag_3,
+            max(humidity) OVER back_3 AS humidity_lag_3,
+            max(rain_mm) OVER back_4 AS rain_mm_lag_4,
+            max(temp_mean) OVER back_4 AS temp_mean_lag_4,
+            max(humidity) OVER back_4 AS humidity_lag_4,
+            max(rain_mm) OVER back_8 AS rain_mm_lag_8,
+            max(temp_mean) OVER back_8 AS temp_mean_lag_8,
+            max(humidity) OVER back_8 AS humidity_lag_8
+        FROM joined_weeks
+        WINDOW
+            w AS (PARTITION BY grain, place ORDER BY week_end),
+            back_1 AS (w RANGE BETWEEN INTERVAL 1 WEEK PRECEDING AND INTERVAL 1 WEEK PRECEDING),
+            back_2 AS (w RANGE BETWEEN INTERVAL 2 WEEK PRECEDING AND INTERVAL 2 WEEK PRECEDING),
+            back_3 AS (w RANGE BETWEEN INTERVAL 3 WEEK PRECEDING AND INTERVAL 3 WEEK PRECEDING),
+            back_4 AS (w RANGE BETWEEN INTERVAL 4 WEEK PRECEDING AND INTERVAL 4 WEEK PRECEDING),
+            back_8 AS (w RANGE BETWEEN INTERVAL 8 WEEK PRECEDING AND INTERVAL 8 WEEK PRECEDING)
     )
     WHERE COLUMNS(*) IS NOT NULL
 ),

@@ -17,9 +17,11 @@ def build_actuals(spark: SparkSession, extract: Source, municipalities: Source,
     """Each region's weekly series from one year's national extract, a file or a folder of files.
 
     The extract decides which rows count and the date decides the week, so weeks outside the year stay.
+    Files without a ``source_year`` are taken to be of that year.
     """
     register = read_table(spark, municipalities, schemas.MUNICIPALITIES)
-    rows = read_table(spark, extract, schemas.NOTIFICATIONS).where(F.col("source_year") == year)
+    of_year = (F.col("source_year") == year) | F.col("source_year").isNull()
+    rows = read_table(spark, extract, schemas.NOTIFICATIONS).where(of_year)
     tally = stage(cases.tally_weeks(cases.attach_region(rows, register), BY_REGION), "weekly-tally")
     actual = cases.weekly_series(tally, BY_REGION)
     return finish(
@@ -43,6 +45,11 @@ def weekly_epidemic_curve(spark: SparkSession, data_dir: str, season: Season = D
     return finish("epidemic curve", curve, notifications=cases.date_losses(tally)).table
 
 
+def combined_epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All monitored municipalities as one gap-free weekly series over all extracts, with its mean."""
+    return series.with_period_mean(Inputs(spark, data_dir).series(keys=()), ())
+
+
 def municipality_weekly_counts(
     spark: SparkSession, data_dir: str, municipality: str | None = None
 ) -> DataFrame:

@@ -70,6 +70,13 @@ def ingest_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_responses(spark, data.weather_responses(), data.municipalities(), target, rejects).table
 
 
+def rejected_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses that cannot be used, each with the reason, so that they can be asked for again."""
+    data = Inputs(spark, data_dir)
+    checked = responses.check_responses(data.weather_responses(), data.municipalities())
+    return responses.rejected(checked).select("response_id", "municipality", "start_epoch", "end_epoch", "reason")
+
+
 def upsert_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily weather with the landed responses merged in."""
     data = Inputs(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,14 +77,14 @@ class KeyedTable:
         if not pending:
             return stored
 
-        changed = self._latest_changes(pending)
-        same_key = reduce(and_, [stored[key] == changed[key] for key in self.keys])
-        stored_wins = F.lit(False)
+        changed = accepted = self._latest_changes(pending)
+        replaces = reduce(and_, [stored[key] == changed[key] for key in self.keys])
         if self.precedence:
             old, new = (F.struct(*[side[name] for name in self.precedence]) for side in (stored, changed))
-            stored_wins = old > new
-        kept = stored.join(changed, same_key & ~stored_wins, "left_anti")
-        accepted = changed.join(stored, same_key & stored_wins, "left_anti")
+            ranked = stored.where(reduce(or_, [stored[name].isNotNull() for name in self.precedence]))
+            accepted = changed.join(ranked, replaces & (old > new), "left_anti")
+            replaces &= old <= new
+        kept = stored.join(changed, replaces, "left_anti")
         return kept.unionByName(accepted.where(~F.col(DELETED)).select(*self.schema.names))
 
     def _latest_changes(self, versions: list[int]) -> DataFrame:

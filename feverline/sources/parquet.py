@@ -36,15 +36,16 @@ def read_table(
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInputError(source) from None
         raise
-    # Counted on the JVM side: the public call would copy every file name into Python.
-    if len(table._jdf.inputFiles()) == 0:
+    # Counted on the JVM side: the public call would copy every file name into Python. A partitioned table
+    # that was written without rows has no files either, but it has the marker of a finished write.
+    if len(table._jdf.inputFiles()) == 0 and not files.glob(spark, files.join(source, "_SUCCESS")):
         raise MissingInputError(source)
     return table
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Write rows in place of any earlier table and return the written table."""
-    rows.write.mode("overwrite").parquet(str(path))
+    rows.write.mode("overwrite").options(**options).parquet(str(path))
     return _read_back(rows, path)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feverline.columns import BY_MUNICIPALITY, BY_REGION, Keys
 from feverline.operators.cases import attach_region, tally_weeks, weeks_with_cases
 from feverline.operators.comparison import breaches
-from feverline.operators.delays import entered_within, with_entry_day
+from feverline.operators.delays import late_cases, lateness, with_entry_day
 from feverline.operators.series import series_stats
 from feverline.sources import files, schemas
 from feverline.sources.keyed_table import KeyedTable
@@ -61,18 +61,10 @@ def maintain_lateness(
     arrives. Late cases are also appended whole to ``late_cases``.
     """
     cases = with_entry_day(_monitored(arrivals, municipalities))
-    is_late = ~entered_within(grace_weeks)
-    counts = (
-        cases.groupBy(*BY_REGION, "week_end")
-        .agg(
-            (F.count("week_end") - F.count_if(is_late)).alias("on_time_cases"),
-            F.count_if(is_late).alias("late_cases"),
-        )
-        .where(F.col("on_time_cases") + F.col("late_cases") > 0)
-    )
+    counts = lateness(cases, BY_REGION, grace_weeks)
     table = KeyedTable.like(counts, files.join(target, "lateness"), (*BY_REGION, "week_end"))
-    late_cases = appending(cases.where(is_late), files.join(target, "late_cases"))
-    arrivals.run(target, lateness=updating(counts, table.upsert), late_cases=late_cases)
+    diverted = appending(late_cases(cases, grace_weeks), files.join(target, "late_cases"))
+    arrivals.run(target, lateness=updating(counts, table.upsert), late_cases=diverted)
     return table.read()
 
 

@@ -47,12 +47,13 @@ def maintain_weekly_weather(arrivals: Arrivals, municipalities: DataFrame, targe
         F.struct(
             F.date_sub(week, back).alias("obs_date"),
             F.bool_or(days_left == back).alias("has_readings"),
-            *[F.avg(F.when(days_left == back, nan_to_null(F.col(name)))).alias(name) for name in MEASURES],
+            *[F.avg(F.when(days_left == back, F.col(name))).alias(name) for name in MEASURES],
         )
         for back in range(7)
     ]
     weeks = (
-        readings.withColumn("week_end", week_ending(F.col("obs_date")))
+        readings.withColumns({name: nan_to_null(F.col(name)) for name in MEASURES})
+        .withColumn("week_end", week_ending(F.col("obs_date")))
         .withColumn("days_left", F.datediff(week, "obs_date"))
         .groupBy(*BY_REGION, week)
         .agg(F.array(*days).alias("days"))

@@ -7,20 +7,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "notifications",
-    "republished_notifications",
-    "archived_notifications",
-    "municipalities",
-    "weather_daily",
-    "weather_responses",
-    "filed_forecasts",
-)
+from tests.made_up import SCHEMAS
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
-        for name in TABLES:
+        for name in SCHEMAS:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
