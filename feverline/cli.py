@@ -80,7 +80,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         arguments = {parameter.name: _value(parameter, options) for parameter in _parameters(command)}
         result = command(build_session(options["master"]), **arguments)
-    except (MissingInputError, ValueError) as error:
+    except (MissingInputError, FileExistsError, ValueError) as error:
         log.error("%s", error)
         return 1
 

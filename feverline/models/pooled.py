@@ -24,7 +24,9 @@ from feverline.sources.workspace import new_path, shared_folder
 # Candidate thresholds per feature. Counts have a long tail, which MLlib's default of 32 lumps together.
 BINS = 256
 
-ROWS_PER_TASK = 25_000
+# Each task ships a full set of histograms per tree level, which costs about as much as scanning this many rows.
+# The sum of both costs is lowest when the number of tasks grows with the square root of the number of rows.
+_HISTOGRAM_COST_IN_ROWS = 5_000
 
 # A power of two, so that sums of weights stay exact.
 _DECOY_WEIGHT = 2.0**-10
@@ -73,7 +75,7 @@ def _lay_out(
 
     MLlib samples by partition and position, so only a fixed layout makes a model repeatable.
     """
-    shared_folder(rows.sparkSession)
+    shared_folder(rows.sparkSession)  # Makes sure that checkpoints, MLlib's too, have a place to go.
     rows = rows.select(
         F.xxhash64(*keys, "week_end").alias("row_id"),
         *[model_input(F.col(name)).alias(name) for name in features],
@@ -81,7 +83,7 @@ def _lay_out(
         (F.lit(False) if validates is None else validates).alias("validates"),
     )
     fit_count, valid_count = rows.agg(F.count_if(~F.col("validates")), F.count_if("validates")).first()
-    tasks = max(2, math.ceil((fit_count + valid_count) / ROWS_PER_TASK))
+    tasks = max(2, math.ceil(math.sqrt((fit_count + valid_count) / _HISTOGRAM_COST_IN_ROWS)))
     return rows.repartition(tasks, "row_id").sortWithinPartitions("row_id").checkpoint(), fit_count, valid_count
 
 
@@ -121,8 +123,9 @@ def _boost_until_stale(rows: DataFrame, features: Sequence[str], settings: Boost
                 best = len(valid_rmse) + 1
                 last = min(settings.trees, best + settings.patience)
             valid_rmse.append(error)
-        left_over = block.transform(real).withColumn("label", F.col("label") - F.col("prediction"))
-        rows = left_over.select(*rows.columns).checkpoint()
+        if len(valid_rmse) < last:
+            left_over = block.transform(real).withColumn("label", F.col("label") - F.col("prediction"))
+            rows = left_over.select(*rows.columns).checkpoint()
 
     # Each block's first tree is a constant: the mean of the cases in the first block, and zero after that.
     base = blocks[0][-1][0, 0]
@@ -154,7 +157,10 @@ def _with_decoys(rows: DataFrame, features: Sequence[str], depth: int) -> tuple[
 
 
 def _export(spark: SparkSession, fitted: GBTRegressionModel, feature_count: int) -> tuple[np.ndarray, ...]:
-    """The features, thresholds, gains and leaves of an MLlib model. Only its saved form shows them in bulk."""
+    """The features, thresholds, gains and leaves of an MLlib model, laid out as in ``trees``.
+
+    Only the saved model shows its nodes in bulk. Their number follows from the settings, not from the data.
+    """
     path = new_path(spark, "mllib-model")
     fitted.save(path)
     saved = spark.read.parquet(files.join(path, "data")).select("treeID", "nodeData.*").collect()
@@ -173,6 +179,7 @@ def _export(spark: SparkSession, fitted: GBTRegressionModel, feature_count: int)
         elif node.leftChild < 0:
             pending.append((tree, node_id, 2 * slot + 1))
         elif node.split.featureIndex == feature_count:
+            # A split on the decoy column: keep only the side of the real rows.
             pending.append((tree, node.leftChild if 0 in cut else node.rightChild, slot))
         else:
             features[tree, slot], thresholds[tree, slot] = node.split.featureIndex, cut[0]

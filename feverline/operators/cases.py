@@ -24,7 +24,8 @@ def attach_region(
     Rows of other municipalities are dropped, or kept with a null region if ``how`` is ``left``.
     """
     coded = notifications.withColumn("municipality", trim_space(F.col("id_mn_resi") if code is None else code))
-    return lookup(coded, municipalities.select("municipality", "health_region"), "municipality", how)
+    regions = municipalities.select("municipality", "health_region")
+    return lookup(coded.drop("health_region"), regions, "municipality", how)
 
 
 def only_municipality(rows: DataFrame, code: str | None) -> DataFrame:

@@ -38,8 +38,8 @@ class CaseMemory:
 
     def over_series(self, keys: Keys) -> dict[str, Column]:
         """The features of each row of a gap-free series; null until enough weeks have passed."""
-        earlier = [F.lag("cases", k).over(in_time_order(keys)) for k in range(1, self.weeks + 1)]
-        return self._features(earlier)
+        window = in_time_order(keys)
+        return self._features([F.lag("cases", k).over(window) for k in range(1, self.weeks + 1)])
 
     def after(self, values: Column) -> dict[str, Column]:
         """The features of the week that follows an array of values in time order."""
@@ -81,10 +81,8 @@ def climate_table(weeks: DataFrame, keys: Keys, first: date, last: date) -> Data
 
     The period is cut before the lags are taken, so its first eight weeks only serve as warm-up.
     """
-    weather_lags = {
-        name: F.lag(measure, weeks_back).over(in_time_order(keys))
-        for name, (measure, weeks_back) in WEATHER_LAGS.items()
-    }
+    window = in_time_order(keys)
+    weather_lags = {name: F.lag(measure, back).over(window) for name, (measure, back) in WEATHER_LAGS.items()}
     lags = CLIMATE_MEMORY.over_series(keys) | weather_lags
     return (
         within(weeks, first, last)

@@ -77,10 +77,10 @@ def date_statuses(notifications: DataFrame) -> DataFrame:
 
 
 def reconcile(notifications: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Account for every row of each extract: lost to its code, lost to its date, or counted as a case.
+    """Sort each extract's rows into those without a code, unlisted, undated, and cases.
 
-    Cases are grouped by their whole content to count repeats. The other rows drop their content first and
-    shrink to a few counters before the shuffle, as do any number of copies of one row.
+    Cases are grouped by their whole content to count repeats. The other rows drop their content first and shrink to
+    a few counters before the shuffle, as do any number of copies of one row.
     """
     fate = (
         F.when(F.coalesce("municipality", F.lit("")) == "", "no_code")

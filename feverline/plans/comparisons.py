@@ -49,7 +49,7 @@ def compare_models_weekly(spark: SparkSession, data_dir: str, season: Season = D
 
 
 def forecast_gap_report(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
-    """How many cases the history forecast missed, over the weeks it shares with the actual series."""
+    """Actual minus predicted cases per region for the history model, counting only weeks that both cover."""
     forecast = Inputs(spark, data_dir).filed_forecasts(HISTORY_LABEL)
     return comparison.shared_totals(regional_actuals(spark, data_dir, season), forecast, BY_REGION)
 
@@ -57,32 +57,38 @@ def forecast_gap_report(spark: SparkSession, data_dir: str, season: Season = DEF
 def actual_and_forecast_totals(
     spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON
 ) -> DataFrame:
-    """Each region's actual total beside the history forecast's total, each over its own weeks."""
+    """Season totals of the extract and of the history forecast, with the number of weeks behind each.
+
+    The weeks are not aligned; ``forecast_gap_report`` gives the like-for-like difference.
+    """
     data = Inputs(spark, data_dir)
     return comparison.own_totals(data.series([season.year]), data.filed_forecasts(HISTORY_LABEL), BY_REGION)
 
 
 def forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each filed model's expected cases per region over its own horizon."""
+    """The season total of every filed forecast, with the weeks it covers and a text for display."""
     return comparison.model_totals(Inputs(spark, data_dir).filed_forecasts(), BY_REGION)
 
 
 def forecast_errors(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
-    """The errors of every filed model in each region, and its rank there."""
+    """The errors of every filed model in each region, and its rank there.
+
+    Each model is scored on the weeks that it shares with the actual series, empty weeks included.
+    """
     data = Inputs(spark, data_dir)
     scored = comparison.shared_weeks(data.series([season.year]), data.filed_forecasts(), BY_REGION)
     return evaluation.rank_models(scored, BY_REGION)
 
 
 def forecast_peaks(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
-    """The height and timing of each model's peak against the actual peak."""
+    """Whether each model saw the worst week coming: both peaks, and by how many weeks the model was early."""
     data = Inputs(spark, data_dir)
     actual = weeks_with_cases(data.tally([season.year]), BY_REGION)
     return comparison.compare_peaks(actual, data.filed_forecasts(), BY_REGION)
 
 
 def averted_cases(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
-    """The outbreak that the weather allowed minus the one that happened, read as the effect of control work.
+    """Climate forecast minus actual cases, week by week and cumulated: a rough credit for mosquito control.
 
     The difference also holds the forecast's own error and the cases that were never notified.
     """
@@ -101,7 +107,7 @@ def history_with_forecast(spark: SparkSession, data_dir: str, season: Season = D
 def outbreak_risk_alerts(
     spark: SparkSession, data_dir: str, quantile: float = 0.75, season: Season = DEFAULT_SEASON
 ) -> DataFrame:
-    """The weeks in which the climate forecast exceeds what a region usually sees at that time of year."""
+    """Weeks to prepare for: the climate forecast is above the upper quartile of that ISO week's past counts."""
     data = Inputs(spark, data_dir)
     history, forecast = data.series(season.history_years), data.filed_forecasts(CLIMATE_LABEL)
     return comparison.above_usual(history, forecast, BY_REGION, quantile)

@@ -1,4 +1,4 @@
-"""Late notifications, so that recent weeks are not mistaken for a decline."""
+"""Data entry lags behind notification, so the newest weeks always look better than they will turn out."""
 
 from datetime import date
 
@@ -13,16 +13,22 @@ DELAY_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each region's weekly count was entered 0, 1, 2, 4 and 8 weeks after the week closed."""
+    """How much of each region's weekly count was entered 0, 1, 2, 4 and 8 weeks after the week closed.
+
+    Cases whose entry day is unreadable, or lies before the notification, are never known and are counted apart.
+    """
     return delays.completeness(Inputs(spark, data_dir).monitored(), BY_REGION)
 
 
 def nowcast_recent_weeks(spark: SparkSession, data_dir: str, report_day: date = DEFAULT_REPORT_DAY) -> DataFrame:
-    """The expected final counts of the eight weeks up to a report day, given each region's usual delays."""
+    """The expected final counts of the eight weeks up to a report day, given each region's usual delays.
+
+    The usual delays come from weeks that closed at least half a year earlier; a region without any gets no rows.
+    """
     return delays.nowcast(Inputs(spark, data_dir).monitored(), BY_REGION, report_day)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and worst days from notification to data entry, per region and extract."""
+    """The median, 90th and 99th percentile of the entry delay in days, to spot slow regions and years."""
     monitored = Inputs(spark, data_dir).monitored()
     return delays.delay_quantiles(monitored, [*BY_REGION, "source_year"], DELAY_QUANTILES)

@@ -93,7 +93,7 @@ def update_history_features(
 
 
 def history_features(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
-    """Each region's weekly cases with calendar, lag and trailing-mean features."""
+    """The table that the history model learns from: one row per region and week after eight of warm-up."""
     regional, target = Inputs(spark, data_dir).regional(), new_path(spark, "history-features")
     return build_history_features(spark, regional, target, season=season).table
 
@@ -110,7 +110,7 @@ def climate_features(
 def municipality_climate_features(
     spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON
 ) -> DataFrame:
-    """The climate features of every municipality, from its own cases and its own weather."""
+    """The climate feature table with one series per municipality instead of per region."""
     return climate_features(spark, data_dir, season, BY_MUNICIPALITY)
 
 
@@ -136,7 +136,10 @@ def chronological_splits(spark: SparkSession, data_dir: str, season: Season = DE
 
 
 def weather_lag_correlation(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
-    """How closely each region's cases follow the rain, temperature and humidity of earlier weeks."""
+    """Pearson correlation of cases with each lagged weather measure, a check on the choice of lags.
+
+    Only the history years count, because later weeks hold placeholder cases.
+    """
     return features.lag_correlations(before(climate_features(spark, data_dir, season), season.start), BY_REGION)
 
 

@@ -119,7 +119,10 @@ def forecast_calendar(spark: SparkSession, data_dir: str, season: Season = DEFAU
 
 
 def history_forecast(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
-    """A 53-week forecast per region from its case history alone."""
+    """A 53-week forecast per region from its case history alone.
+
+    Each row shows the features behind its prediction. A region needs eight training rows to be forecast.
+    """
     features, target = history_features(spark, data_dir, season), new_path(spark, "history-forecast")
     return forecast_from_history(spark, features, target, season=season).table
 
@@ -130,7 +133,10 @@ def early_stopping_curve(spark: SparkSession, data_dir: str, season: Season = DE
 
 
 def climate_forecast(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
-    """A forecast of the year per region, from the observed weather and its own earlier predictions."""
+    """A forecast per region for every week of the season that has complete weather.
+
+    Weeks without it are passed over as if they did not exist; ``forecast_readiness`` tells where that happens.
+    """
     features, target = climate_features(spark, data_dir, season), new_path(spark, "climate-forecast")
     return forecast_from_climate(spark, features, target, season=season).table
 
@@ -158,7 +164,10 @@ def weather_scenario_forecast(
     scenarios: Mapping[str, Scenario] = WEATHER_SCENARIOS,
     season: Season = DEFAULT_SEASON,
 ) -> DataFrame:
-    """The climate forecast under the observed weather and under warmer, wetter and drier weather."""
+    """What-if forecasts: the season as it was, one degree warmer, and with a fifth more or less rain.
+
+    One model serves all scenarios, and each scenario builds on its own predictions.
+    """
     features = climate_features(spark, data_dir, season)
     model, outlooks = _prepare_climate_forecast(features, BY_REGION, season.start, CLIMATE_BOOSTING)
     predicted = model.forecast(under_scenarios(outlooks, scenarios), CLIMATE_MEMORY)

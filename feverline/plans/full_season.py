@@ -1,4 +1,4 @@
-"""The whole chain, from national extracts and daily weather to both forecasts beside the actual curve."""
+"""A season from raw tables to the final comparison, as one run that can be stopped and resumed."""
 
 from collections.abc import Callable
 from functools import partial

@@ -1,4 +1,4 @@
-"""Cutting national extracts down to the monitored regions, and keeping that table current."""
+"""The regional case table: loading it from national extracts, and reloading years that are issued again."""
 
 from collections.abc import Sequence
 
@@ -119,7 +119,10 @@ def regional_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_republished_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The regional case table after republished extracts have replaced or added their years."""
+    """The regional case table after republished extracts have replaced or added their years.
+
+    Notifications have no key, so a year is swapped as a whole. The files of other years are not touched.
+    """
     data, target = Inputs(spark, data_dir), new_path(spark, "regional-notifications")
     ingest_extracts(spark, data.notifications(), None, data.municipalities(), target)
     return ingest_extracts(spark, data.republished_notifications(), None, data.municipalities(), target).table

@@ -25,7 +25,7 @@ class Inputs(Catalog):
         return tally_weeks(self.monitored(years), keys)
 
     def series(self, years: Sequence[int] | None = None, keys: Keys = BY_REGION) -> DataFrame:
-        """Gap-free weekly cases. The extract decides which rows count, and the date decides the week."""
+        """Gap-free weekly cases of the given extracts. Their dates may reach beyond those years."""
         return weekly_series(self.tally(years, keys), keys)
 
     def readings(self) -> DataFrame:

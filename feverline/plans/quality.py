@@ -50,7 +50,10 @@ def validate_dates(spark: SparkSession, source: Source, quarantine: str, strict:
 
 
 def diagnose_extract_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """In which form each extract writes the monitored codes; only the six-digit form passes the filter."""
+    """How often a monitored code appears plain, with a check digit or as a float; only the first is counted.
+
+    One row per extract and municipality, so a municipality that has gone missing shows as zeros.
+    """
     data = Inputs(spark, data_dir)
     return diagnose_codes(spark, data.path("notifications"), data.municipalities()).table
 
@@ -66,12 +69,15 @@ def validate_notification_dates(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What becomes of every row of each extract: lost to its code, lost to its date, or a case."""
+    """A balance per extract that explains the difference between its rows and its cases.
+
+    It also counts the cases dated in another year and those that repeat another row exactly.
+    """
     data = Inputs(spark, data_dir)
     return quality.reconcile(data.notifications(), data.municipalities())
 
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """The residence codes that dominate each extract, and whether they are monitored."""
+    """Codes with at least 1% of an extract, which reveals filler codes and large unmonitored towns."""
     data = Inputs(spark, data_dir)
     return sketches.frequent_codes(data.notifications(), data.municipalities(), share)

@@ -34,7 +34,7 @@ def store_history_model(
 def score_weeks(
     spark: SparkSession, model: str, features: Source, keys: Keys = BY_REGION, season: Season = DEFAULT_SEASON
 ) -> JobResult:
-    """Predict each week from the forecast year on with a stored model, from the true counts before it."""
+    """Load a model and predict the weeks from the forecast year on, one week ahead. No training rows are needed."""
     loaded = TreeModel.load(spark, model)
     scored = loaded.predict(since(read_table(spark, features), season.start), keys).select(
         *keys, "week_end", "cases", "prediction", (F.col("cases") - F.col("prediction")).alias("residual")

@@ -24,25 +24,25 @@ def stream_weekly_counts(spark: SparkSession, data_dir: str, target: str | None
 
 
 def stream_late_notifications(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """On-time and late cases per region and week. Late cases also go to a table of their own."""
+    """Running counts of punctual and late entries per region and week; late ones are filed for follow-up."""
     return notifications.maintain_lateness(*_feed(spark, data_dir, "notifications", target))
 
 
 def stream_municipality_kpis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Each municipality's total, weekly mean and worst week, kept current as notifications arrive."""
+    """The dashboard's figures per municipality, republished whenever a batch touches it."""
     return notifications.maintain_headline_figures(*_feed(spark, data_dir, "notifications", target))
 
 
 def stream_forecast_breaches(
     spark: SparkSession, data_dir: str, target: str | None = None, season: Season = DEFAULT_SEASON
 ) -> DataFrame:
-    """An alert for each week whose incoming cases exceed what a filed model predicted."""
+    """Live alerts: one row per model, region and week whose running count has passed the prediction."""
     forecasts = Inputs(spark, data_dir).filed_forecasts()
     return notifications.maintain_breaches(*_feed(spark, data_dir, "notifications", target), forecasts, season.year)
 
 
 def stream_weather_responses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Daily weather per municipality from responses that land out of order; the latest fetch wins."""
+    """A live daily weather table in which a stale response can never overwrite a fresher one."""
     daily = weather.maintain_daily_weather(*_feed(spark, data_dir, "weather_responses", target))
     return daily.select("municipality", "obs_date", "response_id", *MEASURES)
 

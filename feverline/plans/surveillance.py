@@ -14,10 +14,10 @@ from feverline.sources.workspace import stage
 
 
 def build_actuals(spark: SparkSession, extract: Source, municipalities: Source, year: int) -> JobResult:
-    """Each region's weekly series from one year's national extract, a file or a folder of files.
+    """Count a year's extract, given as one file or many, into a weekly series per region.
 
-    The extract decides which rows count and the date decides the week, so weeks outside the year stay.
-    Files without a ``source_year`` are taken to be of that year.
+    A case dated outside the year still counts, in its own week. Files without a ``source_year`` are taken to be of
+    that year.
     """
     register = read_table(spark, municipalities, schemas.MUNICIPALITIES)
     of_year = (F.col("source_year") == year) | F.col("source_year").isNull()
@@ -61,7 +61,11 @@ def municipality_weekly_counts(
 def surveillance_summary(
     spark: SparkSession, data_dir: str, municipality: str | None = None, season: Season = DEFAULT_SEASON
 ) -> DataFrame:
-    """Total, weekly mean and worst week of every region and municipality, or of one municipality."""
+    """The dashboard's top line for each region and municipality, as numbers and as display text.
+
+    ``scope`` is a municipality's code, or ``ALL`` for its whole region. ``total`` includes notifications without a
+    readable date; the weekly mean and the peak cannot.
+    """
     rows = cases.only_municipality(Inputs(spark, data_dir).monitored(season.history_years), municipality)
     return surveillance.headline_figures(rows, with_regions=municipality is None)
 
@@ -91,21 +95,21 @@ def latest_weeks(
 
 
 def yearly_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's total, weekly mean and peak per year, beside the total of the year before."""
+    """One line per region and year, to rank this season among earlier ones."""
     return series.season_stats(Inputs(spark, data_dir).series(), BY_REGION)
 
 
 def outbreak_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches in which a municipality stays above its mean, with their length, size and peak."""
+    """Outbreaks per municipality, each being an unbroken run of weeks above its long-term mean."""
     tally = Inputs(spark, data_dir).tally(keys=BY_MUNICIPALITY)
     return series.episodes_above_mean(cases.weeks_with_cases(tally, BY_MUNICIPALITY), BY_MUNICIPALITY)
 
 
 def peak_week_hotspots(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """The municipalities that contributed most to each region's worst week of each year."""
+    """Where each region's yearly peak came from: its three leading municipalities and their shares."""
     return surveillance.peak_contributors(Inputs(spark, data_dir).monitored(), count)
 
 
 def approx_weekly_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many municipalities, monitored or not, have cases each week, and how many facilities report."""
+    """The geographic reach of the epidemic per week: estimated numbers of affected places and facilities."""
     return sketches.weekly_spread(Inputs(spark, data_dir).notifications())

@@ -78,7 +78,10 @@ def rejected_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored daily weather with the landed responses merged in."""
+    """The stored daily weather with the landed responses merged in.
+
+    ``response_id`` tells which response a row came from, and is null for rows that no response touched.
+    """
     data = Inputs(spark, data_dir)
     target, rejects = new_path(spark, "daily-weather"), new_path(spark, "rejected-responses")
     landed, register = data.weather_responses(), data.municipalities()
@@ -97,13 +100,16 @@ def regional_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's gap-free weeks: hottest and coldest day, mean temperature and humidity, summed rain."""
+    """Regional weather on the weekly calendar of the case series, with a row even for weeks without readings."""
     weeks = weather.observed_weeks(Inputs(spark, data_dir).readings(), BY_REGION)
     return weather.weather_series(weeks, BY_REGION)
 
 
 def weather_case_weeks(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
-    """Each region's weekly weather beside its weekly cases, including weeks that only one of them has."""
+    """Regional weather and cases in one weekly table, before lags are taken and incomplete weeks dropped.
+
+    A week appears if it lies within the span of either. Missing cases count 0, and missing weather stays null.
+    """
     data = Inputs(spark, data_dir)
     case_weeks = weeks_with_cases(data.tally(season.history_years), BY_REGION)
     joined = weather.join_weather_and_cases(weather.observed_weeks(data.readings(), BY_REGION), case_weeks, BY_REGION)
@@ -111,13 +117,16 @@ def weather_case_weeks(spark: SparkSession, data_dir: str, season: Season = DEFA
 
 
 def weather_anomalies(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
-    """How much hotter and wetter each week of the forecast year was than that week in the history years."""
+    """Each week's temperature and rain minus their normal, to see how unusual the forecast year is.
+
+    The normal is the region's mean for the same ISO week over the history years.
+    """
     readings = weather.for_weeks_within(Inputs(spark, data_dir).readings(), season.history_start, season.end)
     return weather.anomalies(weather.observed_weeks(readings, BY_REGION), BY_REGION, season)
 
 
 def approx_weather_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What counts as ordinary and as extreme heat and rain in each region and month."""
+    """The median and 95th percentile of daily heat and rain per region and month, as alert thresholds."""
     readings = Inputs(spark, data_dir).readings()
     return sketches.monthly_quantiles(readings, BY_REGION, EXTREME_MEASURES, EXTREME_QUANTILES)
 

@@ -19,6 +19,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or []]
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """The number of paths that match a pattern."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or [])
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is no such file."""
     system, location = _locate(spark, path)

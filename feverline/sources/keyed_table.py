@@ -5,12 +5,13 @@ from functools import reduce
 from operator import and_, or_
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from feverline.columns import Keys
 from feverline.sources import files
+from feverline.sources.skew import SALT, salt_hot_keys
 
 # Optional flag on an upserted row: its key is to leave the table.
 DELETED = "is_deleted"
@@ -69,23 +70,31 @@ class KeyedTable:
             self._write(self.read(), "snapshots", pending[-1])
 
     def read(self) -> DataFrame:
+        """The current rows."""
         snapshot, pending = self._current_versions()
+        if snapshot is None and not pending:
+            return self.spark.createDataFrame([], self.schema)
         if snapshot is None:
-            stored = self.spark.createDataFrame([], self.schema).limit(0)
-        else:
-            stored = self.spark.read.schema(self.schema).parquet(self._folder("snapshots", snapshot))
-        if not pending:
-            return stored
-
-        changed = accepted = self._latest_changes(pending)
-        replaces = reduce(and_, [stored[key] == changed[key] for key in self.keys])
+            return self._without_deleted(self._latest_changes(pending))
+        stored = self.spark.read.schema(self.schema).parquet(self._folder("snapshots", snapshot))
+        return self._merge(stored, self._latest_changes(pending)) if pending else stored
+
+    def _merge(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        def same(names: Keys) -> Column:
+            return reduce(and_, [F.col(f"old.{name}") == F.col(f"new.{name}") for name in names])
+
+        old, new = salt_hot_keys(stored, changed, self.keys)
+        is_replaced = same([*self.keys, SALT])
         if self.precedence:
-            old, new = (F.struct(*[side[name] for name in self.precedence]) for side in (stored, changed))
-            ranked = stored.where(reduce(or_, [stored[name].isNotNull() for name in self.precedence]))
-            accepted = changed.join(ranked, replaces & (old > new), "left_anti")
-            replaces &= old <= new
-        kept = stored.join(changed, replaces, "left_anti")
-        return kept.unionByName(accepted.where(~F.col(DELETED)).select(*self.schema.names))
+            old_rank, new_rank = (F.struct(*[f"{side}.{name}" for name in self.precedence]) for side in ("old", "new"))
+            is_replaced &= old_rank <= new_rank
+            ranked = stored.where(reduce(or_, [F.col(name).isNotNull() for name in self.precedence])).alias("old")
+            changed = changed.alias("new").join(ranked, same(self.keys) & (old_rank > new_rank), "left_anti")
+        kept = old.alias("old").join(new.alias("new"), is_replaced, "left_anti").drop(SALT)
+        return kept.unionByName(self._without_deleted(changed))
+
+    def _without_deleted(self, changes: DataFrame) -> DataFrame:
+        return changes.where(~F.col(DELETED)).select(*self.schema.names)
 
     def _latest_changes(self, versions: list[int]) -> DataFrame:
         schema = StructType([*self.schema, StructField(DELETED, BooleanType())])

@@ -12,6 +12,9 @@ from feverline.sources import files
 # An input of a job: a file, a folder, a file pattern, or rows that the caller already has.
 Source = str | DataFrame
 
+# What the folder of a written table may hold: data files, year folders, markers and checksums.
+_TABLE_ENTRIES = "{part-*.parquet,source_year=*,_*,.*}"
+
 
 class MissingInputError(FileNotFoundError):
     """A job was pointed at a place that holds no data."""
@@ -38,13 +41,14 @@ def read_table(
         raise
     # Counted on the JVM side: the public call would copy every file name into Python. A partitioned table
     # that was written without rows has no files either, but it has the marker of a finished write.
-    if len(table._jdf.inputFiles()) == 0 and not files.glob(spark, files.join(source, "_SUCCESS")):
+    if len(table._jdf.inputFiles()) == 0 and not files.count(spark, files.join(source, "_SUCCESS")):
         raise MissingInputError(source)
     return table
 
 
 def write_table(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Write rows in place of any earlier table and return the written table."""
+    _require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").options(**options).parquet(str(path))
     return _read_back(rows, path)
 
@@ -55,6 +59,7 @@ def write_years(rows: DataFrame, path: str, keep_other_years: bool = True) -> Da
     A year with rows replaces the stored year as a whole, and only once every task has succeeded, so a
     run that is stopped and repeated neither mixes nor doubles rows. Nothing is shuffled.
     """
+    _require_replaceable(rows.sparkSession, path)
     mode = "dynamic" if keep_other_years else "static"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy("source_year").parquet(str(path))
@@ -64,12 +69,21 @@ def write_years(rows: DataFrame, path: str, keep_other_years: bool = True) -> Da
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A text that changes when a file of these tables is added, removed or rewritten. No file is opened."""
     for path in paths:
-        if not files.glob(spark, path):
+        if not files.count(spark, path):
             raise MissingInputError(path)
     listing = spark.read.format("binaryFile").load([str(path) for path in paths], recursiveFileLookup=True)
     count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return f"{count} files, digest {digest}"
 
 
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Spark empties a target before it writes, so a mistyped path must not get that far."""
+    if not files.count(spark, path):
+        return
+    entries, own = (files.count(spark, files.join(path, names)) for names in ("*", _TABLE_ENTRIES))
+    if entries > own or files.is_file(spark, path):
+        raise FileExistsError(f"{path} holds something other than an earlier table and is left as it is")
+
+
 def _read_back(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(str(path))

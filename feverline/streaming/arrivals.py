@@ -25,7 +25,7 @@ class Arrivals:
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         source = str(self.source)
-        if not files.glob(spark, source):
+        if not files.count(spark, source):
             raise MissingInputError(source)
         if files.is_file(spark, source):
             # Spark streams only folders and patterns, so name the file by a pattern.

@@ -77,14 +77,15 @@ def maintain_breaches(
     update it and never have to withdraw it.
     """
     counts = _weekly_counts(_monitored(arrivals, municipalities).where(F.col("source_year") == year), BY_REGION)
-    keys = (*BY_REGION, "model", "week_end")
-    table = KeyedTable.like(breaches(counts, forecasts, BY_REGION), files.join(target, "breaches"), keys)
+    keys = (*BY_REGION, "week_end")
+    weekly = KeyedTable.like(counts, files.join(target, "breach_weeks"), keys)
+    table = KeyedTable.like(breaches(counts, forecasts, BY_REGION), files.join(target, "breaches"), (*keys, "model"))
 
     def alert(changed_weeks: DataFrame, batch: int) -> None:
         # Stored first: a join may skip partitions, and their state would then not be committed.
-        table.upsert(breaches(weekly.upsert(changed_weeks, batch), forecasts, BY_REGION), batch)
+        stored = weekly.upsert(changed_weeks, batch)
+        table.upsert(breaches(stored, forecasts, BY_REGION), batch)
 
-    weekly = KeyedTable.like(counts, files.join(target, "breach_weeks"), (*BY_REGION, "week_end"))
     arrivals.run(target, breaches=updating(counts, alert))
     return table.read()
 

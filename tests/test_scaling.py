@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide whether the jobs hold up on a cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from feverline.operators import lookup
 from feverline.plans import backtests, comparisons, delays, quality, sql, surveillance, weather
+from feverline.sources.keyed_table import KeyedTable
 from tests.made_up import frame, municipality
 from tests.sql_check import assert_same_table, run_sql
 
@@ -85,3 +87,15 @@ def test_identical_rows_of_one_municipality_spread_over_the_tasks_of_a_shuffled_
     joined = lookup.lookup(rows, frame(spark, "municipalities", [municipality("000000", "a")]), "municipality")
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 64_000 and max(per_task) < 64_000 / 3
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_copies_of_one_stored_key_are_split_when_changes_are_merged_in(spark, tmp_path):
+    number = F.col("id")
+    rows = spark.range(300_000, numPartitions=1).select(F.when(number % 3 == 0, 0).otherwise(number).alias("key"))
+    rows = rows.withColumn("value", F.lit("the same"))
+    table = KeyedTable.like(rows, str(tmp_path), ["key"])
+    table.replace(rows)
+    table.upsert(rows.where("key = 1"))
+    per_task = Counter(table.read().select(F.spark_partition_id()).toArrow().column(0).to_pylist())
+    assert per_task.total() == 300_000 and max(per_task.values()) < 50_000
