@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.sql import DataFrame
+
 from feverline.columns import Keys
 from feverline.plans import (
     backtests,
@@ -25,6 +27,7 @@ from feverline.plans import (
 )
 from feverline.reporting import JobResult, log
 from feverline.session import build_session
+from feverline.sources import files
 from feverline.sources.parquet import MissingInputError, Source, write_table
 
 PLANS = (
@@ -85,6 +88,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 1
 
     table = result.table if isinstance(result, JobResult) else result
+    if isinstance(result, JobResult) and options["save_findings"]:
+        for name, finding in result.report.items():
+            if isinstance(finding, DataFrame):
+                write_table(finding, files.join(options["save_findings"], name))
     if options["save"]:
         write_table(table, options["save"])
     else:
@@ -106,9 +113,11 @@ def _parser() -> argparse.ArgumentParser:
                 _add_option(subparser, parameter.name, parameter.annotation, parameter.default)
         general = subparser.add_argument_group("general options")
         general.add_argument("--save", metavar="PATH", help="write the whole result here instead of showing it")
+        if inspect.signature(command).return_annotation is JobResult:
+            general.add_argument("--save-findings", metavar="PATH", help="write findings that are tables here, whole")
         general.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: %(default)s")
         general.add_argument("--master", help="Spark master, unless spark-submit names one")
-        general.add_argument("--quiet", action="store_true", help="neither compute nor log the job's findings")
+        general.add_argument("--quiet", action="store_true", help="log only warnings")
     return parser
 
 

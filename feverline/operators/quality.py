@@ -17,6 +17,11 @@ def _rows_where(condition: Column) -> Column:
     return zero_if_null(F.sum(F.when(condition, F.col("rows"))))
 
 
+def _shortened(text: Column) -> Column:
+    """A stand-in of at most 64 bytes that is equal where the text is, so that free text need not be shuffled."""
+    return F.when(F.octet_length(text) >= 64, F.sha2(text, 256)).otherwise(text)
+
+
 def extract_census(extracts: DataFrame, code: Column) -> DataFrame:
     """Per extract: its ``rows`` and how many of them have a code."""
     return extracts.groupBy("source_year").agg(F.count("*").alias("rows"), F.count(code).alias("coded_rows"))
@@ -90,7 +95,11 @@ def reconcile(notifications: DataFrame, municipalities: DataFrame) -> DataFrame:
         .otherwise("same_year")
     )
     is_case = F.col("fate").isin("same_year", "other_year")
-    content = [F.when(is_case, F.col(c)).alias(c) for c in notifications.columns if c != "source_year"]
+    content = [
+        F.when(is_case, _shortened(F.col(name)) if kind == "string" else F.col(name)).alias(name)
+        for name, kind in notifications.dtypes
+        if name != "source_year"
+    ]
 
     def rows_of(name: str) -> Column:
         return _rows_where(F.col("fate") == name).alias(f"{name}_rows")

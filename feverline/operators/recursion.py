@@ -66,7 +66,7 @@ def calendar_outlooks(
     )
 
 
-def supplied_outlooks(features: DataFrame, keys: Keys, memory: CaseMemory, cutoff: date) -> DataFrame:
+def supplied_outlooks(features: DataFrame, keys: Keys, memory: CaseMemory, cutoff: date | Column) -> DataFrame:
     """Outlooks over the rows of a feature table from the cutoff on. Missing weeks are passed over.
 
     The counts and case features stored in those rows are placeholders, and are left behind here.
@@ -169,7 +169,7 @@ def readiness(
     )
 
 
-def _seed_or_future(keys: Keys, memory: CaseMemory, cutoff: date) -> Column:
+def _seed_or_future(keys: Keys, memory: CaseMemory, cutoff: date | Column) -> Column:
     """True for a series' rows from the cutoff on and for the last ``memory.weeks`` rows before it."""
     further_on = F.lead("week_end", memory.weeks).over(in_time_order(keys))
     return further_on.isNull() | (further_on >= cutoff)

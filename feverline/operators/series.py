@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feverline.columns import Keys
@@ -17,7 +17,7 @@ def in_time_order(keys: Keys) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("week_end")
 
 
-def before(weekly: DataFrame, cutoff: date) -> DataFrame:
+def before(weekly: DataFrame, cutoff: date | Column) -> DataFrame:
     """The weeks that end before a day."""
     return weekly.where(F.col("week_end") < cutoff)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feverline.columns import BY_MUNICIPALITY, BY_REGION, Keys
 from feverline.operators import cases, features, recursion, revisions, splits, weather
 from feverline.operators.series import before, count_rows
-from feverline.plans.inputs import Inputs
+from feverline.plans.inputs import Inputs, audited_tally, history_rows
 from feverline.reporting import JobResult, finish
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources import files, schemas
@@ -27,9 +27,9 @@ def build_history_features(
 
     Rows with a malformed date are left out and reported or, with ``strict``, fail the job.
     """
-    tally = stage(_history_tally(spark, regional, keys, season, strict), "weekly-tally")
+    tally, losses = audited_tally(history_rows(spark, regional, season), keys, strict)
     table = write_table(features.history_table(cases.weekly_series(tally, keys), keys), target)
-    return finish("history features", table, notifications=cases.date_losses(tally), weeks=count_rows(table))
+    return finish("history features", table, notifications=losses, weeks=count_rows(table))
 
 
 def build_climate_features(
@@ -51,11 +51,11 @@ def build_climate_features(
         read_table(spark, municipalities, schemas.MUNICIPALITIES),
     )
     period = (season.history_start, season.end)
-    tally = stage(_history_tally(spark, regional, keys, season, strict), "weekly-tally")
+    tally, losses = audited_tally(history_rows(spark, regional, season), keys, strict)
     weather_weeks = weather.observed_weeks(weather.for_weeks_within(readings, *period), keys)
     weeks = weather.join_weather_and_cases(weather_weeks, cases.weeks_with_cases(tally, keys), keys)
     table = write_table(features.climate_table(weeks, keys, *period), target)
-    return finish("climate features", table, notifications=cases.date_losses(tally), weeks=count_rows(table))
+    return finish("climate features", table, notifications=losses, weeks=count_rows(table))
 
 
 def update_history_features(
@@ -70,7 +70,7 @@ def update_history_features(
         read_table(spark, extracts, schemas.NOTIFICATIONS),
         read_table(spark, municipalities, schemas.MUNICIPALITIES),
     )
-    per_extract = _history_tally(spark, rows, [*BY_REGION, "source_year"], season)
+    per_extract = cases.tally_weeks(history_rows(spark, rows, season), [*BY_REGION, "source_year"])
     tally = (
         write_years(per_extract, files.join(target, "weekly_counts"))
         .groupBy(*BY_REGION, "week_end")
@@ -147,14 +147,3 @@ def forecast_readiness(spark: SparkSession, data_dir: str, season: Season = DEFA
     """Whether each region has the unbroken weeks that a climate forecast assumes, and if not, why."""
     table, register = climate_features(spark, data_dir, season), Inputs(spark, data_dir).municipalities()
     return recursion.readiness(table, register, BY_REGION, features.CLIMATE_MEMORY, season.start)
-
-
-def _history_tally(
-    spark: SparkSession, regional: Source, keys: Keys, season: Season, strict: bool = False
-) -> DataFrame:
-    rows = (
-        read_table(spark, regional, schemas.REGIONAL_NOTIFICATIONS)
-        .where(F.col("source_year").isin(list(season.history_years)))
-        .withColumn("municipality", F.col("id_mn_resi"))
-    )
-    return cases.tally_weeks(rows, keys, strict)

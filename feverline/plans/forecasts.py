@@ -2,9 +2,8 @@
 
 from collections.abc import Mapping
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.columns import BY_MUNICIPALITY, BY_REGION, Keys
@@ -21,12 +20,12 @@ from feverline.models.training import fit
 from feverline.operators import recursion, splits
 from feverline.operators.cases import weekly_series
 from feverline.operators.comparison import predicted_peaks
-from feverline.operators.features import CLIMATE_FEATURES, CLIMATE_MEMORY, HISTORY_FEATURES, HISTORY_MEMORY
+from feverline.operators.features import CLIMATE_FEATURES, CLIMATE_MEMORY, HISTORY_FEATURES, HISTORY_MEMORY, CaseMemory
 from feverline.operators.scenarios import WEATHER_SCENARIOS, Scenario, under_scenarios, with_bands
 from feverline.operators.series import before
 from feverline.plans.features import climate_features, history_features, municipality_climate_features
-from feverline.plans.inputs import Inputs
-from feverline.reporting import JobResult, finish
+from feverline.plans.inputs import Inputs, audited_tally, history_rows
+from feverline.reporting import JobResult, finish, warn_if_any
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources.parquet import Source, read_table, write_table
 from feverline.sources.workspace import new_path, stage
@@ -70,7 +69,7 @@ def forecast_from_history(
         "history forecast",
         forecast,
         model,
-        too_short_to_forecast=recursion.short_series(rows, keys, HISTORY_MEMORY, season.start),
+        too_short_to_forecast=_too_short(rows, keys, HISTORY_MEMORY, season.start),
         peaks=predicted_peaks(forecast, keys),
     )
 
@@ -94,11 +93,32 @@ def forecast_from_climate(
         "climate forecast",
         write_table(predicted.select(*keys, "week_end", *CLIMATE_MEMORY.names, "prediction"), target),
         model,
-        too_short_to_forecast=recursion.short_series(rows, keys, CLIMATE_MEMORY, season.start),
+        too_short_to_forecast=_too_short(rows, keys, CLIMATE_MEMORY, season.start),
         most_used_features=model.importance(TOP_CLIMATE_FEATURES),
     )
 
 
+def project_history(
+    spark: SparkSession,
+    regional: Source,
+    rule: recursion.Rule = MOMENTUM_RULE,
+    horizon: int = recursion.HORIZON_WEEKS,
+    keys: Keys = BY_MUNICIPALITY,
+    season: Season = DEFAULT_SEASON,
+) -> JobResult:
+    """Roll each series of a regional case table forward by a rule over the history features."""
+    tally, losses = audited_tally(history_rows(spark, regional, season), keys)
+    series = weekly_series(tally, keys)
+    outlooks = recursion.calendar_outlooks(before(series, season.start), keys, HISTORY_MEMORY, horizon)
+    projected = recursion.roll_forward(outlooks, rule, HISTORY_MEMORY)
+    return finish(
+        "history projection",
+        projected.select(*keys, "step", "week_end", denoise(F.col("prediction")).alias("prediction")),
+        notifications=losses,
+        too_short_to_forecast=_too_short(series, keys, HISTORY_MEMORY, season.start),
+    )
+
+
 def trace_early_stopping(
     spark: SparkSession,
     features: Source,
@@ -186,16 +206,17 @@ def outbreak_potential_bands(
     The last history years are each forecast in the same way, by models that saw only the years before. The
     bands are as wide as it would have taken to hold the share ``coverage`` of those weeks.
     """
+    if replayed_seasons < 1:
+        raise ValueError("the bands need at least one replayed season")
+    # Each region and season becomes a series of its own, so that all their models are fitted in one stage.
+    years, year = [*season.history_years[-replayed_seasons:], season.year], F.col("season")
+    keys = (*BY_REGION, "season")
     features = climate_features(spark, data_dir, season)
-
-    def forecast(year: int) -> DataFrame:
-        rows = before(features, date(year + 1, 1, 1))
-        model, outlooks = _prepare_climate_forecast(rows, BY_REGION, date(year, 1, 1), CLIMATE_BOOSTING)
-        return model.forecast(outlooks, CLIMATE_MEMORY).select(*BY_REGION, "week_end", "step", "prediction")
-
-    replayed = reduce(DataFrame.unionByName, map(forecast, season.history_years[-replayed_seasons:]))
-    past = replayed.join(features, [*BY_REGION, "week_end"])
-    return with_bands(forecast(season.year), past, BY_REGION, coverage)
+    rows = features.withColumn("season", F.explode(F.lit(years))).where(F.year("week_end") <= year)
+    model, outlooks = _prepare_climate_forecast(rows, keys, F.make_date(year, F.lit(1), F.lit(1)), CLIMATE_BOOSTING)
+    predicted = stage(model.forecast(outlooks, CLIMATE_MEMORY).select(*keys, "week_end", "step", "prediction"), "bands")
+    past = predicted.where(year < season.year).join(features, [*BY_REGION, "week_end"])
+    return with_bands(predicted.where(year == season.year), past, BY_REGION, coverage)
 
 
 def recursive_history_projection(
@@ -206,14 +227,7 @@ def recursive_history_projection(
     season: Season = DEFAULT_SEASON,
 ) -> DataFrame:
     """Every municipality rolled forward by a rule over the history features."""
-    tally = stage(Inputs(spark, data_dir).tally(season.history_years, BY_MUNICIPALITY), "weekly-tally")
-    series = weekly_series(tally, BY_MUNICIPALITY)
-    outlooks = recursion.calendar_outlooks(before(series, season.start), BY_MUNICIPALITY, HISTORY_MEMORY, horizon)
-    projected = recursion.roll_forward(outlooks, rule, HISTORY_MEMORY).select(
-        *BY_MUNICIPALITY, "step", "week_end", denoise(F.col("prediction")).alias("prediction")
-    )
-    short = recursion.short_series(series, BY_MUNICIPALITY, HISTORY_MEMORY, season.start)
-    return finish("history projection", projected, too_short_to_forecast=short).table
+    return project_history(spark, Inputs(spark, data_dir).regional(), rule, horizon, season=season).table
 
 
 def recursive_weather_projection(
@@ -233,8 +247,14 @@ def _fit_history_model(features: DataFrame, keys: Keys, cutoff: date, settings:
 
 
 def _prepare_climate_forecast(
-    features: DataFrame, keys: Keys, cutoff: date, settings: Boosting
+    features: DataFrame, keys: Keys, cutoff: date | Column, settings: Boosting
 ) -> tuple[TreeModel, DataFrame]:
     """The model of the weeks before the cutoff, and the outlooks over the weeks from it on."""
     model = fit(before(features, cutoff), keys, CLIMATE_FEATURES, settings)
     return model, recursion.supplied_outlooks(features, keys, CLIMATE_MEMORY, cutoff)
+
+
+def _too_short(weekly: DataFrame, keys: Keys, memory: CaseMemory, cutoff: date) -> DataFrame:
+    short = recursion.short_series(weekly, keys, memory, cutoff)
+    warn_if_any("too few weeks to forecast", short)
+    return short

@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feverline.columns import BY_REGION, Keys
-from feverline.operators.cases import attach_region, regional_rows, tally_weeks, weekly_series
+from feverline.operators.cases import attach_region, date_losses, regional_rows, tally_weeks, weekly_series
 from feverline.operators.weather import listed_readings
+from feverline.reporting import log
+from feverline.season import Season
+from feverline.sources import schemas
 from feverline.sources.catalog import Catalog
+from feverline.sources.parquet import Source, read_table
+from feverline.sources.workspace import stage
 
 
 class Inputs(Catalog):
@@ -31,3 +37,21 @@ class Inputs(Catalog):
     def readings(self) -> DataFrame:
         """The daily weather of monitored municipalities."""
         return listed_readings(self.weather_daily(), self.municipalities())
+
+
+def history_rows(spark: SparkSession, regional: Source, season: Season) -> DataFrame:
+    """The rows of a regional case table that come from the extracts of the history years."""
+    return (
+        read_table(spark, regional, schemas.REGIONAL_NOTIFICATIONS)
+        .where(F.col("source_year").isin(list(season.history_years)))
+        .withColumn("municipality", F.col("id_mn_resi"))
+    )
+
+
+def audited_tally(notifications: DataFrame, keys: Keys, strict: bool = False) -> tuple[DataFrame, dict[str, int]]:
+    """A staged ``tally_weeks`` and its ``date_losses``, from one pass over the notifications."""
+    tally = stage(tally_weeks(notifications, keys, strict), "weekly-tally")
+    losses = date_losses(tally).first().asDict()
+    if losses["malformed_date"]:
+        log.warning("left out %(malformed_date)d notifications with a malformed date, counted %(counted)d", losses)
+    return tally, losses

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from feverline.columns import BY_MUNICIPALITY, BY_REGION
 from feverline.operators import cases, series, sketches, surveillance
-from feverline.plans.inputs import Inputs
+from feverline.plans.inputs import Inputs, audited_tally
 from feverline.reporting import JobResult, finish
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources import schemas
 from feverline.sources.parquet import Source, read_table
-from feverline.sources.workspace import stage
 
 
 def build_actuals(spark: SparkSession, extract: Source, municipalities: Source, year: int) -> JobResult:
@@ -22,12 +21,12 @@ def build_actuals(spark: SparkSession, extract: Source, municipalities: Source,
     register = read_table(spark, municipalities, schemas.MUNICIPALITIES)
     of_year = (F.col("source_year") == year) | F.col("source_year").isNull()
     rows = read_table(spark, extract, schemas.NOTIFICATIONS).where(of_year)
-    tally = stage(cases.tally_weeks(cases.attach_region(rows, register), BY_REGION), "weekly-tally")
+    tally, losses = audited_tally(cases.attach_region(rows, register), BY_REGION)
     actual = cases.weekly_series(tally, BY_REGION)
     return finish(
         "actuals",
         actual,
-        notifications=cases.date_losses(tally),
+        notifications=losses,
         regions_without_cases=series.absent_series(register, actual, BY_REGION),
     )
 
@@ -40,9 +39,9 @@ def regional_actuals(spark: SparkSession, data_dir: str, season: Season = DEFAUL
 
 def weekly_epidemic_curve(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
     """Each region's gap-free weekly cases of the history years, with their mean over the period."""
-    tally = stage(Inputs(spark, data_dir).tally(season.history_years), "weekly-tally")
+    tally, losses = audited_tally(Inputs(spark, data_dir).monitored(season.history_years), BY_REGION)
     curve = series.with_period_mean(cases.weekly_series(tally, BY_REGION), BY_REGION)
-    return finish("epidemic curve", curve, notifications=cases.date_losses(tally)).table
+    return finish("epidemic curve", curve, notifications=losses).table
 
 
 def combined_epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,8 @@ class Arrivals:
             # Spark streams only folders and patterns, so name the file by a pattern.
             source = f"{source[:-1]}[{source[-1]}]"
         reader = spark.readStream.schema(schema).options(pathGlobFilter=PARQUET_FILES, ignoreCorruptFiles=False)
+        # By default Spark passes over a file whose time stamp is a week older than the newest it has seen.
+        reader = reader.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(source)

@@ -24,11 +24,12 @@ def test_jobs_chain_through_the_tables_they_write(spark, awkward_data, tmp_path)
         f" --municipalities {awkward_data}/municipalities.parquet --target {tmp_path}/regional",
         f"build_history_features --regional {tmp_path}/regional --target {tmp_path}/features --keys",
         f"forecast_from_history --features {tmp_path}/features --target {tmp_path}/forecast --keys"
-        f" --year 2023 --trees 5 --horizon 2 --save {tmp_path}/copy",
+        f" --year 2023 --trees 5 --horizon 2 --save {tmp_path}/copy --save-findings {tmp_path}/findings",
     ):
         assert cli.main([*line.split(), "--quiet"]) == 0
     weeks = rows_of(spark.read.parquet(f"{tmp_path}/copy"), "week_end")
     assert [str(week) for (week,) in weeks] == ["2023-01-01", "2023-01-08"]
+    assert spark.read.parquet(f"{tmp_path}/findings/peaks").count() == 1
 
 
 def test_a_missing_input_ends_with_a_message_and_a_failure_code(spark, tmp_path, caplog):

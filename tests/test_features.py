@@ -45,7 +45,7 @@ def test_the_feature_job_replaces_its_table_and_reports_what_it_left_out(spark,
     regional, target = Inputs(spark, awkward_data).regional(), str(tmp_path / "features")
     build_history_features(spark, regional, target, season=Season(2021))
     result = build_history_features(spark, regional, target)
-    assert rows_of(result.report["notifications"], "malformed_date", "missing_date") == [(12, 6)]
+    assert result.report["notifications"].items() >= {"malformed_date": 12, "missing_date": 6}.items()
     written = spark.read.parquet(target)
     assert written.count() == written.distinct().count() == result.report["weeks"].first().rows
 

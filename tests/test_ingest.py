@@ -130,7 +130,7 @@ def test_actuals_are_the_same_from_one_file_and_from_a_folder(spark, register, t
     for source in (whole, str(tmp_path / "parts")):
         result = surveillance.build_actuals(spark, source, register, 2024)
         assert rows_of(result.table) == [("north", day("2024-03-03"), 5)]
-        assert rows_of(result.report["notifications"], "counted") == [(5,)]
+        assert result.report["notifications"]["counted"] == 5
         assert rows_of(result.report["regions_without_cases"]) == [("south",)]
 
 

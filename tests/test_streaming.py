@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import numpy as np
@@ -55,6 +56,7 @@ def test_batches_arrival_order_and_a_restart_do_not_change_the_result(spark, awk
     forget_last_commits(target)
     write_file(landing / "b.parquet", rows.take(second))
     write_file(landing / "c.parquet", rows.take(third))
+    os.utime(landing / "c.parquet", (1e9, 1e9))
     (landing / "d.txt").write_text("not a table")
     result = stream(Arrivals(str(landing), files_per_batch=1), data.municipalities(), str(target), *extra)
 
