@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame
 
 from feverline.columns import Keys
@@ -79,24 +80,26 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.WARNING if options["quiet"] else logging.INFO)
-    command = commands()[options["command"]]
     try:
-        arguments = {parameter.name: _value(parameter, options) for parameter in _parameters(command)}
-        result = command(build_session(options["master"]), **arguments)
-    except (MissingInputError, FileExistsError, ValueError) as error:
+        _run(options)
+    except (MissingInputError, FileExistsError, ValueError, SparkRuntimeException) as error:
         log.error("%s", error)
         return 1
+    return 0
+
 
-    table = result.table if isinstance(result, JobResult) else result
-    if isinstance(result, JobResult) and options["save_findings"]:
-        for name, finding in result.report.items():
-            if isinstance(finding, DataFrame):
-                write_table(finding, files.join(options["save_findings"], name))
+def _run(options: dict[str, Any]) -> None:
+    command = commands()[options["command"]]
+    arguments = {parameter.name: _value(parameter, options) for parameter in _parameters(command)}
+    result = command(build_session(options["master"]), **arguments)
+    table, report = (result.table, result.report) if isinstance(result, JobResult) else (result, {})
+    for name, finding in report.items():
+        if options["save_findings"] and isinstance(finding, DataFrame):
+            write_table(finding, files.join(options["save_findings"], name))
     if options["save"]:
         write_table(table, options["save"])
     else:
         table.show(options["show"], truncate=False)
-    return 0
 
 
 def _parser() -> argparse.ArgumentParser:

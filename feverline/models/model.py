@@ -17,7 +17,7 @@ from feverline.models.trees import Ensemble
 from feverline.operators.features import CaseMemory
 from feverline.operators.recursion import roll_forward
 from feverline.sources import files
-from feverline.sources.parquet import MissingInputError, read_table, write_table
+from feverline.sources.parquet import MissingInputError, file_count, read_table, write_table
 
 ENSEMBLE_COLUMNS = """
     base double,
@@ -40,6 +40,11 @@ def model_input(value: Column) -> Column:
     return value.cast("float")
 
 
+def require_features(features: Sequence[str], available: Sequence[str]) -> None:
+    if missing := [name for name in features if name not in available]:
+        raise ValueError(f"the input lacks features of the model: {', '.join(missing)}")
+
+
 def ensemble_row(ensemble: Ensemble, feature_count: int) -> dict[str, pa.Array]:
     """An ensemble as one row of ``ENSEMBLE_COLUMNS``."""
 
@@ -75,7 +80,7 @@ class TreeModel:
 
     def predict(self, rows: DataFrame, keys: Keys, name: str = "prediction") -> DataFrame:
         """Add to each row of the series ``keys`` the prediction from its own features, clipped at zero."""
-        self._require_features(rows.columns)
+        require_features(self.features, rows.columns)
         others = [column for column in rows.columns if column not in keys]
 
         def scored(week: Column) -> Column:
@@ -87,7 +92,7 @@ class TreeModel:
 
     def forecast(self, outlooks: DataFrame, memory: CaseMemory) -> DataFrame:
         """``roll_forward`` with this model as the rule."""
-        self._require_features([*outlooks.schema["future"].dataType.elementType.names, *memory.names])
+        require_features(self.features, [*outlooks.schema["future"].dataType.elementType.names, *memory.names])
         return roll_forward(self._attach(outlooks), self._score, memory).drop("base", "trees")
 
     def importance(self, top: int) -> DataFrame:
@@ -134,18 +139,15 @@ class TreeModel:
         saved = json.loads(text)
         return cls(read_table(spark, path), tuple(saved["keys"]), tuple(saved["features"]), saved["depth"])
 
-    def _require_features(self, available: Sequence[str]) -> None:
-        if missing := [name for name in self.features if name not in available]:
-            raise ValueError(f"the input lacks features of the model: {', '.join(missing)}")
-
     def _attach(self, series: DataFrame) -> DataFrame:
         """Add ``base`` and ``trees`` to rows that each hold one series."""
-        # Scoring costs far more per byte than Spark assumes when it merges small partitions.
-        spark = series.sparkSession
-        tasks = max(2 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        # Scoring costs far more per byte than Spark assumes when it merges small partitions, hence the set numbers.
         if self.keys:
+            tasks = 2 * max(1, file_count(self.ensembles))
             ensembles = self.ensembles.select(*self.keys, "base", "trees").repartition(tasks, *self.keys)
             return series.repartition(tasks, *self.keys).hint("shuffle_hash").join(ensembles, list(self.keys))
+        spark = series.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
         # A single ensemble, whose size follows from the settings alone, goes to every task.
         ensemble = self.ensembles.select(F.struct("base", "trees")).scalar()
         attached = series.repartition(tasks).withColumn("ensemble", ensemble)

@@ -109,6 +109,7 @@ def _boost_until_stale(rows: DataFrame, features: Sequence[str], settings: Boost
     """Add blocks of trees, each fitted to what the earlier ones left, until the patience runs out."""
     if settings.sample_share < 1:
         raise ValueError("a pooled model can either sample or stop early, not both")
+    base = rows.where("not validates").agg(F.avg("label")).first()[0]
     blocks, fit_rmse, valid_rmse = [], [], []
     best, last = 0, min(settings.trees, 1 + settings.patience)
     while len(valid_rmse) < last:
@@ -127,8 +128,7 @@ def _boost_until_stale(rows: DataFrame, features: Sequence[str], settings: Boost
             left_over = block.transform(real).withColumn("label", F.col("label") - F.col("prediction"))
             rows = left_over.select(*rows.columns).checkpoint()
 
-    # Each block's first tree is a constant: the mean of the cases in the first block, and zero after that.
-    base = blocks[0][-1][0, 0]
+    # Each block's first tree is a constant, ``base`` in the first block and zero after that, and is left out.
     trees = [np.vstack([matrix[1:] for matrix in part])[:best] for part in zip(*blocks, strict=True)]
     return Ensemble(base, *trees, np.array(fit_rmse[:last]), np.array(valid_rmse[:last]))
 
@@ -140,14 +140,16 @@ def _with_decoys(rows: DataFrame, features: Sequence[str], depth: int) -> tuple[
     is used up: there is one decoy per level, with a label so large that the best split always sets one decoy
     apart. All real rows then share a leaf, and to later trees the decoys have no residual and next to no weight.
     """
-    squares = rows.where("not validates").agg(F.sum(F.col("label") ** 2)).first()[0]
+    # Decoys copy the features of a real row, so that no split on a real feature can set them apart.
+    some_row = F.min_by(F.struct(*features), "row_id")
+    squares, twin = rows.where("not validates").agg(F.sum(F.col("label") ** 2), some_row).first()
     reach = 2.0 ** math.ceil(math.log2(math.sqrt((squares + 1) / _DECOY_WEIGHT)))
     # Declared as a category, because thresholds come from a sample of rows that would miss the decoys.
     categories = {"ml_attr": {"type": "nominal", "num_vals": depth + 1}}
     real = rows.select("*", F.lit(0.0).alias("decoy", metadata=categories), F.lit(1.0).alias("weight"))
     decoys = rows.sparkSession.range(1, depth + 1, numPartitions=1).select(
         F.col("id").alias("row_id"),
-        *[F.lit(0.0).alias(name) for name in features],
+        *[F.lit(twin[name]).alias(name) for name in features],
         (reach * F.pow(4.0, "id")).alias("label"),
         F.lit(False).alias("validates"),
         F.col("id").cast("double").alias("decoy", metadata=categories),

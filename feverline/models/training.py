@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.columns import Keys
-from feverline.models.model import TreeModel
+from feverline.models.model import TreeModel, require_features
 from feverline.models.per_series import fit_per_series
 from feverline.models.pooled import fit_pooled, validator
 from feverline.models.settings import Boosting
@@ -28,6 +28,7 @@ def fit(
     rows: DataFrame, keys: Keys, features: Sequence[str], settings: Boosting, validates: Column | None = None
 ) -> TreeModel:
     """Learn ``cases`` from ``features``. Rows for which ``validates`` holds only decide when to stop."""
+    require_features(features, rows.columns)
     learn = fit_pooled if settings.pooled else fit_per_series
     return learn(rows, keys, features, settings, validates)
 

@@ -41,10 +41,11 @@ class Inputs(Catalog):
 
 def history_rows(spark: SparkSession, regional: Source, season: Season) -> DataFrame:
     """The rows of a regional case table that come from the extracts of the history years."""
+    complaint = F.raise_error("a row has no health_region; expected the regional case table that ingest writes")
     return (
         read_table(spark, regional, schemas.REGIONAL_NOTIFICATIONS)
         .where(F.col("source_year").isin(list(season.history_years)))
-        .withColumn("municipality", F.col("id_mn_resi"))
+        .withColumns({"municipality": F.col("id_mn_resi"), "health_region": F.coalesce("health_region", complaint)})
     )
 
 

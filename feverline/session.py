@@ -1,5 +1,6 @@
 """A Spark session for the command line and for scripts."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -13,4 +14,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("feverline").config(
         map={"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(settings or {})}
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.shuffle.partitions"):
+        # A stream keeps one state store per partition, and the default of 200 is meant for clusters.
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

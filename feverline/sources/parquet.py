@@ -1,6 +1,7 @@
 """Parquet tables in and out."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +40,15 @@ def read_table(
         if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise MissingInputError(source) from None
         raise
-    # Counted on the JVM side: the public call would copy every file name into Python. A partitioned table
-    # that was written without rows has no files either, but it has the marker of a finished write.
-    if len(table._jdf.inputFiles()) == 0 and not files.count(spark, files.join(source, "_SUCCESS")):
+    # A partitioned table that was written without rows has no files either, but has the marker of a finished write.
+    if file_count(table) == 0 and not files.count(spark, files.join(source, "_SUCCESS")):
         raise MissingInputError(source)
     return table
 
 
 def write_table(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Write rows in place of any earlier table and return the written table."""
-    _require_replaceable(rows.sparkSession, path)
+    _require_replaceable(rows, path)
     rows.write.mode("overwrite").options(**options).parquet(str(path))
     return _read_back(rows, path)
 
@@ -59,7 +59,7 @@ def write_years(rows: DataFrame, path: str, keep_other_years: bool = True) -> Da
     A year with rows replaces the stored year as a whole, and only once every task has succeeded, so a
     run that is stopped and repeated neither mixes nor doubles rows. Nothing is shuffled.
     """
-    _require_replaceable(rows.sparkSession, path)
+    _require_replaceable(rows, path)
     mode = "dynamic" if keep_other_years else "static"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     writer.partitionBy("source_year").parquet(str(path))
@@ -76,13 +76,22 @@ def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     return f"{count} files, digest {digest}"
 
 
-def _require_replaceable(spark: SparkSession, path: str) -> None:
+def file_count(table: DataFrame) -> int:
+    """The number of files behind a table. ``inputFiles`` would fetch their names one by one."""
+    return len(table._jdf.inputFiles())
+
+
+def _require_replaceable(rows: DataFrame, path: str) -> None:
     """Spark empties a target before it writes, so a mistyped path must not get that far."""
-    if not files.count(spark, path):
-        return
-    entries, own = (files.count(spark, files.join(path, names)) for names in ("*", _TABLE_ENTRIES))
-    if entries > own or files.is_file(spark, path):
-        raise FileExistsError(f"{path} holds something other than an earlier table and is left as it is")
+    spark = rows.sparkSession
+    for target in files.glob(spark, path):
+        entries, own = (files.count(spark, files.join(target, names)) for names in ("*", _TABLE_ENTRIES))
+        if entries > own or files.is_file(spark, target):
+            raise FileExistsError(f"{path} holds something other than an earlier table and is left as it is")
+        location = urlsplit(target)
+        input_uris = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(rows._jdf.inputFiles())
+        if f"//{location.netloc}{location.path}/" in unquote(input_uris):
+            raise FileExistsError(f"{path} is an input of the table that would replace it and is left as it is")
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:

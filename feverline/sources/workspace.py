@@ -1,11 +1,11 @@
 """Room for intermediate tables, in the shared folder that ``spark.checkpoint.dir`` names."""
 
-import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feverline.session import is_local
 from feverline.sources import files
 from feverline.sources.parquet import write_table
 
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="feverline-")
     if not context.getCheckpointDir():

@@ -55,6 +55,11 @@ def test_the_strict_feature_job_fails_on_a_malformed_date(spark, awkward_data, t
         build_history_features(spark, Inputs(spark, awkward_data).regional(), str(tmp_path / "out"), strict=True)
 
 
+def test_a_national_extract_is_not_mistaken_for_the_regional_table(spark, awkward_data, tmp_path):
+    with pytest.raises(PySparkException, match="expected the regional case table"):
+        build_history_features(spark, Inputs(spark, awkward_data).path("notifications"), str(tmp_path))
+
+
 def test_a_missing_input_is_named(spark, awkward_data, tmp_path):
     data = Inputs(spark, awkward_data)
     with pytest.raises(MissingInputError, match="no-weather"):

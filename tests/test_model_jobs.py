@@ -8,9 +8,12 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from feverline.columns import BY_REGION
 from feverline.models.settings import POOLED_HISTORY_BOOSTING, QUICK_BOOSTING
+from feverline.operators.evaluation import errors
 from feverline.operators.features import CLIMATE_MEMORY, HISTORY_FEATURES, HISTORY_MEMORY, WEATHER_LAGS
 from feverline.operators.series import before, since, within
+from feverline.operators.splits import final_role
 from feverline.plans import backtests, features, forecasts, scoring, surveillance
 from feverline.plans.inputs import Inputs
 from tests.made_up import day, rows_of, sundays
@@ -186,7 +189,9 @@ def test_the_learning_curve_ends_at_the_last_allowed_tree_while_it_still_falls(s
     numbers, fit_rmse, valid_rmse, is_best = zip(*rows_of(result.table), strict=True)
     assert numbers == (1, 2, 3, 4, 5, 6) and is_best == (False,) * 5 + (True,)
     assert 0.99**5 * fit_rmse[0] < fit_rmse[-1] < fit_rmse[0] and valid_rmse[-1] < valid_rmse[0]
-    assert rows_of(result.model.ensembles, "tree_count") == [(6,)]
+    roles = before(history, NEW_YEAR).withColumn("role", final_role(BY_REGION, NEW_YEAR))
+    measured = dict(rows_of(errors(result.model.predict(roles, BY_REGION), ["role"]), "role", "rmse"))
+    assert measured == pytest.approx({"fit": fit_rmse[-1], "validate": valid_rmse[-1]}, rel=1e-6)
 
 
 def test_a_stored_model_scores_the_current_weeks(spark, sample_data):

@@ -57,6 +57,8 @@ def test_a_loaded_model_predicts_exactly_as_the_fitted_one_in_any_column_order(s
 def test_input_without_a_feature_is_refused(model, planted):
     with pytest.raises(ValueError, match="lacks features of the model: rain"):
         model.predict(planted.drop("rain"), PLACE)
+    with pytest.raises(ValueError, match="lacks features of the model: rain"):
+        fit(planted.drop("rain"), PLACE, FEATURES, PER_SERIES)
 
 
 def test_a_missing_model_is_named(spark, tmp_path):
@@ -107,6 +109,16 @@ def test_early_stopping_shrinks_every_tree_and_cuts_the_model_at_the_best_one(pl
     assert measured == pytest.approx({False: best.fit_rmse, True: best.valid_rmse}, rel=1e-4)
 
 
+@pytest.mark.parametrize("depth", [1, 4])
+def test_a_pooled_model_of_constant_cases_stays_constant_beyond_the_range_it_saw(planted, depth):
+    validates = F.col("week_end") >= CUTOFF
+    shifted = {name: F.col(name) + F.when(validates, -100).otherwise(100) for name in FEATURES}
+    rows = planted.withColumns({"cases": F.lit(7), **shifted})
+    model = fit(rows, PLACE, FEATURES, replace(POOLED, trees=2, depth=depth, patience=1), validates)
+    assert errors(model.predict(rows, PLACE), []).first().rmse < 1e-6
+    assert max(model.ensembles.first().valid_rmse) < 1e-6
+
+
 def test_a_large_pooled_model_starts_from_the_exact_mean(spark):
     number = F.col("id")
     rows = spark.range(300_000).select(
