@@ -8,7 +8,7 @@ and ``future``, a struct per week to predict with ``week_end`` and the features
 """
 
 from collections.abc import Callable, Mapping
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -94,12 +94,10 @@ def rolling_outlooks(
     recent = F.collect_list(F.col("cases").cast("double")).over(weeks.rowsBetween(1 - memory.weeks, 0))
     calendar = calendar_features(F.col("week_end"))
     future = F.collect_list(F.struct("week_end", "cases", *calendar)).over(weeks.rowsBetween(1, horizon))
-    packed = series.withColumns(calendar).withColumns(
-        {"recent": recent, "future": future, "position": F.row_number().over(weeks)}
-    )
+    needed = since(series, first_origin - timedelta(weeks=memory.weeks - 1)).withColumns(calendar)
     return (
-        since(packed, first_origin)
-        .where(F.col("position") >= memory.weeks)
+        since(needed.withColumns({"recent": recent, "future": future}), first_origin)
+        .where(F.size("recent") == memory.weeks)
         .select(*keys, F.col("week_end").alias("origin"), "recent", "future")
     )
 

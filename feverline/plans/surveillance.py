@@ -45,7 +45,10 @@ def weekly_epidemic_curve(spark: SparkSession, data_dir: str, season: Season = D
 
 
 def combined_epidemic_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All monitored municipalities as one gap-free weekly series over all extracts, with its mean."""
+    """All monitored municipalities as one gap-free weekly series over all extracts, with its mean.
+
+    Spark warns that the window has no partitions. It sees only the finished weekly counts, 52 rows a year.
+    """
     return series.with_period_mean(Inputs(spark, data_dir).series(keys=()), ())
 
 
