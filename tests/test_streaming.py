@@ -1,4 +1,6 @@
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -6,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from feverline.plans import sql
+from feverline.sources import keyed_table
 from feverline.sources.catalog import Catalog
 from feverline.sources.parquet import MissingInputError
 from feverline.streaming import notifications, weather
@@ -44,7 +47,8 @@ def land(folder: Path, *rows: dict) -> Arrivals:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_arrival_order_and_a_restart_do_not_change_the_result(spark, awkward_data, tmp_path, name):
+def test_batches_order_compaction_and_a_restart_change_nothing(spark, awkward_data, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
     (stream, source), data = STREAMS[name], Catalog(spark, awkward_data)
     landing, target = tmp_path / "landing", tmp_path / "target"
     extra = (data.filed_forecasts(), 2024) if stream is notifications.maintain_breaches else ()
@@ -89,6 +93,29 @@ def test_a_late_row_moves_the_peak_back_and_only_its_municipality_is_published(s
     assert rows_of(published, "municipality", "mean_cases", "peak_week") == [("100001", 0.5, day("2023-02-12"))]
 
 
+def test_a_polling_stream_takes_files_that_land_while_it_runs(spark, register, tmp_path):
+    landing, target = tmp_path / "landing", tmp_path / "target"
+
+    def wait_for_batch(number):
+        deadline = time.monotonic() + 60
+        while not (target / f"_checkpoints/weekly_counts/commits/{number}").exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    land(landing, notification("100001", "2023-03-01"))
+    with ThreadPoolExecutor(1) as pool:
+        polling = Arrivals(str(landing), poll_seconds=1)
+        running = pool.submit(notifications.maintain_weekly_counts, polling, register, str(target))
+        try:
+            wait_for_batch(0)
+            (landing / "again.parquet").hardlink_to(landing / "0.parquet")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == [("100001", day("2023-03-05"), 2)]
+
+
 def test_a_missing_landing_folder_is_named(register, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         notifications.append_monitored(Arrivals(str(tmp_path / "nowhere")), register, str(tmp_path / "target"))
