@@ -25,6 +25,27 @@ def count(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or [])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_empty_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder for new files and return its qualified path. One that already holds anything is refused."""
+    system, location = _locate(spark, path)
+    if system.exists(location) and len(system.listStatus(location)):
+        raise FileExistsError(f"{path} is not empty and is left as it is")
+    system.mkdirs(location)
+    return qualified(spark, path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a work folder that the caller has made itself."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file; empty if there is no such file."""
     system, location = _locate(spark, path)
