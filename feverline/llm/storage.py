@@ -1,14 +1,7 @@
-"""Intermediate tables in the shared folder, and files that tasks write and read themselves."""
+"""Intermediate tables in the shared folder. Unlike cached ones, they survive the loss of executors."""
 
-import posixpath
-import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from feverline.sources import files
@@ -43,27 +36,6 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     return _write(rows, new_path(rows.sparkSession, name))
 
 
-@contextmanager
-def create_file(path: str) -> Iterator[pa.NativeFile]:
-    """Write a file from a task. It appears only when complete, and a repeated task replaces it."""
-    system, location = _locate(path)
-    draft = posixpath.join(posixpath.dirname(location), f"_draft-{uuid.uuid4().hex}")
-    with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
-    system.move(draft, location)
-
-
-def open_file(path: str) -> pa.NativeFile:
-    """Open a file from a task, for reads at any offset."""
-    system, location = _locate(path)
-    return system.open_input_file(location)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """Hadoop prints its paths unescaped and has a scheme of its own for S3."""
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", path), safe="/:@"))
-
-
 def _write(rows: DataFrame, path: str) -> DataFrame:
     """A written table ends the lineage, so its shuffle files can go at once rather than at some later collection."""
     settings = rows.sparkSession.conf

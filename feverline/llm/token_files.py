@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 from feverline.llm import stream_vbyte
 from feverline.llm.arrays import binary_column, offsets_of, single_rows
 from feverline.llm.frames import text_bytes, with_running_total
-from feverline.llm.storage import Scratch, create_file, open_file
+from feverline.llm.storage import Scratch
 from feverline.llm.tokenizer import encode_documents, share_tokenizer
 from feverline.sources import files
 from feverline.sources.parquet import read_table, write_table
+from feverline.sources.task_files import create_file, open_file
 
 _MAGIC = b"SVB1"
 # The magic, the numbers of documents and tokens, and the CRC-32 of the rest of the frame.

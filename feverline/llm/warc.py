@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from feverline.llm.arrays import bounded_batches
 from feverline.llm.frames import text_bytes, with_group_totals
-from feverline.llm.storage import create_file, open_file, stage
+from feverline.llm.storage import stage
 from feverline.llm.warc_format import Archive, Record, format_record, split_message
 from feverline.sources import files
+from feverline.sources.task_files import create_file, open_file
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 << 20
