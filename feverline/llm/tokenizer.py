@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
@@ -12,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from feverline.llm.arrays import binary_column, bounded_batches, byte_buffer, offsets_of
+from feverline.llm.arrays import binary_column, bounded_batches, byte_buffer
 
 _BATCH_BYTES = 4 << 20
 _CACHED_WORDS = 1_000_000
@@ -52,7 +53,9 @@ class WordCachingEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._starts_word = _word_starting_bytes(json.loads(definition))
+        described = json.loads(definition)
+        self._starts_word = _word_starting_bytes(described)
+        self._separator = next(_separators(described), None) if self._starts_word.any() else None
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,11 +85,21 @@ class WordCachingEncoder:
         return found
 
     def _encode_apart(self, words: list[bytes]) -> list[bytes]:
+        """Special tokens are split off before any other step, so words that one of them joins are encoded apart.
+
+        That takes half the time of a call per word.
+        """
         texts = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(words))
-        return [ids[start:end] for start, end in pairwise((4 * offsets_of(counts)).tolist())]
+        if self._separator and not any(self._separator in text for text in texts):
+            [ids] = self._ids([self._separator.join([*texts, ""])])
+            ends, joined = 4 * np.flatnonzero(ids == self._tokenizer.token_to_id(self._separator)), ids.tobytes()
+            if len(ends) == len(words):
+                return [joined[before + 4 : end] for before, end in pairwise([-4, *ends.tolist()])]
+        return [ids.tobytes() for ids in self._ids(texts)]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, "<u4") for encoding in encodings]
 
 
 def _word_starting_bytes(definition: dict) -> np.ndarray:
@@ -97,6 +110,13 @@ def _word_starting_bytes(definition: dict) -> np.ndarray:
     return allowed
 
 
+def _separators(definition: dict) -> Iterator[str]:
+    """The added tokens that are recognised wherever they stand and cannot overlap themselves."""
+    for token in definition["added_tokens"]:
+        if re.fullmatch("<[^<>]+>", token["content"]) and not token["normalized"] and not token["single_word"]:
+            yield token["content"]
+
+
 def _treats_words_apart(definition: dict) -> bool:
     normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"] or {}
     first_split = splitter.get("pretokenizers", [splitter])[0]
@@ -104,7 +124,8 @@ def _treats_words_apart(definition: dict) -> bool:
         return False
     if first_split.get("type") == "ByteLevel":
         return normalizer is None and first_split.get("use_regex", True)
-    per_word = [{"type": "NFC"}, {"type": "Lowercase"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}]
+    one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    per_word = [{"type": "NFC"}, {"type": "Lowercase"}, one_space]
     steps = normalizer.get("normalizers", [normalizer]) if normalizer else []
     keeps_words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
     return first_split == keeps_words and all(step in per_word for step in steps)
