@@ -123,7 +123,8 @@ def _shared_buckets(sets: DataFrame, spare_bands: int) -> DataFrame:
     shared = with_group_totals(
         postings, "bucket", ["node"], F.col("crowd") > 1, crowd=F.count("*"), leader=F.min(F.xxhash64("node"))
     )
-    ordered = shared.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("crowd", "bucket", "leader"))).alias("all"))
+    by_crowd = F.sort_array(F.collect_list(F.struct("crowd", "bucket", "leader")))
+    ordered = shared.groupBy("node").agg(by_crowd.alias("all"))
     kept = F.slice("all", 1, F.size("all") - spare_bands)
     candidates = ordered.where(F.size("all") > spare_bands)
     return candidates.select("node", kept.bucket.alias("buckets"), F.array_min(kept.leader).alias("home"))
@@ -175,7 +176,7 @@ def _link_blocks(rows: DataFrame, block: Column, node: Column, is_new: Column, s
 
 
 def _link(block: pa.Table, similarity: Similarity) -> pa.Table:
-    """Union-find in one block. Each new row is verified against the later rows that share a bucket but not its group."""
+    """Union-find in one block. Each new row is verified against later rows that share a bucket but not its group."""
     rows = block.sort_by([("is_new", "descending")]).combine_chunks().to_batches()[0]
     keys = np.stack([half.to_numpy() for half in rows["node"].flatten()], axis=1)
     _, first_rows, group = np.unique(keys, axis=0, return_index=True, return_inverse=True)

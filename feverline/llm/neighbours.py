@@ -76,8 +76,8 @@ def _usable(rows: DataFrame) -> DataFrame:
 
     typed = rows.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     sound = F.forall("embedding", is_finite) & F.exists("embedding", lambda value: value != 0)
-    distinct = typed.where(F.col("vec_id").isNotNull() & sound).groupBy("vec_id").agg(F.min("embedding").alias("vector"))
-    return distinct.withColumn("dimension", F.size("vector"))
+    by_id = typed.where(F.col("vec_id").isNotNull() & sound).groupBy("vec_id")
+    return by_id.agg(F.min("embedding").alias("vector")).withColumn("dimension", F.size("vector"))
 
 
 def _deal(rows: DataFrame, name: str, max_bytes: int) -> DataFrame:

@@ -54,7 +54,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, anchor_bytes: int = 1
     """
 
     def whole_characters(piece: Column) -> Column:
-        return F.coalesce(F.try_validate_utf8(piece), F.btrim(F.make_valid_utf8(piece), F.lit("�")))
+        return F.coalesce(F.try_validate_utf8(piece), F.btrim(F.make_valid_utf8(piece), F.lit("\ufffd")))
 
     shortened = F.array_join(F.transform(_remnants(), whole_characters), "")
     text = F.when(F.size("spans") > 0, shortened).otherwise(F.col("row.text"))

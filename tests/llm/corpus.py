@@ -32,7 +32,7 @@ ODD_ROWS = [
     (3, " \t\n\x0b\x0c\r "),
     (4, "One"),
     (5, "oNE\n"),
-    (6, "É é no-break   em  space \U0001f99f it's  <|endoftext|> \x00 e ́ 12 ΟΔΟΣ\n\n  x"),
+    (6, "É é\u00a0no-break \u2003 em  space \U0001f99f it's  <|endoftext|> \x00 e \u0301 12 ΟΔΟΣ\n\n  x"),
     (7, prose(7, 120)),
     (7, prose(7, 120)),
     (8, prose(8, 90)),

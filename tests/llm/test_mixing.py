@@ -7,7 +7,7 @@ from feverline.llm.mixing import plan_mix
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, words_of
 
 CYCLE = "source_rank % 3 + 1"
-SOURCES = ["hot"] * 12 + ["B", "B", "a", "a", "é", "\U0001f99f", "￿", ""]
+SOURCES = ["hot"] * 12 + ["B", "B", "a", "a", "é", "\U0001f99f", "\uffff", ""]
 ROWS = [
     *((doc_id, text, None) for doc_id, text in ODD_ROWS),
     *((100 + n, prose(n, n % 170), SOURCES[n % 20]) for n in range(600)),

@@ -46,7 +46,8 @@ def test_groups_of_odd_rows_chains_and_pairs_at_the_threshold(spark):
         chain.append(edited(chain[-1], step, 2))
     numbered = [f"w{n}" for n in range(104)]
     edge = [" ".join(numbered), " ".join(numbered[:89]), " ".join(numbered[16:])]
-    rows = [*ODD_ROWS, *enumerate(reversed(chain), 100), *enumerate(edge, 200), *((n, "Same text") for n in range(20, 60))]
+    rows = [*ODD_ROWS, *enumerate(reversed(chain), 100), *enumerate(edge, 200)]
+    rows += [(n, "Same text") for n in range(20, 60)]
     found = bag(group_near_duplicates(documents(spark, rows), Similarity(percent=85)))
     assert found == all_pairs_groups(rows, 85)
     assert {(201, 85, 200, False), (202, 84, 202, True)} <= set(found)

@@ -52,7 +52,8 @@ def test_search_over_shards_and_blocks_of_odd_rows(spark):
     usable = dict(enumerate(np.random.default_rng(1).normal(size=(300, 8)).tolist()))
     usable |= {n: usable[0] for n in range(300, 450)} | {500: [1.0, 2.0], 501: [1.0, 3.0], 520: [4.0]}
     unusable = [None, [], [0.0] * 8, [None] + [1.0] * 7, [math.nan] + [1.0] * 7, [-math.inf] + [1.0] * 7]
-    rows = [*usable.items(), (20, usable[20]), (40, [99.0] * 8), (None, usable[60]), *zip(range(600, 800, 20), unusable)]
+    rows = [*usable.items(), (20, usable[20]), (40, [99.0] * 8), (None, usable[60])]
+    rows += zip(range(600, 800, 20), unusable)
     table = with_clashes(spark.createDataFrame(rows, VECTORS))
 
     index = build_index(table, shard_bytes=6000, leaf_size=8)

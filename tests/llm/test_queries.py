@@ -107,7 +107,8 @@ def test_source_mix_usage(spark, small_data):
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_data):
     quality = dict(table(sample_data, "labels", "doc_id", "quality"))
-    good = [text for n, text in table(sample_data, "documents", "doc_id", "text") if quality.get(n) and len(text) > 3000]
+    rows = table(sample_data, "documents", "doc_id", "text")
+    good = [text for n, text in rows if quality.get(n) and len(text) > 3000]
     clean, copied, first, second, quoted = (" ".join(words_of(text)[40:400]) for text in good[:5])
     passage = " ".join(words_of(quoted)[:51])
     # Row 106 is junk made up for the test.
@@ -119,7 +120,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_data):
     for name, step in corpus_pipeline.STAGES:
         results.append(stage(step(spark, results[-1] if results else docs, sample_data), name))
     assert all(result.columns == docs.columns for result in results[:-1])
-    judged, distinct, cut = (dict(r.where("doc_id between 100 and 106").select("doc_id", "text").collect()) for r in results[:3])
+    judged, distinct, cut = (
+        dict(result.where("doc_id between 100 and 106").select("doc_id", "text").collect()) for result in results[:3]
+    )
     assert sorted(judged) == [100, 101, 102, 103, 104, 105]
     assert sorted(distinct) == [100, 101, 104, 105]
     assert cut == {100: clean, 101: copied, 104: f"{first}\n", 105: f"\t{second}"}

@@ -108,8 +108,8 @@ def test_spans_equal_those_from_counting_every_window(spark, anchor_bytes):
 
 def test_removal_leaves_valid_text_and_all_other_columns(spark):
     # é and è begin with the same byte, and é and ũ end with the same one.
-    rows = [(1, "aé-shared part-éb"), (2, "cũ-shared part-èd"), (3, None), (4, "� clean"), (5, "-shared part-")]
-    expected = [(1, "ab"), (2, "cd"), (3, None), (4, "� clean"), (5, "")]
+    rows = [(1, "aé-shared part-éb"), (2, "cũ-shared part-èd"), (3, None), (4, "\ufffd clean"), (5, "-shared part-")]
+    expected = [(1, "ab"), (2, "cd"), (3, None), (4, "\ufffd clean"), (5, "")]
     assert bag(remove_repeats(documents(spark, rows), 10)) == Counter((*row, None, *CLASHING) for row in expected)
 
 

@@ -23,7 +23,7 @@ from feverline.llm.tokenizer import WordCachingEncoder
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 
 BYTES, WORDS = "byte_bpe_50k", "word_bpe_49k"
-TRICKY = [*"  \n\t\x1c\x85   　aAsé1'.<Σ́\U0001f99f", "<|endoftext|>", " the", "'ll"]
+TRICKY = [*"  \n\t\x1c\x85\u00a0\u1680\u2003\u3000aAsé1'.<Σ\u0301\U0001f99f", "<|endoftext|>", " the", "'ll"]
 histograms = st.dictionaries(st.integers(1, 24), st.integers(0, 4), max_size=5)
 
 
@@ -122,7 +122,7 @@ def test_packing_places_every_id_once_with_little_padding(spark):
     pieces = packed.orderBy("offset").collect()
 
     whole = [(doc_id, (*plain_ids(BYTES, text), 0)) for doc_id, text in rows]
-    expected = Counter((doc_id, at, len(ids), ids[at : at + 96]) for doc_id, ids in whole for at in range(0, len(ids), 96))
+    expected = Counter((n, at, len(ids), ids[at : at + 96]) for n, ids in whole for at in range(0, len(ids), 96))
     assert Counter((p.doc_id, p.start, p.doc_tokens, tuple(unpacked(p.ids))) for p in pieces) == expected
 
     sequences = defaultdict(list)
