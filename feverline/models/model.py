@@ -70,7 +70,7 @@ def ensemble_row(ensemble: Ensemble, feature_count: int) -> dict[str, pa.Array]:
 class TreeModel:
     """One ensemble per value of ``keys``, or a single ensemble for all series if there are no keys.
 
-    A series without an ensemble gets no predictions.
+    A series without an ensemble gets no predictions. A feature that is null or NaN fails the query by its name.
     """
 
     ensembles: DataFrame
@@ -167,5 +167,9 @@ class TreeModel:
 
             return F.aggregate("trees", F.col("base"), lambda so_far, tree: so_far + leaf(tree))
 
+        def known(name: str) -> Column:
+            complaint = F.raise_error(f"a week to predict has no value for the feature {name}")
+            return F.coalesce(F.nanvl(model_input(week[name]), F.lit(None).cast("float")), complaint)
+
         # Passing the inputs through a one-element array evaluates them once instead of at every node.
-        return F.transform(F.array(F.array(*[model_input(week[name]) for name in self.features])), total)[0]
+        return F.transform(F.array(F.array(*map(known, self.features))), total)[0]

@@ -5,6 +5,7 @@ This suits series that are too sparse to learn from alone, such as small municip
 
 import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,19 @@ from feverline.sources.workspace import new_path, shared_folder
 # Candidate thresholds per feature. Counts have a long tail, which MLlib's default of 32 lumps together.
 BINS = 256
 
-# Each task ships a full set of histograms per tree level, which costs about as much as scanning this many rows.
-# The sum of both costs is lowest when the number of tasks grows with the square root of the number of rows.
-_HISTOGRAM_COST_IN_ROWS = 5_000
+# Each task ships a full set of histograms per tree level, which is worth it for about this many rows. MLlib samples
+# by partition, so a number of tasks that followed the cluster would give another model on another cluster.
+ROWS_PER_TASK = 20_000
 
-# A power of two, so that sums of weights stay exact.
-_DECOY_WEIGHT = 2.0**-10
+# MLlib cannot continue a model. One that may stop early is fitted anew with this many times the trees, until it does.
+_BUDGET_GROWTH = 4
+
+
+class Trial(NamedTuple):
+    """A model's mean absolute error, and by how much the last quarter of its trees lowered it."""
+
+    mae: float
+    late_gain: float
 
 
 def fit_pooled(
@@ -37,33 +45,36 @@ def fit_pooled(
 ) -> TreeModel:
     """Learn ``cases`` from the weeks of all series together. Without rows the model predicts nothing.
 
-    Rows for which ``validates`` holds are not learned from; they decide when boosting stops. Unless it can
-    stop early, the model follows MLlib's custom of taking its first tree at full weight.
+    Rows for which ``validates`` holds are not learned from; they decide when boosting stops. The model
+    follows MLlib's custom of taking its first tree at full weight.
     """
     spark = rows.sparkSession
     laid_out, fit_count, valid_count = _lay_out(rows, keys, features, validates)
     if not fit_count:
         return TreeModel(spark.createDataFrame([], ENSEMBLE_COLUMNS), (), tuple(features), settings.depth)
+    fitting, validating = (_assemble(laid_out.where(role), features) for role in ("not validates", "validates"))
     if settings.patience and valid_count:
-        ensemble = _boost_until_stale(laid_out, features, settings)
+        ensemble = _fit_until_stale(fitting, validating, settings)
     else:
-        fitted = _regressor(settings, settings.trees).fit(_assemble(laid_out.where("not validates"), features))
-        ensemble = Ensemble(0.0, *_export(spark, fitted, len(features)), np.zeros(0), np.zeros(0))
+        fitted = _regressor(settings, settings.trees).fit(fitting)
+        ensemble = Ensemble(0.0, *_export(spark, fitted), np.zeros(0), np.zeros(0))
     table = spark.createDataFrame(pa.table(ensemble_row(ensemble, len(features))), ENSEMBLE_COLUMNS)
     return TreeModel(table, (), tuple(features), settings.depth)
 
 
 def validator(
     training: DataFrame, validation: DataFrame, keys: Keys, features: Sequence[str]
-) -> Callable[[Boosting], float]:
-    """A function that fits some settings to ``training`` and gives the mean absolute error on ``validation``."""
+) -> Callable[[Boosting], Trial]:
+    """A function that fits some settings to ``training`` and tries the model on ``validation``."""
     laid_out, _, _ = _lay_out(training, keys, features)
     fitting = _assemble(laid_out, features)
     validating = _assemble(validation.withColumns({name: model_input(F.col(name)) for name in features}), features)
     mae = F.avg(F.abs(F.col("cases") - clip_non_negative(F.col("prediction"))))
 
-    def validate(settings: Boosting) -> float:
-        return _regressor(settings, settings.trees).fit(fitting).transform(validating).agg(mae).first()[0]
+    def validate(settings: Boosting) -> Trial:
+        fitted = _regressor(settings, settings.trees).fit(fitting)
+        curve = fitted.evaluateEachIteration(validating.withColumn("label", F.col("cases").cast("double")), "absolute")
+        return Trial(fitted.transform(validating).agg(mae).first()[0], curve[(3 * len(curve) - 1) // 4] - curve[-1])
 
     return validate
 
@@ -83,7 +94,7 @@ def _lay_out(
         (F.lit(False) if validates is None else validates).alias("validates"),
     )
     fit_count, valid_count = rows.agg(F.count_if(~F.col("validates")), F.count_if("validates")).first()
-    tasks = max(2, math.ceil(math.sqrt((fit_count + valid_count) / _HISTOGRAM_COST_IN_ROWS)))
+    tasks = max(1, math.ceil((fit_count + valid_count) / ROWS_PER_TASK))
     return rows.repartition(tasks, "row_id").sortWithinPartitions("row_id").checkpoint(), fit_count, valid_count
 
 
@@ -105,60 +116,32 @@ def _regressor(settings: Boosting, trees: int) -> GBTRegressor:
     )
 
 
-def _boost_until_stale(rows: DataFrame, features: Sequence[str], settings: Boosting) -> Ensemble:
-    """Add blocks of trees, each fitted to what the earlier ones left, until the patience runs out."""
-    if settings.sample_share < 1:
-        raise ValueError("a pooled model can either sample or stop early, not both")
-    base = rows.where("not validates").agg(F.avg("label")).first()[0]
-    blocks, fit_rmse, valid_rmse = [], [], []
-    best, last = 0, min(settings.trees, 1 + settings.patience)
-    while len(valid_rmse) < last:
-        real, decoys = _with_decoys(rows, features, settings.depth)
-        fitting, validating = real.where("not validates"), real.where("validates")
-        size = min(2 * (last - len(valid_rmse)), settings.trees - len(valid_rmse))
-        block = _regressor(settings, 1 + size).setWeightCol("weight").fit(fitting.unionByName(decoys))
-        blocks.append(_export(rows.sparkSession, block, len(features)))
-        fit_rmse += np.sqrt(block.evaluateEachIteration(fitting, "squared"))[1:].tolist()
-        for error in np.sqrt(block.evaluateEachIteration(validating, "squared"))[1:]:
-            if len(valid_rmse) < last and (not best or error < valid_rmse[best - 1]):
-                best = len(valid_rmse) + 1
-                last = min(settings.trees, best + settings.patience)
-            valid_rmse.append(error)
-        if len(valid_rmse) < last:
-            left_over = block.transform(real).withColumn("label", F.col("label") - F.col("prediction"))
-            rows = left_over.select(*rows.columns).checkpoint()
-
-    # Each block's first tree is a constant, ``base`` in the first block and zero after that, and is left out.
-    trees = [np.vstack([matrix[1:] for matrix in part])[:best] for part in zip(*blocks, strict=True)]
-    return Ensemble(base, *trees, np.array(fit_rmse[:last]), np.array(valid_rmse[:last]))
-
-
-def _with_decoys(rows: DataFrame, features: Sequence[str], depth: int) -> tuple[DataFrame, DataFrame]:
-    """The assembled rows, and a few more that let MLlib continue a model.
-
-    MLlib has no warm start, and a fresh fit to the residuals would not shrink its first tree. So that tree
-    is used up: there is one decoy per level, with a label so large that the best split always sets one decoy
-    apart. All real rows then share a leaf, and to later trees the decoys have no residual and next to no weight.
-    """
-    # Decoys copy the features of a real row, so that no split on a real feature can set them apart.
-    some_row = F.min_by(F.struct(*features), "row_id")
-    squares, twin = rows.where("not validates").agg(F.sum(F.col("label") ** 2), some_row).first()
-    reach = 2.0 ** math.ceil(math.log2(math.sqrt((squares + 1) / _DECOY_WEIGHT)))
-    # Declared as a category, because thresholds come from a sample of rows that would miss the decoys.
-    categories = {"ml_attr": {"type": "nominal", "num_vals": depth + 1}}
-    real = rows.select("*", F.lit(0.0).alias("decoy", metadata=categories), F.lit(1.0).alias("weight"))
-    decoys = rows.sparkSession.range(1, depth + 1, numPartitions=1).select(
-        F.col("id").alias("row_id"),
-        *[F.lit(twin[name]).alias(name) for name in features],
-        (reach * F.pow(4.0, "id")).alias("label"),
-        F.lit(False).alias("validates"),
-        F.col("id").cast("double").alias("decoy", metadata=categories),
-        F.lit(_DECOY_WEIGHT).alias("weight"),
-    )
-    return _assemble(real, [*features, "decoy"]), _assemble(decoys, [*features, "decoy"])
-
-
-def _export(spark: SparkSession, fitted: GBTRegressionModel, feature_count: int) -> tuple[np.ndarray, ...]:
+def stopping_point(errors: Sequence[float], patience: int) -> tuple[int, int]:
+    """The best round, from 1, and the round at which patience runs out. That may lie beyond the errors given."""
+    best = 1
+    for round_no, error in enumerate(errors, 1):
+        if round_no <= best + patience and error < errors[best - 1]:
+            best = round_no
+    return best, best + patience
+
+
+def _fit_until_stale(fitting: DataFrame, validating: DataFrame, settings: Boosting) -> Ensemble:
+    """The trees up to the best one, with the errors up to the stop. A longer fit begins with the same trees."""
+    budgets = [settings.trees]
+    while budgets[0] // _BUDGET_GROWTH > settings.patience:
+        budgets.insert(0, budgets[0] // _BUDGET_GROWTH)
+    for trees in budgets:
+        fitted = _regressor(settings, trees).fit(fitting)
+        valid_rmse = np.sqrt(fitted.evaluateEachIteration(validating, "squared"))
+        best, last = stopping_point(valid_rmse, settings.patience)
+        if last <= trees:
+            break
+    fit_rmse = np.sqrt(fitted.evaluateEachIteration(fitting, "squared"))
+    kept = (part[:best] for part in _export(fitting.sparkSession, fitted))
+    return Ensemble(0.0, *kept, fit_rmse[:last], valid_rmse[:last])
+
+
+def _export(spark: SparkSession, fitted: GBTRegressionModel) -> tuple[np.ndarray, ...]:
     """The features, thresholds, gains and leaves of an MLlib model, laid out as in ``trees``.
 
     Only the saved model shows its nodes in bulk. Their number follows from the settings, not from the data.
@@ -180,9 +163,6 @@ def _export(spark: SparkSession, fitted: GBTRegressionModel, feature_count: int)
             leaves[tree, slot - inner] = weights[tree] * node.prediction
         elif node.leftChild < 0:
             pending.append((tree, node_id, 2 * slot + 1))
-        elif node.split.featureIndex == feature_count:
-            # A split on the decoy column: keep only the side of the real rows.
-            pending.append((tree, node.leftChild if 0 in cut else node.rightChild, slot))
         else:
             features[tree, slot], thresholds[tree, slot] = node.split.featureIndex, cut[0]
             # MLlib states the gain per row and, from the second tree on, in doubled residuals.

@@ -39,5 +39,5 @@ QUICK_BOOSTING = Boosting(trees=100, depth=4, rate=0.05, sample_share=0.8)
 # For pooled models, where every level of every tree is a pass over the cluster: fewer and larger steps.
 POOLED_BOOSTING = Boosting(trees=30, depth=5, rate=0.2, pooled=True)
 
-# For ranking settings against each other, which takes a dozen pooled models.
-SEARCH_BOOSTING = Boosting(trees=10, depth=5, rate=0.3, pooled=True)
+# For ranking settings against each other, with enough trees for the validation error to level off.
+SEARCH_BOOSTING = Boosting(trees=40, depth=5, rate=0.2, pooled=True)

@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 from feverline.columns import Keys
 from feverline.models.model import TreeModel, require_features
 from feverline.models.per_series import fit_per_series
-from feverline.models.pooled import fit_pooled, validator
+from feverline.models.pooled import Trial, fit_pooled, validator
 from feverline.models.settings import Boosting
+from feverline.reporting import log
 
 # A single fit mostly waits for its many short jobs, so several share the cluster well.
 CONCURRENT_FITS = 12
 
+# An error has levelled off once the last quarter of the trees takes less than this share off it.
+LEVELLED_OFF = 0.01
+
 _TRIAL_COLUMNS = """
     tree_depth int, sample_percent int, valid_year int, train_rows bigint, valid_rows bigint, mae double,
     is_best boolean
@@ -45,7 +49,8 @@ def search_settings(
     """Validate a pooled model per depth and sample size on each year, trained only on the weeks before it.
 
     ``is_best`` marks the setting with the lowest mean error over the years, the simpler one on a tie. A year
-    without training or validation rows is left out.
+    without training or validation rows is left out. A setting whose error has not levelled off is warned about,
+    since more trees might change its rank.
     """
     spark, week_year = rows.sparkSession, F.year("week_end")
     counts = rows.agg(*[F.array(F.count_if(week_year < y), F.count_if(week_year == y)) for y in years]).first()
@@ -53,14 +58,19 @@ def search_settings(
     folds = {y: validator(rows.where(week_year < y), rows.where(week_year == y), keys, features) for y in sizes}
 
     @inheritable_thread_target(spark)
-    def validate(trial: tuple[int, int, int]) -> float:
+    def validate(trial: tuple[int, int, int]) -> Trial:
         depth, percent, year = trial
         return folds[year](replace(settings, depth=depth, sample_share=percent / 100))
 
     candidates = sorted(set(product(depths, sample_percents)))
     trials = [(*candidate, year) for candidate in candidates for year in folds]
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        mae = dict(zip(trials, pool.map(validate, trials), strict=True))
+        outcomes = dict(zip(trials, pool.map(validate, trials), strict=True))
+    mae = {trial: outcome.mae for trial, outcome in outcomes.items()}
+    for candidate in candidates:
+        error, late_gain = (sum(outcomes[*candidate, year][part] for year in folds) for part in (0, 1))
+        if late_gain > LEVELLED_OFF * error:
+            log.warning("depth %d on %d%% is still improving after %d trees", *candidate, settings.trees)
     best = min(candidates, key=lambda candidate: sum(mae[*candidate, year] for year in folds))
     results = [
         (depth, percent, year, *sizes[year], error, (depth, percent) == best)

@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feverline.models.model import TreeModel
-from feverline.models.pooled import validator
+from feverline.models.pooled import ROWS_PER_TASK, _lay_out, stopping_point, validator
 from feverline.models.settings import Boosting
 from feverline.models.training import fit, search_settings
 from feverline.operators.evaluation import errors
@@ -61,6 +61,13 @@ def test_input_without_a_feature_is_refused(model, planted):
         fit(planted.drop("rain"), PLACE, FEATURES, PER_SERIES)
 
 
+@pytest.mark.parametrize("hole", [None, float("nan")])
+def test_a_week_without_a_value_for_a_feature_is_refused_by_name(model, planted, hole):
+    holed = planted.withColumn("rain", F.when(F.col("rain") > 0, F.col("rain")).otherwise(hole))
+    with pytest.raises(PySparkException, match="no value for the feature rain"):
+        model.predict(holed, PLACE).collect()
+
+
 def test_a_missing_model_is_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="absent"):
         TreeModel.load(spark, str(tmp_path / "absent"))
@@ -84,18 +91,16 @@ def test_a_pooled_model_scores_as_mllib_does_however_its_rows_were_partitioned(p
     training, validation = before(planted, CUTOFF), since(planted, CUTOFF)
     sampled = replace(POOLED, trees=4, sample_share=0.8)
     exported = fit(training.repartition(5, "noise"), PLACE, FEATURES, sampled)
-    by_mllib = validator(training, validation, PLACE, FEATURES)(sampled)
+    by_mllib = validator(training, validation, PLACE, FEATURES)(sampled).mae
     assert errors(exported.predict(validation, PLACE), []).first().mae == pytest.approx(by_mllib, rel=1e-12)
 
 
-@pytest.mark.parametrize("pooled", [False, True], ids=["per series", "pooled"])
-def test_early_stopping_shrinks_every_tree_and_cuts_the_model_at_the_best_one(planted, pooled):
+def test_early_stopping_shrinks_every_tree_and_cuts_the_model_at_the_best_one(planted):
     validates = F.col("week_end") >= CUTOFF
     # The effect of rain is weaker in the validation weeks, so a model that has learned it fully overshoots.
     rows = planted.withColumn("cases", F.when(validates, 0.7 * F.col("cases") + 18).otherwise(F.col("cases")))
-    keys = PLACE if pooled else []
-    settings = Boosting(trees=200, depth=2, rate=0.15, patience=3, pooled=pooled)
-    model = fit(rows, keys, FEATURES, settings, validates)
+    settings = Boosting(trees=200, depth=2, rate=0.15, patience=3)
+    model = fit(rows, [], FEATURES, settings, validates)
 
     curve = model.learning_curve().orderBy("round_no").collect()
     best = min(curve, key=lambda row: row.valid_rmse)
@@ -104,11 +109,33 @@ def test_early_stopping_shrinks_every_tree_and_cuts_the_model_at_the_best_one(pl
     spread = before(rows, CUTOFF).agg(F.stddev_pop("cases")).first()[0]
     for earlier, later in zip([spread, *(row.fit_rmse for row in curve)], curve, strict=False):
         assert 1 - settings.rate <= later.fit_rmse / earlier < 0.9
-    scored = model.predict(rows, keys).withColumn("validates", validates)
+    scored = model.predict(rows, []).withColumn("validates", validates)
     measured = dict(rows_of(errors(scored, ["validates"]), "validates", "rmse"))
     assert measured == pytest.approx({False: best.fit_rmse, True: best.valid_rmse}, rel=1e-4)
 
 
+@pytest.mark.parametrize(
+    ("curve", "expected"), [([5, 4, 4, 4, 1], (2, 4)), ([5, 6, 4, 7, 7, 0], (3, 5)), ([3, 2, 1], (3, 5)), ([1], (1, 3))]
+)
+def test_patience_runs_out_after_the_earliest_best_round(curve, expected):
+    assert stopping_point(curve, patience=2) == expected
+
+
+def test_a_pooled_model_is_refitted_with_more_trees_until_it_stops_and_is_then_cut(planted):
+    validates = F.col("week_end") >= CUTOFF
+    # The validation weeks lie halfway between the step that the first tree makes and the line that all of them do.
+    step = F.when(F.col("rain") < 2, 28).otherwise(88)
+    rows = planted.withColumn("cases", F.when(validates, (F.col("cases") + step) / 2).otherwise(F.col("cases")))
+    model = fit(rows, PLACE, FEATURES, Boosting(trees=48, depth=1, rate=0.5, patience=2, pooled=True), validates)
+
+    curve = model.learning_curve().orderBy("round_no").collect()
+    best = min(curve, key=lambda row: row.valid_rmse)
+    assert [row for row in curve if row.is_best] == [best] and 3 < best.round_no + 2 == len(curve) < 48
+    scored = model.predict(rows, PLACE).withColumn("validates", validates)
+    measured = dict(rows_of(errors(scored, ["validates"]), "validates", "rmse"))
+    assert measured == pytest.approx({False: best.fit_rmse, True: best.valid_rmse}, rel=1e-6)
+
+
 @pytest.mark.parametrize("depth", [1, 4])
 def test_a_pooled_model_of_constant_cases_stays_constant_beyond_the_range_it_saw(planted, depth):
     validates = F.col("week_end") >= CUTOFF
@@ -119,16 +146,10 @@ def test_a_pooled_model_of_constant_cases_stays_constant_beyond_the_range_it_saw
     assert max(model.ensembles.first().valid_rmse) < 1e-6
 
 
-def test_a_large_pooled_model_starts_from_the_exact_mean(spark):
-    number = F.col("id")
-    rows = spark.range(300_000).select(
-        number.alias("place"), F.lit(CUTOFF).alias("week_end"), (number % 50).alias("rain")
-    )
-    rows = rows.withColumn("cases", F.col("rain") * 1_000_000)
-    model = fit(rows, PLACE, ["rain"], replace(POOLED, trees=2, depth=6, patience=5), F.col("place") >= 290_000)
-    assert model.ensembles.first().base == pytest.approx(24_500_000, rel=1e-9)
-    spread = 1_000_000 * np.arange(50).std()
-    assert model.ensembles.first().fit_rmse == pytest.approx([0.8 * spread, 0.64 * spread], rel=1e-6)
+def test_a_task_of_a_pooled_model_gets_a_bounded_number_of_rows(spark):
+    rows = spark.range(300_000).selectExpr("id as place", "date '2023-01-01' as week_end", "id as rain", "1 as cases")
+    laid_out, *_ = _lay_out(rows, PLACE, ["rain"])
+    assert max(count for _, count in laid_out.groupBy(F.spark_partition_id()).count().collect()) < 1.05 * ROWS_PER_TASK
 
 
 def test_a_forecast_is_the_models_value_for_the_features_it_shows(planted):
@@ -142,3 +163,8 @@ def test_a_forecast_is_the_models_value_for_the_features_it_shows(planted):
 def test_the_search_prefers_the_depth_that_fits_and_skips_years_it_cannot_validate(planted):
     trials = search_settings(planted, PLACE, FEATURES, replace(POOLED, trees=2), [1, 4], [100], [2021, 2023, 2030])
     assert rows_of(trials.drop("mae")) == [(1, 100, 2023, 312, 156, False), (4, 100, 2023, 312, 156, True)]
+
+
+def test_the_search_warns_about_a_setting_whose_error_has_not_levelled_off(planted, caplog):
+    search_settings(planted, PLACE, FEATURES, replace(POOLED, trees=2, rate=1), [1], [100], [2023])
+    assert "depth 1 on 100% is still improving after 2 trees" in caplog.text
