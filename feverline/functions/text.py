@@ -4,6 +4,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def quoted(name: str) -> Column:
+    """A column whose name comes from a file and may hold dots."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def byte_at(text: Column, position: int) -> Column:
     """One byte, counted from 1 or back from -1. Testing a few is several times cheaper than a pattern."""
     return text.cast("binary").substr(position, 1)

@@ -41,9 +41,11 @@ def stream_forecast_breaches(
     return notifications.maintain_breaches(*_feed(spark, data_dir, "notifications", target), forecasts, season.year)
 
 
-def stream_weather_responses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_weather_responses(
+    spark: SparkSession, data_dir: str, target: str | None = None, utc_offset_seconds: int = 0
+) -> DataFrame:
     """A live daily weather table in which a stale response can never overwrite a fresher one."""
-    daily = weather.maintain_daily_weather(*_feed(spark, data_dir, "weather_responses", target))
+    daily = weather.maintain_daily_weather(*_feed(spark, data_dir, "weather_responses", target), utc_offset_seconds)
     return daily.select("municipality", "obs_date", "response_id", *MEASURES)
 
 

@@ -13,9 +13,9 @@ from feverline.plans.inputs import Inputs
 from feverline.reporting import JobResult, finish, log
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources import schemas
-from feverline.sources.keyed_table import KeyedTable
 from feverline.sources.parquet import Source, read_table, write_table
 from feverline.sources.workspace import new_path
+from feverline.streaming.weather import daily_weather_table
 
 EXTREME_MEASURES = ("temp_max", "rain_mm")
 EXTREME_QUANTILES = {"p50": 0.5, "p95": 0.95}
@@ -49,17 +49,18 @@ def merge_responses(
     target: str,
     rejects: str,
     initial: Source | None = None,
+    utc_offset_seconds: int = 0,
 ) -> JobResult:
-    """Merge responses into the daily ``KeyedTable`` at ``target``, which ``initial`` fills on first use.
+    """Merge responses into the daily weather table at ``target``, which ``initial`` fills on first use.
 
-    The latest fetch replaces all stored rows of its municipality and day. Only those days are written.
+    The latest fetch replaces all stored rows of its municipality and day. Only the years of those days are rewritten.
     """
-    table = KeyedTable(spark, target, schemas.FETCHED_WEATHER, responses.DAY_KEYS, responses.FETCH_ORDER)
+    table = daily_weather_table(spark, target)
     if initial is not None and not table.exists():
         stored = conform(read_table(spark, initial, schemas.WEATHER_DAILY), table.schema)
         table.replace(stored.withColumns({name: nan_to_null(F.col(name)) for name in MEASURES}))
     checked, reasons = _set_rejects_aside(spark, source, municipalities, rejects)
-    fetched = table.upsert(responses.latest_fetch(responses.daily_rows(checked)))
+    fetched = table.upsert(responses.latest_fetch(responses.daily_rows(checked, utc_offset_seconds)))
     return finish("weather merge", table.read(), fetched_days=count_rows(fetched), rejected=reasons)
 
 

@@ -1,4 +1,4 @@
-"""Upserts on plain Parquet."""
+"""Upserts on a plain, partitioned Parquet table."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -7,79 +7,95 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from feverline.columns import Keys
 from feverline.sources import files
+from feverline.sources.parquet import SECTION, UNPUBLISHED, require_table_folder, write_table
 from feverline.sources.skew import SALT, salt_hot_keys
 
 # Optional flag on an upserted row: its key is to leave the table.
 DELETED = "is_deleted"
 
-# Change sets after which they are folded into a new snapshot, to keep reads cheap.
-COMPACT_AFTER = 32
+# The rows of the latest upsert, for consumers that want only what changed. Readers of the table pass over them.
+LAST_CHANGES = "_last_changes/rows"
+
+
+def by_year(day: str) -> Column:
+    """Sections for tables whose changes cluster in time."""
+    return F.coalesce(F.year(day), F.lit(0))
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot plus numbered change sets, each a Parquet folder that counts once it is complete.
+    """A Parquet table that is partitioned by ``section``, a small whole number that follows from the ``keys``.
 
-    An upsert writes only the changed rows and never touches stored ones. So it costs as much as the
-    change, a stop at any moment loses nothing, and a change set delivered again replaces itself.
-    There must be one writer at a time. Folders older than the newest snapshot are no longer read.
+    Any Parquet reader finds the current rows at ``path``. An upsert reads and rewrites only the sections it touches.
+    Their new content is written aside first, so an upsert that is stopped at any moment loses nothing when it is
+    repeated. There must be one writer at a time.
 
-    Among rows with the same ``keys``, the highest ``precedence`` wins and then the latest change set.
+    Among rows with the same keys, the highest ``precedence`` wins and then the latest upsert.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Keys
+    section: Column
     precedence: Keys = ()
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, keys: Keys) -> Self:
+    def like(cls, rows: DataFrame, path: str, keys: Keys, section: Column) -> Self:
         """The table at ``path`` for rows of this shape."""
-        return cls(rows.sparkSession, path, rows.schema, keys)
+        return cls(rows.sparkSession, path, rows.schema, keys, section)
 
     def exists(self) -> bool:
-        return self._latest_version() >= 0
+        return files.is_file(self.spark, files.join(self.path, "_SUCCESS"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. A key may repeat; a later upsert replaces all its rows."""
-        self._write(rows.select(*self.schema.names), "snapshots", self._latest_version() + 1)
+        write_table(self._with_section(rows.select(*self.schema.names)), self.path, partition_by=[SECTION])
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Add, replace or delete one row per key, and return the written change set.
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Add, replace or delete one row per key. ``rows`` is evaluated once, and its written copy is returned."""
+        require_table_folder(self.spark, self.path)
+        unpublished = files.join(self.path, UNPUBLISHED)
+        if files.is_file(self.spark, files.join(unpublished, "_SUCCESS")):
+            self._publish(self.spark.read.parquet(unpublished))
 
-        A stream passes its batch number as ``version``.
-        """
-        latest = self._latest_version()
-        version = latest + 1 if version is None else version
-        if version < latest:
-            raise ValueError(f"{self.path} is at version {latest} and cannot go back to {version}")
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        self._write(rows.select(*self.schema.names, deleted.alias(DELETED)), "changes", version)
-        if len(self._current_versions()[1]) >= COMPACT_AFTER:
-            self.compact()
-        return self._latest_changes([version])
-
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, which any Parquet reader can use as it is."""
-        if pending := self._current_versions()[1]:
-            self._write(self.read(), "snapshots", pending[-1])
+        flagged = self._with_section(rows.select(*self.schema.names, deleted.alias(DELETED)))
+        changes = write_table(flagged.hint("rebalance", SECTION), files.join(self.path, LAST_CHANGES))
+        if not files.count(self.spark, files.join(self.path, f"{SECTION}=*")):
+            self._publish(changes)
+        else:
+            merged = self._merge(self._sections_of(changes), changes)
+            self._publish(write_table(merged.hint("rebalance", SECTION), unpublished))
+            files.remove(self.spark, unpublished)
+        return changes.drop(SECTION)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, pending = self._current_versions()
-        if snapshot is None and not pending:
-            return self.spark.createDataFrame([], self.schema)
-        if snapshot is None:
-            return self._without_deleted(self._latest_changes(pending))
-        stored = self.spark.read.schema(self.schema).parquet(self._folder("snapshots", snapshot))
-        return self._merge(stored, self._latest_changes(pending)) if pending else stored
+        return self._stored().drop(SECTION) if self.exists() else self.spark.createDataFrame([], self.schema)
+
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of only those sections that ``rows`` fall into."""
+        return self._sections_of(self._with_section(rows)).drop(SECTION)
+
+    def _with_section(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(SECTION, self.section.cast("int"))
+
+    def _stored(self) -> DataFrame:
+        schema = StructType([*self.schema, StructField(SECTION, IntegerType())])
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def _sections_of(self, rows: DataFrame) -> DataFrame:
+        touched = [section for (section,) in rows.select(SECTION).distinct().collect()]
+        return self._stored().where(F.col(SECTION).isin(touched))
 
     def _merge(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        """The stored rows that stay and the changes that win, deletions among them."""
+
         def same(names: Keys) -> Column:
             return reduce(and_, [F.col(f"old.{name}") == F.col(f"new.{name}") for name in names])
 
@@ -91,36 +107,13 @@ class KeyedTable:
             ranked = stored.where(reduce(or_, [F.col(name).isNotNull() for name in self.precedence])).alias("old")
             changed = changed.alias("new").join(ranked, same(self.keys) & (old_rank > new_rank), "left_anti")
         kept = old.alias("old").join(new.alias("new"), is_replaced, "left_anti").drop(SALT)
-        return kept.unionByName(self._without_deleted(changed))
-
-    def _without_deleted(self, changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col(DELETED)).select(*self.schema.names)
-
-    def _latest_changes(self, versions: list[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField(DELETED, BooleanType())])
-        reader = self.spark.read.schema(schema).option("basePath", files.join(self.path, "changes"))
-        changes = reader.parquet(*[self._folder("changes", version) for version in versions])
-        if len(versions) == 1:
-            return changes
-        values = F.struct(*[name for name in schema.names if name not in self.keys])
-        winner = F.max_by(values, F.struct(*self.precedence, "version"))
-        return changes.groupBy(*self.keys).agg(winner.alias("winner")).select(*self.keys, "winner.*")
-
-    def _current_versions(self) -> tuple[int | None, list[int]]:
-        """The newest snapshot, if any, and the change sets after it."""
-        snapshot = max(self._versions("snapshots"), default=None)
-        return snapshot, [v for v in self._versions("changes") if snapshot is None or v > snapshot]
-
-    def _latest_version(self) -> int:
-        return max(self._versions("{snapshots,changes}"), default=-1)
-
-    def _versions(self, kind: str) -> list[int]:
-        markers = files.glob(self.spark, files.join(self._folder(kind, "*"), "_SUCCESS"))
-        return sorted(int(marker.split("/")[-2].removeprefix("version=")) for marker in markers)
-
-    def _folder(self, kind: str, version: int | str) -> str:
-        return files.join(self.path, kind, f"version={version}")
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(self._folder(kind, version))
+        return kept.withColumn(DELETED, F.lit(False)).unionByName(changed)
+
+    def _publish(self, sections: DataFrame) -> None:
+        """Put whole sections in place. Spark replaces only those that have rows, so emptied ones are written apart."""
+        writer = sections.where(~F.col(DELETED)).drop(DELETED).write.option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").partitionBy(SECTION).parquet(self.path)
+        for section, is_empty in sections.groupBy(SECTION).agg(F.every(DELETED)).collect():
+            if is_empty:
+                write_table(sections.select(*self.schema.names).limit(0), files.join(self.path, f"{SECTION}={section}"))
+        files.write_note(self.spark, files.join(self.path, "_SUCCESS"), "")

@@ -1,20 +1,24 @@
 """Parquet tables in and out."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feverline.functions.text import quoted
 from feverline.sources import files
 
 # An input of a job: a file, a folder, a file pattern, or rows that the caller already has.
 Source = str | DataFrame
 
-# What the folder of a written table may hold: data files, year folders, markers and checksums.
-_TABLE_ENTRIES = "{part-*.parquet,source_year=*,_*,.*}"
+# The partition column of a table that takes upserts, and where it keeps merged sections until they are in place.
+SECTION = "section"
+UNPUBLISHED = "_unpublished/rows"
+
+# What the folder of a written table may hold: data files, partition folders, markers and checksums.
+_TABLE_ENTRIES = "{part-*.parquet,source_year=*," + SECTION + "=*,_*,.*}"
 
 
 class MissingInputError(FileNotFoundError):
@@ -33,6 +37,8 @@ def read_table(
     """
     if isinstance(source, DataFrame):
         return source
+    if files.count(spark, files.join(source, UNPUBLISHED, "_SUCCESS")):
+        raise ValueError(f"a merge into {source} has not finished; if it was stopped, run it again")
     reader = spark.read.option("ignoreCorruptFiles", False).options(**options)
     try:
         table = (reader.schema(schema) if schema else reader).parquet(str(source))
@@ -46,24 +52,28 @@ def read_table(
     return table
 
 
-def write_table(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str | int) -> DataFrame:
     """Write rows in place of any earlier table and return the written table."""
     _require_replaceable(rows, path)
-    rows.write.mode("overwrite").options(**options).parquet(str(path))
+    writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.options(partitionOverwriteMode="static", **options).partitionBy(*partition_by).parquet(str(path))
     return _read_back(rows, path)
 
 
-def write_years(rows: DataFrame, path: str, keep_other_years: bool = True) -> DataFrame:
+def write_years(rows: DataFrame, path: str, keep_other_years: bool = True, order: Sequence[str] = ()) -> DataFrame:
     """Store each ``source_year`` in a folder of its own and return all stored years as one table.
 
     A year with rows replaces the stored year as a whole, and only once every task has succeeded, so a
-    run that is stopped and repeated neither mixes nor doubles rows. Nothing is shuffled.
+    run that is stopped and repeated neither mixes nor doubles rows. Nothing is shuffled, but each file is sorted
+    by ``order``, so that a filter on those columns skips most of it.
     """
     _require_replaceable(rows, path)
     mode = "dynamic" if keep_other_years else "static"
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-    writer.partitionBy("source_year").parquet(str(path))
-    return _read_back(rows, path).select(*rows.columns)
+    writer = rows.sortWithinPartitions("source_year", *order).write.option("partitionOverwriteMode", mode)
+    writer.mode("overwrite").partitionBy("source_year").parquet(str(path))
+    # Spark leaves no marker after replacing single partitions, so a load without rows would look like a missing table.
+    files.write_note(rows.sparkSession, files.join(path, "_SUCCESS"), "")
+    return _read_back(rows, path).select(*map(quoted, rows.columns))
 
 
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
@@ -81,17 +91,29 @@ def file_count(table: DataFrame) -> int:
     return len(table._jdf.inputFiles())
 
 
-def _require_replaceable(rows: DataFrame, path: str) -> None:
-    """Spark empties a target before it writes, so a mistyped path must not get that far."""
-    spark = rows.sparkSession
+def require_table_folder(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but a written table."""
     for target in files.glob(spark, path):
         entries, own = (files.count(spark, files.join(target, names)) for names in ("*", _TABLE_ENTRIES))
         if entries > own or files.is_file(spark, target):
             raise FileExistsError(f"{path} holds something other than an earlier table and is left as it is")
-        location = urlsplit(target)
-        input_uris = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(rows._jdf.inputFiles())
-        if f"//{location.netloc}{location.path}/" in unquote(input_uris):
-            raise FileExistsError(f"{path} is an input of the table that would replace it and is left as it is")
+
+
+def _require_replaceable(rows: DataFrame, path: str) -> None:
+    """Spark empties a target before it writes, so a mistyped path must not get that far."""
+    require_table_folder(rows.sparkSession, path)
+    if any(_reads_from(rows, target) for target in files.glob(rows.sparkSession, path)):
+        raise FileExistsError(f"{path} is an input of the table that would replace it and is left as it is")
+
+
+def _reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether an input file lies in a folder. The names stay in the JVM, which is asked for only one of them."""
+    jvm = rows.sparkSession._jvm
+    location = jvm.org.apache.hadoop.fs.Path(folder).toUri()
+    prefix = f"{location.getScheme()}://{location.getRawAuthority() or ''}{location.getRawPath()}/"
+    names = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    first_from_there = jvm.java.util.TreeSet(jvm.scala.jdk.javaapi.CollectionConverters.asJava(names)).ceiling(prefix)
+    return (first_from_there or "").startswith(prefix)
 
 
 def _read_back(rows: DataFrame, path: str) -> DataFrame:

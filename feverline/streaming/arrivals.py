@@ -58,6 +58,6 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
-def updating(rows: DataFrame, store: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """Hand each batch's changed rows and its number to ``store``, which must tolerate a repeat."""
-    return rows.writeStream.outputMode("update").foreachBatch(store)
+def updating(rows: DataFrame, store: Callable[[DataFrame], object]) -> DataStreamWriter:
+    """Hand each batch's changed rows to ``store``, which must tolerate a repeat."""
+    return rows.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))

@@ -9,9 +9,13 @@ from feverline.operators.comparison import breaches
 from feverline.operators.delays import late_cases, lateness, with_entry_day
 from feverline.operators.series import series_stats
 from feverline.sources import files, schemas
-from feverline.sources.keyed_table import KeyedTable
+from feverline.sources.keyed_table import KeyedTable, by_year
+from feverline.sources.parquet import write_table
 from feverline.streaming.arrivals import Arrivals, appending, updating
 
+# The tables behind the headline figures are split this many ways by municipality.
+FIGURE_SECTIONS = 32
+
 
 def append_monitored(arrivals: Arrivals, municipalities: DataFrame, target: str) -> DataFrame:
     """Append the rows of monitored municipalities to ``notifications`` and return that table."""
@@ -24,7 +28,7 @@ def append_monitored(arrivals: Arrivals, municipalities: DataFrame, target: str)
 def maintain_weekly_counts(arrivals: Arrivals, municipalities: DataFrame, target: str) -> DataFrame:
     """Keep ``weekly_counts``, the cases per municipality and non-empty week, and return that table."""
     counts = _weekly_counts(_monitored(arrivals, municipalities), BY_MUNICIPALITY)
-    table = KeyedTable.like(counts, files.join(target, "weekly_counts"), (*BY_MUNICIPALITY, "week_end"))
+    table = _weekly_table(counts, files.join(target, "weekly_counts"), BY_MUNICIPALITY)
     arrivals.run(target, weekly_counts=updating(counts, table.upsert))
     return table.read()
 
@@ -32,7 +36,7 @@ def maintain_weekly_counts(arrivals: Arrivals, municipalities: DataFrame, target
 def maintain_headline_figures(arrivals: Arrivals, municipalities: DataFrame, target: str) -> DataFrame:
     """Keep ``figures``, each municipality's total, weekly mean and worst week, and return that table.
 
-    A batch publishes only the municipalities it touches, from their stored weekly counts.
+    A batch publishes only the municipalities it touches, and reads only their sections of the stored weekly counts.
     """
 
     def summarize(weeks: DataFrame) -> DataFrame:
@@ -41,12 +45,13 @@ def maintain_headline_figures(arrivals: Arrivals, municipalities: DataFrame, tar
         )
 
     counts = _weekly_counts(_monitored(arrivals, municipalities), BY_MUNICIPALITY)
-    weekly = KeyedTable.like(counts, files.join(target, "figure_weeks"), (*BY_MUNICIPALITY, "week_end"))
-    figures = KeyedTable.like(summarize(counts), files.join(target, "figures"), BY_MUNICIPALITY)
+    section = F.pmod(F.hash("municipality"), F.lit(FIGURE_SECTIONS))
+    weekly = KeyedTable.like(counts, files.join(target, "figure_weeks"), (*BY_MUNICIPALITY, "week_end"), section)
+    figures = KeyedTable.like(summarize(counts), files.join(target, "figures"), BY_MUNICIPALITY, section)
 
-    def publish(changed_weeks: DataFrame, batch: int) -> None:
-        touched = weekly.upsert(changed_weeks, batch).select("municipality").distinct()
-        figures.upsert(summarize(weekly.read().join(touched, "municipality", "left_semi")), batch)
+    def publish(changed_weeks: DataFrame) -> None:
+        touched = weekly.upsert(changed_weeks).select("municipality").distinct()
+        figures.upsert(summarize(weekly.read_near(touched).join(touched, "municipality", "left_semi")))
 
     arrivals.run(target, figures=updating(counts, publish))
     return figures.read()
@@ -62,7 +67,7 @@ def maintain_lateness(
     """
     cases = with_entry_day(_monitored(arrivals, municipalities))
     counts = lateness(cases, BY_REGION, grace_weeks)
-    table = KeyedTable.like(counts, files.join(target, "lateness"), (*BY_REGION, "week_end"))
+    table = _weekly_table(counts, files.join(target, "lateness"), BY_REGION)
     diverted = appending(late_cases(cases, grace_weeks), files.join(target, "late_cases"))
     arrivals.run(target, lateness=updating(counts, table.upsert), late_cases=diverted)
     return table.read()
@@ -77,14 +82,13 @@ def maintain_breaches(
     update it and never have to withdraw it.
     """
     counts = _weekly_counts(_monitored(arrivals, municipalities).where(F.col("source_year") == year), BY_REGION)
-    keys = (*BY_REGION, "week_end")
-    weekly = KeyedTable.like(counts, files.join(target, "breach_weeks"), keys)
-    table = KeyedTable.like(breaches(counts, forecasts, BY_REGION), files.join(target, "breaches"), (*keys, "model"))
+    alerts = breaches(counts, forecasts, BY_REGION)
+    table = _weekly_table(alerts, files.join(target, "breaches"), (*BY_REGION, "model"))
 
-    def alert(changed_weeks: DataFrame, batch: int) -> None:
+    def alert(changed_weeks: DataFrame) -> None:
         # Stored first: a join may skip partitions, and their state would then not be committed.
-        stored = weekly.upsert(changed_weeks, batch)
-        table.upsert(breaches(stored, forecasts, BY_REGION), batch)
+        stored = write_table(changed_weeks, files.join(target, "changed_weeks"))
+        table.upsert(breaches(stored, forecasts, BY_REGION))
 
     arrivals.run(target, breaches=updating(counts, alert))
     return table.read()
@@ -94,5 +98,9 @@ def _monitored(arrivals: Arrivals, municipalities: DataFrame) -> DataFrame:
     return attach_region(arrivals.read(municipalities.sparkSession, schemas.NOTIFICATIONS), municipalities)
 
 
+def _weekly_table(rows: DataFrame, path: str, keys: Keys) -> KeyedTable:
+    return KeyedTable.like(rows, path, (*keys, "week_end"), by_year("week_end"))
+
+
 def _weekly_counts(notifications: DataFrame, keys: Keys) -> DataFrame:
     return weeks_with_cases(tally_weeks(notifications, keys), keys)

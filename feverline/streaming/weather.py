@@ -1,6 +1,6 @@
 """Streams of arriving weather."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.columns import BY_REGION, MEASURES
@@ -9,11 +9,19 @@ from feverline.functions.weeks import week_ending
 from feverline.operators import responses
 from feverline.operators.weather import listed_readings, roll_up_weeks
 from feverline.sources import files, schemas
-from feverline.sources.keyed_table import KeyedTable
+from feverline.sources.keyed_table import KeyedTable, by_year
 from feverline.streaming.arrivals import Arrivals, appending, updating
 
 
-def maintain_daily_weather(arrivals: Arrivals, municipalities: DataFrame, target: str) -> DataFrame:
+def daily_weather_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Stored daily weather in which the latest fetch wins, for the stream and for batch merges alike."""
+    keys, precedence = responses.DAY_KEYS, responses.FETCH_ORDER
+    return KeyedTable(spark, str(path), schemas.FETCHED_WEATHER, keys, by_year("obs_date"), precedence)
+
+
+def maintain_daily_weather(
+    arrivals: Arrivals, municipalities: DataFrame, target: str, utc_offset_seconds: int = 0
+) -> DataFrame:
     """Keep ``daily_weather`` from arriving responses and return that table.
 
     The latest fetch wins each day, in whatever order responses land. Unusable responses are appended to
@@ -21,15 +29,14 @@ def maintain_daily_weather(arrivals: Arrivals, municipalities: DataFrame, target
     """
     spark = municipalities.sparkSession
     checked = responses.check_responses(arrivals.read(spark, schemas.WEATHER_RESPONSES), municipalities)
-    path = files.join(target, "daily_weather")
-    table = KeyedTable(spark, path, schemas.FETCHED_WEATHER, responses.DAY_KEYS, responses.FETCH_ORDER)
+    table = daily_weather_table(spark, files.join(target, "daily_weather"))
 
-    def merge(days: DataFrame, batch: int) -> None:
-        table.upsert(responses.latest_fetch(days), batch)
+    def merge(days: DataFrame) -> None:
+        table.upsert(responses.latest_fetch(days))
 
     arrivals.run(
         target,
-        daily_weather=updating(responses.daily_rows(checked), merge),
+        daily_weather=updating(responses.daily_rows(checked, utc_offset_seconds), merge),
         rejected_responses=appending(responses.rejected(checked), files.join(target, "rejected_responses")),
     )
     return table.read()
@@ -63,6 +70,7 @@ def maintain_weekly_weather(arrivals: Arrivals, municipalities: DataFrame, targe
         daily = changed.select(*BY_REGION, F.inline("days")).where("has_readings")
         return roll_up_weeks(daily, BY_REGION).fillna({"rain_mm": 0.0})
 
-    table = KeyedTable.like(roll_up(weeks), files.join(target, "weekly_weather"), (*BY_REGION, "week_end"))
-    arrivals.run(target, weekly_weather=updating(weeks, lambda changed, batch: table.upsert(roll_up(changed), batch)))
+    path = files.join(target, "weekly_weather")
+    table = KeyedTable.like(roll_up(weeks), path, (*BY_REGION, "week_end"), by_year("week_end"))
+    arrivals.run(target, weekly_weather=updating(weeks, lambda changed: table.upsert(roll_up(changed))))
     return table.read()

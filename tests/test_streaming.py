@@ -8,9 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from feverline.plans import sql
-from feverline.sources import keyed_table
 from feverline.sources.catalog import Catalog
-from feverline.sources.parquet import MissingInputError
+from feverline.sources.parquet import MissingInputError, read_table
 from feverline.streaming import notifications, weather
 from feverline.streaming.arrivals import Arrivals
 from tests.made_up import arrow, day, forecast, frame, municipality, notification, rows_of, write_file
@@ -47,8 +46,7 @@ def land(folder: Path, *rows: dict) -> Arrivals:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_batches_order_compaction_and_a_restart_change_nothing(spark, awkward_data, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(keyed_table, "COMPACT_AFTER", 2)
+def test_batches_order_and_a_restart_change_nothing(spark, awkward_data, tmp_path, name):
     (stream, source), data = STREAMS[name], Catalog(spark, awkward_data)
     landing, target = tmp_path / "landing", tmp_path / "target"
     extra = (data.filed_forecasts(), 2024) if stream is notifications.maintain_breaches else ()
@@ -69,6 +67,7 @@ def test_batches_order_compaction_and_a_restart_change_nothing(spark, awkward_da
     if stream is notifications.maintain_lateness:
         assert spark.read.parquet(str(target / "late_cases")).count() == sum(expected["late_cases"].to_pylist())
     if stream is weather.maintain_daily_weather:
+        assert_same_table(read_table(spark, str(target / "daily_weather")).select(*expected.column_names), expected)
         rejected = spark.read.parquet(str(target / "rejected_responses"))
         assert rows_of(rejected.dropna(subset="reason"), "response_id") == [(5,), (6,), (7,), (8,), (9,)]
 
@@ -89,10 +88,20 @@ def test_a_late_row_moves_the_peak_back_and_only_its_municipality_is_published(s
     notifications.maintain_headline_figures(arrivals, register, str(target))
     arrivals = land(landing, notification("100001", "2023-02-08"))
     assert notifications.maintain_headline_figures(arrivals, register, str(target)).count() == 2
-    published = spark.read.parquet(str(target / "figures/changes/version=1"))
+    published = spark.read.parquet(str(target / "figures/_last_changes/rows"))
     assert rows_of(published, "municipality", "mean_cases", "peak_week") == [("100001", 0.5, day("2023-02-12"))]
 
 
+def test_a_batch_of_one_municipality_reads_only_its_section_of_the_stored_weeks(spark, register, tmp_path):
+    landing, target = tmp_path / "landing", tmp_path / "target"
+    notifications.maintain_headline_figures(land(landing, notification("200001", "2023-03-01")), register, str(target))
+    [stored] = target.glob("figure_weeks/section=*/*.parquet")
+    # Damage made up for the test: any read of this file would fail.
+    stored.write_text("unreadable")
+    arrivals = land(landing, notification("100001", "2023-03-01"))
+    assert notifications.maintain_headline_figures(arrivals, register, str(target)).count() == 2
+
+
 def test_a_polling_stream_takes_files_that_land_while_it_runs(spark, register, tmp_path):
     landing, target = tmp_path / "landing", tmp_path / "target"
 
