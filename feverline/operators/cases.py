@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feverline.columns import Keys
 from feverline.functions.dates import parse_day, parse_day_strict
 from feverline.functions.numbers import zero_if_null
-from feverline.functions.text import is_blank, trim_space
+from feverline.functions.text import is_blank, quoted, trim_space
 from feverline.functions.weeks import week_ending
 from feverline.operators.lookup import lookup
 from feverline.operators.series import fill_weeks
@@ -29,16 +29,20 @@ def attach_region(
 
 
 def only_municipality(rows: DataFrame, code: str | None) -> DataFrame:
-    """The rows of one municipality, or all rows if none is named."""
-    return rows if code is None else rows.where(F.col("municipality") == code)
+    """The rows of one municipality, or all rows if none is named.
+
+    The test on the untrimmed code changes no result, but it is one that the Parquet reader can apply.
+    """
+    return rows if code is None else rows.where(F.col("id_mn_resi").contains(code) & (F.col("municipality") == code))
 
 
 def regional_rows(notifications: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The monitored rows as they are stored: code trimmed, region added, all else untouched."""
-    others = [name for name in notifications.columns if name.lower() not in ("id_mn_resi", "source_year")]
-    return attach_region(notifications, municipalities).select(
-        F.col("municipality").alias("id_mn_resi"), "health_region", "source_year", *others
-    )
+    leading = ("id_mn_resi", "health_region", "source_year")
+    others = [quoted(name) for name in notifications.columns if name.lower() not in leading]
+    coded = notifications.drop("health_region").withColumn("id_mn_resi", trim_space(F.col("id_mn_resi")))
+    regions = municipalities.select(F.col("municipality").alias("id_mn_resi"), "health_region")
+    return lookup(coded, regions, "id_mn_resi").select(*leading, *others)
 
 
 def with_weeks(notifications: DataFrame, strict: bool = False) -> DataFrame:

@@ -5,10 +5,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, StructType
+from pyspark.sql.types import ArrayType, DataType, DateType, DoubleType, FloatType, MapType, StructField, StructType
 
 from feverline.functions.dates import parse_day
-from feverline.functions.text import trim_space
+from feverline.functions.text import quoted, trim_space
+from feverline.sources.schemas import NOTIFICATIONS
 
 # The names that the code of residence has had, newest first.
 CODE_COLUMNS = ("id_mn_resi", "mun_resid")
@@ -37,6 +38,24 @@ def stack(spark: SparkSession, parts: Sequence[DataFrame], schema: StructType) -
     return reduce(DataFrame.unionByName, [conform(part, schema) for part in parts])
 
 
+def stack_extracts(spark: SparkSession, extracts: Sequence[DataFrame]) -> DataFrame:
+    """All rows under the declared columns of ``NOTIFICATIONS``, followed by any others that an extract has.
+
+    Names are put in lower case. Since a column's type may change from year to year, all but ``source_year`` become
+    text: integers as digits, floating-point numbers with their ``.0``, dates as ``yyyy-MM-dd``, nested values as JSON.
+    """
+
+    def uniform(extract: DataFrame) -> DataFrame:
+        columns = {field.name: F.lit(None).cast(field.dataType) for field in NOTIFICATIONS}
+        columns |= {field.name.lower(): _as_text(field) for field in extract.schema}
+        columns["source_year"] = first_present(extract, ["source_year"], "int")
+        return extract.select(*(value.alias(name) for name, value in columns.items()))
+
+    if not extracts:
+        return spark.createDataFrame([], NOTIFICATIONS)
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), map(uniform, extracts))
+
+
 def harmonize(extract: DataFrame, layout: str) -> DataFrame:
     """Label an extract and derive a trimmed ``id_mn_resi`` and a ``notified_on`` date from its layout."""
     written = F.col("dt_notific")
@@ -48,3 +67,13 @@ def harmonize(extract: DataFrame, layout: str) -> DataFrame:
             "notified_on": written if is_date else parse_day(written),
         }
     )
+
+
+def _as_text(field: StructField) -> Column:
+    value = quoted(field.name)
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return F.to_json(value)
+    if isinstance(field.dataType, DoubleType | FloatType):
+        # Spark would write whole numbers from ten million on with an exponent.
+        return F.when(value % 1 == 0, F.format_string("%.1f", value)).otherwise(value.cast("string"))
+    return value.cast("string")

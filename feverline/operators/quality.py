@@ -7,10 +7,12 @@ from feverline.functions.dates import day_status, parse_day
 from feverline.functions.numbers import zero_if_null
 from feverline.functions.text import trim_space
 from feverline.operators.cases import attach_region, with_weeks
+from feverline.operators.lookup import lookup
 
 # The forms in which a code turns up, by their length: 123456, 1234567 (check digit), 123456.0 (float).
 CODE_FORMS = {"six_digit_rows": 6, "seven_digit_rows": 7, "decimal_rows": 8}
 _CODE_IN_ANY_FORM = r"\A[0-9]{6}([0-9]|\.0)?\z"
+_CODE_TYPES = {"string": "text", "float": "double"} | dict.fromkeys(("tinyint", "smallint", "int", "bigint"), "integer")
 
 
 def _rows_where(condition: Column) -> Column:
@@ -27,28 +29,52 @@ def extract_census(extracts: DataFrame, code: Column) -> DataFrame:
     return extracts.groupBy("source_year").agg(F.count("*").alias("rows"), F.count(code).alias("coded_rows"))
 
 
-def code_forms(notifications: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """For every extract and monitored municipality, how often its code occurs in each of ``CODE_FORMS``."""
+def tally_code_forms(notifications: DataFrame) -> DataFrame:
+    """Per extract and six-digit ``municipality``: all ``rows``, and those in each of ``CODE_FORMS``.
+
+    Rows with any other code gather under a null municipality, so the tally accounts for the whole extract.
+    """
     code = F.col("code")
-    found = (
+    forms = [_rows_where(F.length(code) == length).alias(name) for name, length in CODE_FORMS.items()]
+    return (
         notifications.groupBy("source_year", trim_space(F.col("id_mn_resi")).alias("code"))
         .agg(F.count("*").alias("rows"))
         .groupBy("source_year", F.when(code.rlike(_CODE_IN_ANY_FORM), code.substr(1, 6)).alias("municipality"))
-        .agg(*[_rows_where(F.length(code) == length).alias(name) for name, length in CODE_FORMS.items()])
+        .agg(F.sum("rows").alias("rows"), *forms)
     )
+
+
+def forms_per_municipality(tally: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """A ``tally_code_forms`` for every extract, also one of unknown year, and every monitored municipality."""
     # One small entry per yearly extract, so that a municipality without a match still gets its rows.
     extracts = (
-        notifications.groupBy("source_year")
-        .agg(F.count("*").alias("extract_rows"))
+        tally.groupBy("source_year")
+        .agg(F.sum("rows").alias("extract_rows"))
         .agg(F.collect_list(F.struct("source_year", "extract_rows")))
     )
+    found = tally.select(F.col("source_year").alias("year"), F.col("municipality").alias("code"), *CODE_FORMS)
+    matches = F.col("source_year").eqNullSafe(F.col("year")) & (F.col("municipality") == F.col("code"))
     return (
         municipalities.select("municipality", F.inline(extracts.scalar()))
-        .join(found, ["source_year", "municipality"], "left")
+        .join(found, matches, "left")
+        .select("source_year", "municipality", "extract_rows", *CODE_FORMS)
         .fillna(0, list(CODE_FORMS))
     )
 
 
+def forms_per_extract(tally: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """A ``tally_code_forms`` summed over the monitored municipalities, beside all ``extract_rows``."""
+    listed = lookup(tally, municipalities.select("municipality", F.lit(True).alias("listed")), "municipality", "left")
+    forms = [F.sum(F.when(F.col("listed"), F.col(name)).otherwise(0)).alias(name) for name in CODE_FORMS]
+    return listed.groupBy("source_year").agg(F.sum("rows").alias("extract_rows"), *forms)
+
+
+def code_type(extract: DataFrame) -> str:
+    """How an extract stores ``id_mn_resi``: ``text``, ``integer``, ``double``, ``absent`` or another Spark type."""
+    stored = {name.lower(): kind for name, kind in extract.dtypes}.get("id_mn_resi", "absent")
+    return _CODE_TYPES.get(stored, stored)
+
+
 def profile_codes(notifications: DataFrame, samples: int = 5) -> DataFrame:
     """``extract_census`` with each extract's most frequent raw codes, quoted so that padding shows."""
     code = F.col("id_mn_resi")
@@ -60,10 +86,11 @@ def profile_codes(notifications: DataFrame, samples: int = 5) -> DataFrame:
         .agg(F.count("*").alias("rows"))
         .withColumn("place", place)
         .where(F.col("place") <= samples)
-        .groupBy("source_year")
+        .groupBy(F.col("source_year").alias("year"))
         .agg(F.array_join(in_order["quoted"], ", ").alias("sample_codes"))
     )
-    return extract_census(notifications, code).join(examples, "source_year", "left")
+    same_year = F.col("source_year").eqNullSafe(F.col("year"))
+    return extract_census(notifications, code).join(examples, same_year, "left").drop("year")
 
 
 def date_statuses(notifications: DataFrame) -> DataFrame:

@@ -7,29 +7,23 @@ from pyspark.sql import functions as F
 
 from feverline.columns import Keys
 from feverline.functions.numbers import zero_if_null
-from feverline.operators.cases import tally_weeks
 
 ADDED, CHANGED, SAME, REMOVED = "added", "changed", "same", "removed"
 
 
-def count_revisions(original: DataFrame, republished: DataFrame, keys: Keys) -> DataFrame:
-    """The weeks whose count changes when each year with rows in ``republished`` replaces the original."""
-
-    def tally(notifications: DataFrame, is_new: bool) -> DataFrame:
-        return tally_weeks(notifications, [*keys, "source_year"]).withColumn("is_new", F.lit(is_new))
+def count_revisions(original: DataFrame, republished: DataFrame, years: Sequence[int], keys: Keys) -> DataFrame:
+    """The weeks whose count changes when ``republished`` replaces ``years``. Both are weekly tallies per extract."""
 
     def cases_where(condition: Column) -> Column:
         return zero_if_null(F.sum(F.when(condition, F.col("cases"))))
 
-    replaced_years = republished.select("source_year").distinct().withColumn("replaced", F.lit(True))
     return (
-        tally(original, False)
-        .unionByName(tally(republished, True))
-        .join(replaced_years, "source_year", "left")
+        original.withColumn("is_new", F.lit(False))
+        .unionByName(republished.withColumn("is_new", F.lit(True)))
         .groupBy(*keys, "week_end")
         .agg(
             cases_where(~F.col("is_new")).alias("cases_before"),
-            cases_where(F.col("is_new") | F.col("replaced").isNull()).alias("cases_after"),
+            cases_where(F.col("is_new") | ~F.col("source_year").isin(list(years))).alias("cases_after"),
         )
         .withColumn("revision", F.col("cases_after") - F.col("cases_before"))
         .where(F.col("revision") != 0)

@@ -10,7 +10,8 @@ from feverline.plans.inputs import Inputs, audited_tally, history_rows
 from feverline.reporting import JobResult, finish
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources import files, schemas
-from feverline.sources.keyed_table import DELETED, KeyedTable
+from feverline.sources.keyed_table import DELETED, KeyedTable, by_year
+from feverline.sources.landing import read_extracts
 from feverline.sources.parquet import Source, read_table, write_table, write_years
 from feverline.sources.workspace import new_path, stage
 
@@ -61,15 +62,13 @@ def build_climate_features(
 def update_history_features(
     spark: SparkSession, extracts: Source, municipalities: Source, target: str, season: Season = DEFAULT_SEASON
 ) -> JobResult:
-    """Load new or republished extracts into the training table kept under ``target``.
+    """Load new or republished extracts into the training table ``features`` under ``target``.
 
     Weekly counts are kept per extract, so the years that did not change are not read again, and only rows
     that differ are written. ``status`` tells for each row of the result what this update did to it.
     """
-    rows = cases.regional_rows(
-        read_table(spark, extracts, schemas.NOTIFICATIONS),
-        read_table(spark, municipalities, schemas.MUNICIPALITIES),
-    )
+    register = read_table(spark, municipalities, schemas.MUNICIPALITIES)
+    rows = cases.regional_rows(read_extracts(spark, extracts), register)
     per_extract = cases.tally_weeks(history_rows(spark, rows, season), [*BY_REGION, "source_year"])
     tally = (
         write_years(per_extract, files.join(target, "weekly_counts"))
@@ -78,7 +77,7 @@ def update_history_features(
     )
     due = features.history_table(cases.weekly_series(tally, BY_REGION), BY_REGION)
     keys = [*BY_REGION, "week_end"]
-    table = KeyedTable.like(due, files.join(target, "features"), keys)
+    table = KeyedTable.like(due, files.join(target, "features"), keys, by_year("week_end"))
     if not table.exists():
         table.replace(due)
         current = table.read().withColumn("status", F.lit(revisions.ADDED))

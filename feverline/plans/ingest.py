@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feverline.columns import BY_REGION
-from feverline.operators.cases import attach_region, regional_rows
+from feverline.functions.dates import is_malformed_day, parse_day_strict
+from feverline.operators.cases import attach_region, regional_rows, tally_weeks
 from feverline.operators.layouts import CODE_COLUMNS, first_present, harmonize, stack
 from feverline.operators.quality import extract_census
 from feverline.operators.revisions import count_revisions
 from feverline.operators.series import count_rows
-from feverline.plans.inputs import Inputs
+from feverline.plans.inputs import Inputs, read_regional
 from feverline.reporting import JobResult, finish, warn_if_any
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources import schemas
-from feverline.sources.landing import scan_parts, scan_yearly_files, unreadable_parts
-from feverline.sources.parquet import Source, read_table, write_years
-from feverline.sources.workspace import new_path
+from feverline.sources.landing import landed_extracts, read_extracts, scan_parts, tag_years, unreadable_parts
+from feverline.sources.parquet import Source, file_count, read_table, write_table, write_years
+from feverline.sources.workspace import new_path, stage
 
 DENGUE = "DENG"
 ARCHIVE_YEARS = (2015, 2016, 2017, 2018)
@@ -31,32 +32,55 @@ def ingest_extracts(
     municipalities: Source,
     target: str,
     keep_other_years: bool = True,
-    schema: StructType = schemas.NOTIFICATIONS,
 ) -> JobResult:
     """Store the monitored rows of some yearly extracts, or of all, and deliver every stored year.
 
     ``source`` is a table with ``source_year``, or a path with ``{year}`` in it for one file per year. A year
     with kept rows replaces the stored one, so the same job loads republished extracts. A year without kept
-    rows writes nothing. Only the code is cleaned; repeats and bad dates stay for later jobs to sort out.
+    rows writes nothing. Every source column is kept, as text. Only the code is cleaned; repeats and bad dates
+    stay for later jobs to sort out.
     """
-    if isinstance(source, str) and "{year}" in source:
-        if years is None:
-            raise ValueError(f"name the years to read from {source}")
-        extracts = scan_yearly_files(spark, source, years, schema)
-    else:
-        extracts = read_table(spark, source, schema)
-    extracts = extracts.withColumn("id_mn_resi", first_present(extracts, ["id_mn_resi"]))
-    skipped = {}
-    if years is not None:
-        extracts = extracts.where(F.col("source_year").isin(list(years)))
-        skipped = _unusable_years(extracts, years, F.col("id_mn_resi"))
-
-    register = read_table(spark, municipalities, schemas.MUNICIPALITIES)
-    stored = write_years(regional_rows(extracts, register), target, keep_other_years)
-    per_year = count_rows(stored, ["source_year"]).orderBy("source_year")
+    extracts = read_extracts(spark, source, years)
+    skipped = {} if years is None else _unusable_years(extracts, years, F.col("id_mn_resi"))
+    rows = regional_rows(extracts, read_table(spark, municipalities, schemas.MUNICIPALITIES))
+    stored = write_years(rows, target, keep_other_years, order=["id_mn_resi"])
+    if file_count(stored):
+        # Years from earlier loads may have columns that this one lacks.
+        everything = read_table(spark, target, mergeSchema=True)
+        stored = stored.limit(0).unionByName(everything, allowMissingColumns=True)
+
+    asked_for = spark.range(1).select(F.explode(F.lit(list(years or ())).cast("array<int>")), F.lit(0))
+    per_year = count_rows(stored, ["source_year"]).union(asked_for).groupBy("source_year")
+    per_year = per_year.agg(F.sum("rows").alias("rows")).orderBy("source_year")
     return finish("ingest", stored, rows_per_year=per_year, rows_in_total=count_rows(stored), **skipped)
 
 
+def ingest_landing(spark: SparkSession, landing: str, municipalities: Source, target: str) -> JobResult:
+    """Ingest every raw extract in a landing folder, each a file or a folder that has its year in its name."""
+    extracts = landed_extracts(spark, landing)
+    return ingest_extracts(spark, tag_years(spark, extracts), list(extracts), municipalities, target)
+
+
+def load_cases(spark: SparkSession, regional: Source, target: str, quarantine: str | None = None) -> JobResult:
+    """Write the regional case table with its dates typed as ``notified_on``. A missing date becomes null.
+
+    A malformed date fails the job and leaves an earlier table as it is, unless ``quarantine`` names a place to which
+    such rows go unchanged. The result has the rows of both tables, each with its ``outcome``.
+    """
+    rows, written = read_regional(spark, regional), F.col("dt_notific")
+    if quarantine is None:
+        rows.agg(F.max(parse_day_strict(written))).collect()
+        set_aside = rows.limit(0)
+    else:
+        set_aside = write_table(rows.where(is_malformed_day(written)), quarantine)
+        rows = rows.where(~is_malformed_day(written))
+    loaded = write_table(rows.withColumn("notified_on", parse_day_strict(written)), target)
+    both = loaded.withColumn("outcome", F.lit("loaded")).unionByName(
+        set_aside.withColumn("outcome", F.lit("quarantined")), allowMissingColumns=True
+    )
+    return finish("strict load", both, outcomes=count_rows(both, ["outcome"]))
+
+
 def select_archived(
     spark: SparkSession,
     source: Source,
@@ -107,8 +131,14 @@ def ingest_regional_notifications(
 ) -> DataFrame:
     """The regional case table of the history years, written year by year."""
     data, target = Inputs(spark, data_dir), new_path(spark, "regional-notifications")
-    source, register = data.path("notifications"), data.path("municipalities")
-    return ingest_extracts(spark, source, season.history_years, register, target).table
+    return ingest_extracts(spark, data.notifications(), season.history_years, data.municipalities(), target).table
+
+
+def strict_case_load(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
+    """Every row of the regional case table, either loaded with a typed date or quarantined for a malformed one."""
+    regional = ingest_regional_notifications(spark, data_dir, season)
+    rows = load_cases(spark, regional, new_path(spark, "cases"), new_path(spark, "quarantine")).table
+    return rows.select("id_mn_resi", "health_region", "source_year", "dt_notific", "notified_on", "outcome")
 
 
 def regional_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,9 +160,11 @@ def replace_republished_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly counts per region that republished extracts revise, before and after."""
-    data = Inputs(spark, data_dir)
+    data, per_extract = Inputs(spark, data_dir), [*BY_REGION, "source_year"]
     republished = attach_region(data.republished_notifications(), data.municipalities())
-    return count_revisions(data.monitored(), republished, BY_REGION)
+    revised = stage(tally_weeks(republished, per_extract), "republished-tally")
+    years = [year for (year,) in revised.select("source_year").distinct().collect()]
+    return count_revisions(data.tally(keys=per_extract), revised, years, BY_REGION)
 
 
 def scan_archived_years(

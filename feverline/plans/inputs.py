@@ -12,7 +12,7 @@ from feverline.reporting import log
 from feverline.season import Season
 from feverline.sources import schemas
 from feverline.sources.catalog import Catalog
-from feverline.sources.parquet import Source, read_table
+from feverline.sources.parquet import Source, file_count, read_table
 from feverline.sources.workspace import stage
 
 
@@ -39,6 +39,16 @@ class Inputs(Catalog):
         return listed_readings(self.weather_daily(), self.municipalities())
 
 
+def read_regional(spark: SparkSession, regional: Source) -> DataFrame:
+    """A regional case table with all its columns. Any other table is refused."""
+    rows = read_table(spark, regional, schemas.REGIONAL_NOTIFICATIONS)
+    if file_count(rows):
+        rows = read_table(spark, regional, mergeSchema=True)
+    if "health_region" not in rows.columns:
+        raise ValueError("the table has no health_region; expected the regional case table that ingest writes")
+    return rows
+
+
 def history_rows(spark: SparkSession, regional: Source, season: Season) -> DataFrame:
     """The rows of a regional case table that come from the extracts of the history years."""
     complaint = F.raise_error("a row has no health_region; expected the regional case table that ingest writes")

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from feverline.functions.dates import is_malformed_day
 from feverline.operators import quality, sketches
-from feverline.operators.layouts import conform
 from feverline.operators.series import count_rows
 from feverline.plans.inputs import Inputs
-from feverline.reporting import JobResult, finish, log
+from feverline.reporting import JobResult, finish, log, warn_if_any
 from feverline.sources import schemas
+from feverline.sources.landing import landed_extracts, read_extracts, stored_columns, tag_years
 from feverline.sources.parquet import Source, read_table, write_table
-from feverline.sources.workspace import new_path
+from feverline.sources.workspace import new_path, stage
 
 SHOWN_COLUMNS = 10
 
@@ -21,15 +21,19 @@ class MalformedDateError(ValueError):
 
 
 def diagnose_codes(spark: SparkSession, source: Source, municipalities: Source) -> JobResult:
-    """Count the forms of each monitored code per extract, and describe the extracts as they are stored."""
-    columns = read_table(spark, source, mergeSchema=True).columns
+    """Count the forms of each monitored code per extract, and describe the extracts as they are stored.
+
+    ``source`` is a table, one raw extract, or a path with ``{year}`` in it.
+    """
+    columns = stored_columns(spark, source)
     has_code = "id_mn_resi" in map(str.lower, columns)
     if not has_code:
         log.warning("the extracts have no column id_mn_resi; it may have been renamed")
-    extracts = conform(read_table(spark, source, schemas.NOTIFICATIONS), schemas.NOTIFICATIONS)
+    extracts = read_extracts(spark, source)
+    tally = stage(quality.tally_code_forms(extracts), "code-forms")
     return finish(
         "code diagnosis",
-        quality.code_forms(extracts, read_table(spark, municipalities, schemas.MUNICIPALITIES)),
+        quality.forms_per_municipality(tally, read_table(spark, municipalities, schemas.MUNICIPALITIES)),
         column_count=len(columns),
         first_columns=columns[:SHOWN_COLUMNS],
         has_code_column=has_code,
@@ -37,12 +41,36 @@ def diagnose_codes(spark: SparkSession, source: Source, municipalities: Source)
     )
 
 
+def diagnose_landing(spark: SparkSession, source: str, municipalities: Source) -> JobResult:
+    """One line for a raw yearly extract, or for each in a landing folder, to read before anything is ingested.
+
+    It gives the extract's size, how it stores the code of residence, and how often a monitored code stands there
+    plain, with a check digit or as a float. Ingest keeps only the first kind.
+    """
+    extracts = landed_extracts(spark, source)
+    layouts = [(year, len(extract.columns), quality.code_type(extract)) for year, extract in extracts.items()]
+    without_code = [year for year, _, kind in layouts if kind == "absent"]
+    warn_if_any("extracts without a column id_mn_resi", without_code)
+
+    rows, register = tag_years(spark, extracts), read_table(spark, municipalities, schemas.MUNICIPALITIES)
+    counts = quality.forms_per_extract(quality.tally_code_forms(rows), register)
+    described = spark.createDataFrame(layouts, "source_year int, column_count int, code_type string")
+    table = described.join(counts, "source_year", "left").fillna(0)
+    return finish(
+        "landing diagnosis",
+        table.select("source_year", "extract_rows", "column_count", "code_type", *quality.CODE_FORMS),
+        first_columns={year: extract.columns[:SHOWN_COLUMNS] for year, extract in extracts.items()},
+        years_without_code=without_code,
+        extracts=quality.profile_codes(rows),
+    )
+
+
 def validate_dates(spark: SparkSession, source: Source, quarantine: str, strict: bool = False) -> JobResult:
     """Count how notification dates are written, and copy the rows with a malformed one to ``quarantine``.
 
     With ``strict``, a malformed date then fails the job. A missing date never does.
     """
-    extracts = read_table(spark, source, schemas.NOTIFICATIONS)
+    extracts = read_extracts(spark, source)
     quarantined = write_table(extracts.where(is_malformed_day(F.col("dt_notific"))), quarantine)
     if strict and (example := quarantined.select("dt_notific").first()):
         raise MalformedDateError(f"malformed date {example[0]!r}; all such rows are in {quarantine}")

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.columns import BY_MUNICIPALITY, BY_REGION
-from feverline.operators import cases, series, sketches, surveillance
-from feverline.plans.inputs import Inputs, audited_tally
+from feverline.operators import cases, dashboard, series, sketches, surveillance
+from feverline.plans.ingest import ingest_regional_notifications
+from feverline.plans.inputs import Inputs, audited_tally, read_regional
 from feverline.reporting import JobResult, finish
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources import schemas
-from feverline.sources.parquet import Source, read_table
+from feverline.sources.landing import read_extracts
+from feverline.sources.parquet import Source, read_table, write_table
+from feverline.sources.workspace import new_path, stage
 
 
 def build_actuals(spark: SparkSession, extract: Source, municipalities: Source, year: int) -> JobResult:
@@ -20,7 +23,7 @@ def build_actuals(spark: SparkSession, extract: Source, municipalities: Source,
     """
     register = read_table(spark, municipalities, schemas.MUNICIPALITIES)
     of_year = (F.col("source_year") == year) | F.col("source_year").isNull()
-    rows = read_table(spark, extract, schemas.NOTIFICATIONS).where(of_year)
+    rows = read_extracts(spark, extract, assumed_year=year).where(of_year)
     tally, losses = audited_tally(cases.attach_region(rows, register), BY_REGION)
     actual = cases.weekly_series(tally, BY_REGION)
     return finish(
@@ -31,10 +34,42 @@ def build_actuals(spark: SparkSession, extract: Source, municipalities: Source,
     )
 
 
+def publish_dashboard(
+    spark: SparkSession, regional: Source, target: str, municipality: str | None = None
+) -> JobResult:
+    """Write the dashboard's figures from the regional case table alone: of every scope, or of one municipality.
+
+    A scope is a municipality's code, or ``ALL`` for its whole region. Each row is one ``figure`` of a ``panel``: the
+    ``total``, the cases per ``week`` and per ``month``, the weekly ``peak`` and ``mean``, or the place in the
+    ``picklist``. Its ``label`` names the week or month.
+    """
+    rows = read_regional(spark, regional)
+    if municipality is None:
+        cells = stage(dashboard.tally_cells(rows), "dashboard-cells")
+        figures = dashboard.case_panels(dashboard.with_whole_regions(cells))
+        picklist = dashboard.picklist_panel(cells)
+    else:
+        cells = stage(dashboard.tally_cells(rows.where(F.col("id_mn_resi") == municipality)), "dashboard-cells")
+        figures = dashboard.case_panels(cells)
+        regions = [region for (region,) in cells.select("health_region").distinct().collect()]
+        neighbours = rows.where(F.col("health_region").isin(regions)).withColumn("scope", F.col("id_mn_resi"))
+        picklist = dashboard.picklist_panel(neighbours).where(F.col("scope") == municipality)
+    table = write_table(figures.unionByName(picklist), target)
+    return finish("dashboard", table, figures=series.count_rows(table, ["panel"]))
+
+
+def publish_dashboard_tables(
+    spark: SparkSession, data_dir: str, municipality: str | None = None, season: Season = DEFAULT_SEASON
+) -> DataFrame:
+    """The pick list, headline figures, weekly curves and seasonality of every region and municipality, as one table."""
+    regional = ingest_regional_notifications(spark, data_dir, season)
+    return publish_dashboard(spark, regional, new_path(spark, "dashboard"), municipality).table
+
+
 def regional_actuals(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
     """Each region's gap-free weekly cases in the extract of the forecast year."""
     data = Inputs(spark, data_dir)
-    return build_actuals(spark, data.path("notifications"), data.municipalities(), season.year).table
+    return build_actuals(spark, data.notifications(), data.municipalities(), season.year).table
 
 
 def weekly_epidemic_curve(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:

@@ -1,7 +1,8 @@
 """Files as they land: loose parts, one extract per year, one forecast per model."""
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import suppress
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,78 +10,109 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feverline.operators.layouts import first_present, stack
-from feverline.reporting import log
-from feverline.sources import schemas
+from feverline.operators.layouts import first_present, stack, stack_extracts
+from feverline.reporting import log, warn_if_any
+from feverline.sources import files, schemas
 from feverline.sources.parquet import MissingInputError, Source, read_table
+from feverline.sources.task_files import open_file
 
 PARQUET_FILES = "*.parquet"
 
-# A Parquet file without rows is only a footer, so no larger file can be one.
-EMPTY_FILE_BYTES = 1 << 18
+_YEAR = "{year}"
 
 
 def scan_parts(
-    spark: SparkSession, path: str, schema: StructType, skip_unreadable: bool = False
+    spark: SparkSession, path: Source, schema: StructType | None = None, skip_unreadable: bool = False
 ) -> DataFrame:
-    """Read the ``.parquet`` files at a file, folder or pattern as one table.
+    """Read the ``.parquet`` files at a file, folder or pattern as one table, by default in their stored types.
 
     A column that a part lacks is null in its rows. An unreadable part fails the query unless skipping
     is asked for; rows that come before the damage in such a part then stay.
     """
-    return read_table(spark, path, schema, pathGlobFilter=PARQUET_FILES, ignoreCorruptFiles=skip_unreadable)
+    options = {"pathGlobFilter": PARQUET_FILES, "mergeSchema": True, "ignoreCorruptFiles": skip_unreadable}
+    return read_table(spark, path, schema, **options)
 
 
 def unreadable_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The files that ``scan_parts`` skips in whole or in part, with the rows each still gives.
 
-    Spark only logs what it skips. So this sets the rows that a file's footer promises against the rows
-    that can be decoded, and tells a file without a footer from a sound file without rows.
+    Spark only logs what it skips. So this sets the rows that each file's footer promises against the rows
+    that can be decoded, which also tells a file without a footer from a sound file without rows.
     """
 
-    @F.udf("long", useArrow=True)
-    def footer_rows(content: bytes) -> int | None:
-        try:
-            return pq.read_metadata(pa.BufferReader(content)).num_rows
-        except (pa.ArrowException, OSError):
-            return None
+    def footer_rows(path: str) -> int | None:
+        with open_file(path) as content, suppress(pa.ArrowException, OSError):
+            return pq.read_metadata(content).num_rows
+
+    def read_footers(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (pa.array(map(footer_rows, paths.to_pylist()), pa.int64()) for paths in batches)
 
     file = F.col("_metadata.file_path").alias("file")
-    rows = scan_parts(spark, path, schema, skip_unreadable=True)
     listing = spark.read.format("binaryFile").option("pathGlobFilter", PARQUET_FILES).load(str(path))
+    promised = listing.select(file, F.arrow_udf(read_footers, "long")("path").alias("due"))
+    rows = scan_parts(spark, path, schema, skip_unreadable=True)
     # The hash is of no interest, but Spark has to decode every column to compute it.
-    decoded = F.count_if(F.hash(*rows.columns) >= -(2**31))
-    findings = [
-        listing.select(file),
-        listing.where(F.col("length") <= EMPTY_FILE_BYTES).select(file, footer_rows("content").alias("due")),
-        rows.groupBy(file).agg(F.count("*").alias("due")),
-        rows.groupBy(file).agg(decoded.alias("rows_read")),
-    ]
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), findings)
-        .groupBy("file")
-        .agg(F.max("due").alias("due"), F.coalesce(F.max("rows_read"), F.lit(0)).alias("rows_read"))
-        .where(~F.col("rows_read").eqNullSafe(F.col("due")))
-        .select("file", "rows_read")
-    )
-
-
-def scan_yearly_files(
-    spark: SparkSession, pattern: str, years: Sequence[int], schema: StructType = schemas.NOTIFICATIONS
+    decoded = rows.groupBy(file).agg(F.count_if(F.hash(*rows.columns) >= -(2**31)).alias("rows_read"))
+    compared = promised.join(decoded, "file", "left").fillna({"rows_read": 0})
+    return compared.where(~F.col("rows_read").eqNullSafe(F.col("due"))).select("file", "rows_read")
+
+
+def read_extracts(
+    spark: SparkSession, source: Source, years: Sequence[int] | None = None, assumed_year: int | None = None
 ) -> DataFrame:
-    """Read one extract per year from a path such as ``landing/DENG{year}.parquet``.
+    """Notifications in whatever types they are stored, as ``stack_extracts`` gives them.
 
-    ``source_year`` becomes the year of the file, whatever the dates in it say. An absent year gives no rows.
+    ``source`` is a table, or a path such as ``landing/DENG{year}.parquet`` for one extract per year. Files without
+    ``source_year`` take ``assumed_year``, or else the year in their name if there is one. ``years`` leaves out the
+    extracts of all other years.
     """
-    extracts = []
-    for year in dict.fromkeys(years):
-        try:
-            extract = scan_parts(spark, pattern.replace("{year}", str(year)), schema)
-        except MissingInputError as error:
-            log.info("%s", error)
-        else:
-            extracts.append(extract.withColumn("source_year", F.lit(year)))
-    return stack(spark, extracts, schema)
+    if isinstance(source, DataFrame):
+        extracts = stack_extracts(spark, [source])
+    elif _YEAR in str(source):
+        extracts = tag_years(spark, _yearly_files(spark, str(source), years))
+    else:
+        stored = scan_parts(spark, source)
+        if "source_year" not in map(str.lower, stored.columns):
+            stored = stored.withColumn("source_year", F.lit(assumed_year or _year_in_name(source)))
+        extracts = stack_extracts(spark, [stored])
+    return extracts if years is None else extracts.where(F.col("source_year").isin(list(years)))
+
+
+def stored_columns(spark: SparkSession, source: Source) -> list[str]:
+    """The column names that the files of a source of ``read_extracts`` really have."""
+    is_yearly = isinstance(source, str) and _YEAR in source
+    parts = _yearly_files(spark, source, None).values() if is_yearly else [scan_parts(spark, source)]
+    return list(dict.fromkeys(name for part in parts for name in part.columns))
+
+
+def landed_extracts(spark: SparkSession, source: str) -> dict[int, DataFrame]:
+    """The extracts in a landing folder, or the one extract at ``source``, as stored and by the year in their names.
+
+    An extract is a ``.parquet`` file or a folder of them. Other files are ignored.
+    """
+    if _YEAR in str(source):
+        return _yearly_files(spark, str(source), None)
+    entries = [path for path in files.glob(spark, files.join(source, "[!_.]*")) if _holds_parquet(spark, path)]
+    if files.count(spark, source) and not entries and not files.is_file(spark, source):
+        log.warning("nothing has landed in %s", source)
+        return {}
+    if not any(map(_year_in_name, entries)):
+        extract = scan_parts(spark, source)
+        if not _year_in_name(source):
+            raise ValueError(f"no extract at {source} has a year in its name")
+        return {_year_in_name(source): extract}
+
+    warn_if_any("skipped extracts without a year in their name", [path for path in entries if not _year_in_name(path)])
+    by_year = {}
+    for path in sorted(filter(_year_in_name, entries), key=_year_in_name):
+        if (other := by_year.setdefault(_year_in_name(path), path)) != path:
+            raise ValueError(f"{other} and {path} are of the same year; put the parts of one extract in a folder")
+    return {year: scan_parts(spark, path) for year, path in by_year.items()}
+
+
+def tag_years(spark: SparkSession, extracts: Mapping[int, DataFrame]) -> DataFrame:
+    """Stack extracts with the year of each as ``source_year``, whatever its dates or its own columns say."""
+    return stack_extracts(spark, [rows.withColumn("source_year", F.lit(year)) for year, rows in extracts.items()])
 
 
 def read_forecasts(
@@ -99,3 +131,24 @@ def read_forecasts(
             prediction = first_present(forecast, ("prediction", "cases"), "double", required=True)
             forecasts.append(forecast.withColumns({"model": F.lit(model), "prediction": prediction}))
     return stack(spark, forecasts, schemas.FILED_FORECASTS)
+
+
+def _yearly_files(spark: SparkSession, pattern: str, years: Sequence[int] | None) -> dict[int, DataFrame]:
+    """The extracts of some years, or of all that the pattern finds. An absent year is left out."""
+    if years is None:
+        found = files.glob(spark, pattern.replace(_YEAR, "[0-9]" * 4))
+        years = sorted({int(digits) for path in found for digits in re.findall("(?=([0-9]{4}))", path)})
+    paths = {year: pattern.replace(_YEAR, str(year)) for year in years}
+    return {year: scan_parts(spark, path) for year, path in paths.items() if _holds_parquet(spark, path)}
+
+
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    is_part = path.endswith(".parquet") and any(files.is_file(spark, match) for match in files.glob(spark, path))
+    return is_part or files.count(spark, files.join(path, PARQUET_FILES)) > 0
+
+
+def _year_in_name(path: str) -> int | None:
+    """The year in the last part of a path. The random names that writers give to the parts of a table have none."""
+    name = str(path).rstrip("/").rpartition("/")[2]
+    year = re.search("(?<![0-9])(19|20)[0-9]{2}(?![0-9])", name)
+    return int(year[0]) if year and not re.match("part-|[0-9a-f]{32}", name) else None

@@ -33,6 +33,7 @@ def landing(tmp_path):
     folder = tmp_path / "landing"
     write_file(folder / "good.parquet", extract(2019, 3))
     write_file(folder / "no-rows.parquet", extract(2019, 0))
+    write_file(folder / "no-rows-large.parquet", extract(2019, 0).replace_schema_metadata({"note": "x" * 600_000}))
     write_file(folder / "no-code.parquet", extract(2020, 5).drop_columns("id_mn_resi"))
     sound = Path(write_file(folder / "bad-page.parquet", extract(2021, 7))).read_bytes()
     (folder / "bad-page.parquet").write_bytes(sound[:4] + b"\xff" * 40 + sound[44:])
@@ -49,7 +50,7 @@ def test_ingest_skips_and_reports_years_that_are_absent_or_lack_the_code(spark,
     source, target = str(tmp_path / "DENG{year}.parquet"), tmp_path / "regional"
     result = ingest.ingest_extracts(spark, source, range(2019, 2024), register, str(target))
     assert (result.report["absent_years"], result.report["years_without_code"]) == ([2022], [2020])
-    assert rows_of(result.report["rows_per_year"]) == [(2019, 2), (2023, 1)]
+    assert rows_of(result.report["rows_per_year"]) == [(2019, 2), (2020, 0), (2021, 0), (2022, 0), (2023, 1)]
     assert rows_of(result.report["rows_in_total"]) == [(3,)]
     assert sorted(path.name for path in target.glob("source_year=*")) == ["source_year=2019", "source_year=2023"]
 

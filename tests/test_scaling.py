@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from feverline.operators import lookup
-from feverline.plans import backtests, comparisons, delays, quality, sql, surveillance, weather
-from feverline.sources.keyed_table import KeyedTable
+from feverline.plans import backtests, comparisons, delays, ingest, quality, sql, surveillance, weather
+from feverline.sources.keyed_table import DELETED, KeyedTable
 from tests.made_up import frame, municipality
 from tests.sql_check import assert_same_table, run_sql
 
@@ -62,6 +62,19 @@ def test_year_and_period_filters_reach_the_scan(spark, small_data, plan):
     assert "GreaterThanOrEqual(obs_date,2018-12-26)" in "".join(plan(weather.weather_anomalies(spark, small_data)))
 
 
+@pytest.mark.parametrize("query", [surveillance.municipality_weekly_counts, surveillance.surveillance_summary])
+def test_the_code_of_one_municipality_reaches_the_scan_of_the_extracts(spark, small_data, capsys, query):
+    query(spark, small_data, "100001").explain("formatted")
+    assert re.search(r"PushedFilters: .*StringContains\(id_mn_resi,100001\)", capsys.readouterr().out)
+
+
+def test_the_code_of_one_municipality_reaches_the_scan_of_the_regional_table(spark, awkward_data, plan, monkeypatch):
+    staged = []
+    monkeypatch.setattr(surveillance, "stage", lambda rows, name: staged.append(rows) or rows)
+    surveillance.publish_dashboard_tables(spark, awkward_data, "100001")
+    assert "PushedFilters: [IsNotNull(id_mn_resi), EqualTo(id_mn_resi,100001)]" in "".join(plan(*staged))
+
+
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
@@ -81,6 +94,12 @@ def test_a_register_too_large_to_broadcast_gives_the_same_result(spark, awkward_
     assert_same_table(result, run_sql(awkward_data, sql.statement(query.__name__)))
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_revisions_are_never_dealt_by_year_alone(spark, small_data, plan):
+    lines = plan(ingest.weekly_count_revisions(spark, small_data))
+    assert not re.search(r"hashpartitioning\(source_year#\d+, \d+\)", "".join(lines))
+
+
 @pytest.mark.usefixtures("without_broadcasts")
 def test_identical_rows_of_one_municipality_spread_over_the_tasks_of_a_shuffled_lookup(spark):
     rows = spark.range(64_000, numPartitions=32).select(F.format_string("%06d", F.col("id") * 0).alias("municipality"))
@@ -94,8 +113,8 @@ def test_copies_of_one_stored_key_are_split_when_changes_are_merged_in(spark, tm
     number = F.col("id")
     rows = spark.range(300_000, numPartitions=1).select(F.when(number % 3 == 0, 0).otherwise(number).alias("key"))
     rows = rows.withColumn("value", F.lit("the same"))
-    table = KeyedTable.like(rows, str(tmp_path), ["key"])
+    table = KeyedTable.like(rows, str(tmp_path), ["key"], F.lit(0))
     table.replace(rows)
-    table.upsert(rows.where("key = 1"))
-    per_task = Counter(table.read().select(F.spark_partition_id()).toArrow().column(0).to_pylist())
+    merged = table._merge(table.read(), rows.where("key = 1").withColumn(DELETED, F.lit(False)))
+    per_task = Counter(merged.select(F.spark_partition_id()).toArrow().column(0).to_pylist())
     assert per_task.total() == 300_000 and max(per_task.values()) < 50_000
