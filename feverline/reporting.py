@@ -9,12 +9,16 @@ from typing import TYPE_CHECKING, Any
 
 from pyspark.sql import DataFrame
 
+from feverline.sources.parquet import write_table
+from feverline.sources.workspace import new_path
+
 if TYPE_CHECKING:
     from feverline.models.model import TreeModel
 
 log = logging.getLogger("feverline")
 
-LOGGED_ROWS = 20
+# A table of findings is written whole. Its log line gives its size, its path and this many rows as a preview.
+PREVIEW_ROWS = 20
 
 
 @dataclass(frozen=True)
@@ -44,11 +48,14 @@ def warn_if_any(message: str, finding: DataFrame | list) -> None:
 
 
 def describe(finding: Any) -> str:
-    """One log line for a finding. Of a long table it shows the first rows."""
+    """One log line for a finding, empty if there is nothing to tell. A table is written to the shared folder."""
     if isinstance(finding, list):
         return ", ".join(map(str, finding))
     if not isinstance(finding, DataFrame):
         return str(finding)
-    rows = finding.take(LOGGED_ROWS + 1)
-    lines = [" ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in rows]
-    return "; ".join(lines if len(lines) <= LOGGED_ROWS else [*lines[:LOGGED_ROWS], "..."])
+    path = new_path(finding.sparkSession, "finding")
+    written = write_table(finding, path)
+    if not (preview := written.take(PREVIEW_ROWS)):
+        return ""
+    lines = (" ".join(f"{name}={value}" for name, value in row.asDict().items()) for row in preview)
+    return f"{written.count()} in all, listed in {path} and starting with {'; '.join(lines)}"
