@@ -52,6 +52,7 @@ _OPTION_TYPES: dict[Any, dict[str, Any]] = {
     str | None: {},
     Source: {"metavar": "PATH"},
     Source | None: {"metavar": "PATH"},
+    Sequence[Source]: {"metavar": "PATH", "nargs": "*"},
     int: {"type": int},
     int | None: {"type": int},
     float: {"type": float},

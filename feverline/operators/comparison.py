@@ -5,6 +5,7 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from feverline.columns import Keys
 from feverline.functions.text import whole_number_text
 from feverline.functions.weeks import peak_week, weeks_between
-from feverline.operators.series import in_time_order
+from feverline.operators.series import in_time_order, whole_series
 
 
 def shared_weeks(actual: DataFrame, forecast: DataFrame, keys: Keys) -> DataFrame:
@@ -71,6 +72,29 @@ def own_totals(actual: DataFrame, forecast: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
+def projection_with_totals(history: DataFrame, forecast: DataFrame, actual: DataFrame, keys: Keys) -> DataFrame:
+    """Every week that any of the three has, for the series with a forecast, beside that series' totals and gap."""
+    parts = [
+        history.select(*keys, "week_end", F.col("cases").alias("history_cases")),
+        forecast.select(*keys, "week_end", "prediction"),
+        actual.select(*keys, "week_end", F.col("cases").alias("actual_cases")),
+    ]
+    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    missed = F.col("actual_cases") - F.col("prediction")
+    totals = {
+        "forecast_total": F.sum("prediction"),
+        "actual_total": F.sum("actual_cases"),
+        "shared_weeks": F.count(missed),
+        "gap": F.sum(missed),
+    }
+    return (
+        stacked.groupBy(*keys, "week_end")
+        .agg(*[F.max(name).alias(name) for name in ("history_cases", "prediction", "actual_cases")])
+        .withColumns({name: total.over(whole_series(keys)) for name, total in totals.items()})
+        .where(F.col("forecast_total").isNotNull())
+    )
+
+
 def model_totals(forecasts: DataFrame, keys: Keys) -> DataFrame:
     """Each model's expected cases with the horizon they cover, since horizons differ between models."""
     return forecasts.groupBy(*keys, "model").agg(

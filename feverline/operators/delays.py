@@ -10,6 +10,8 @@ from feverline.columns import Keys
 from feverline.functions.dates import parse_day
 from feverline.functions.weeks import add_weeks, weeks_between
 from feverline.operators.cases import with_weeks
+from feverline.operators.features import CaseMemory
+from feverline.operators.series import fill_weeks, in_time_order
 
 
 def with_entry_day(notifications: DataFrame) -> DataFrame:
@@ -62,6 +64,14 @@ def completeness(notifications: DataFrame, keys: Keys, ages: Sequence[int] = (0,
     )
 
 
+def series_as_known(notifications: DataFrame, keys: Keys, memory: CaseMemory) -> DataFrame:
+    """Gap-free final ``cases``, with case features from only what had been entered by the Sunday before each week."""
+    weeks = fill_weeks(completeness(notifications, keys, range(memory.weeks)), keys).fillna(0)
+    newest_first = [F.lag(f"known_{age}", age + 1).over(in_time_order(keys)) for age in range(memory.weeks)]
+    features = (value.alias(name) for name, value in memory.from_counts(newest_first).items())
+    return weeks.select(*keys, "week_end", "cases", *features)
+
+
 def nowcast(
     notifications: DataFrame, keys: Keys, report_day: date, recent_weeks: int = 8, mature_weeks: int = 26
 ) -> DataFrame:

@@ -39,13 +39,14 @@ class CaseMemory:
     def over_series(self, keys: Keys) -> dict[str, Column]:
         """The features of each row of a gap-free series; null until enough weeks have passed."""
         window = in_time_order(keys)
-        return self._features([F.lag("cases", k).over(window) for k in range(1, self.weeks + 1)])
+        return self.from_counts([F.lag("cases", k).over(window) for k in range(1, self.weeks + 1)])
 
     def after(self, values: Column) -> dict[str, Column]:
         """The features of the week that follows an array of values in time order."""
-        return self._features([F.element_at(values, -k) for k in range(1, self.weeks + 1)])
+        return self.from_counts([F.element_at(values, -k) for k in range(1, self.weeks + 1)])
 
-    def _features(self, newest_first: list[Column]) -> dict[str, Column]:
+    def from_counts(self, newest_first: list[Column]) -> dict[str, Column]:
+        """The features of a week from the counts of the ``weeks`` before it."""
         lags = [newest_first[k - 1].cast("double") for k in self.lags]
         means = [sum(newest_first[1:n], newest_first[0]) / n for n in self.means]
         return dict(zip(self.names, lags + means, strict=True))

@@ -1,4 +1,4 @@
-"""Forecasts on file against the cases that were notified."""
+"""Forecasts, fresh or on file, against the cases that were notified."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,12 +6,15 @@ from feverline.columns import BY_REGION, CLIMATE_LABEL, HISTORY_LABEL
 from feverline.operators import comparison, evaluation
 from feverline.operators.cases import weeks_with_cases
 from feverline.operators.series import before, within
+from feverline.plans.features import history_features
+from feverline.plans.forecasts import forecast_from_history
 from feverline.plans.inputs import Inputs
 from feverline.plans.surveillance import build_actuals, regional_actuals
 from feverline.reporting import JobResult, finish
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources.landing import read_forecasts
-from feverline.sources.parquet import Source
+from feverline.sources.parquet import Source, read_table
+from feverline.sources.workspace import new_path
 
 
 def compare_forecasts(
@@ -35,6 +38,33 @@ def total_forecasts(spark: SparkSession, history_forecast: Source, climate_forec
     return finish("forecast totals", comparison.model_totals(read_forecasts(spark, sources, True), BY_REGION))
 
 
+def review_forecast(
+    spark: SparkSession,
+    forecast: Source,
+    features: Source,
+    extract: Source,
+    municipalities: Source,
+    season: Season = DEFAULT_SEASON,
+) -> JobResult:
+    """Set a written forecast between the history in its feature table and the year's extract. Nothing is trained.
+
+    Each region's rows also carry both season totals, and the ``gap`` of cases missed over the weeks that both cover.
+    """
+    predicted = read_forecasts(spark, {HISTORY_LABEL: forecast})
+    history = before(read_table(spark, features), season.start)
+    actual = build_actuals(spark, extract, municipalities, season.year).table
+    table = comparison.projection_with_totals(history, predicted, actual, BY_REGION)
+    return finish("forecast review", table, gaps=comparison.shared_totals(actual, predicted, BY_REGION))
+
+
+def validate_fresh_forecast(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
+    """A history forecast made afresh and read back, between the weeks it came from and those that really followed."""
+    data, features = Inputs(spark, data_dir), history_features(spark, data_dir, season)
+    forecast = new_path(spark, "history-forecast")
+    forecast_from_history(spark, features, forecast, season=season)
+    return review_forecast(spark, forecast, features, data.notifications(), data.municipalities(), season).table
+
+
 def line_up(actual: DataFrame, forecasts: DataFrame, season: Season) -> DataFrame:
     """The actual weeks of the forecast year beside both models' predictions, in order of region and week."""
     weeks = within(actual, season.start, season.end)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feverline.columns import BY_MUNICIPALITY, BY_REGION, Keys
+from feverline.columns import BY_MUNICIPALITY, BY_REGION, MEASURES, Keys
 from feverline.functions.numbers import denoise
 from feverline.models.model import TreeModel
 from feverline.models.settings import (
@@ -20,11 +20,26 @@ from feverline.models.training import fit
 from feverline.operators import recursion, splits
 from feverline.operators.cases import weekly_series
 from feverline.operators.comparison import predicted_peaks
-from feverline.operators.features import CLIMATE_FEATURES, CLIMATE_MEMORY, HISTORY_FEATURES, HISTORY_MEMORY, CaseMemory
-from feverline.operators.scenarios import WEATHER_SCENARIOS, Scenario, under_scenarios, with_bands
+from feverline.operators.features import (
+    CLIMATE_FEATURES,
+    CLIMATE_MEMORY,
+    HISTORY_FEATURES,
+    HISTORY_MEMORY,
+    WEATHER_LAGS,
+    CaseMemory,
+)
+from feverline.operators.scenarios import (
+    WEATHER_SCENARIOS,
+    Scenario,
+    coverage_of_bands,
+    under_scenarios,
+    with_bands,
+    with_normal_weather,
+)
 from feverline.operators.series import before
 from feverline.plans.features import climate_features, history_features, municipality_climate_features
 from feverline.plans.inputs import Inputs, audited_tally, history_rows
+from feverline.plans.surveillance import regional_actuals
 from feverline.reporting import JobResult, finish, warn_if_any
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources.parquet import Source, read_table, write_table
@@ -98,6 +113,31 @@ def forecast_from_climate(
     )
 
 
+def forecast_from_normals(
+    spark: SparkSession,
+    features: Source,
+    target: str,
+    keys: Keys = BY_REGION,
+    season: Season = DEFAULT_SEASON,
+    settings: Boosting = CLIMATE_BOOSTING,
+) -> JobResult:
+    """Train the climate model and write a forecast of every week of the season under each series' usual weather.
+
+    Nothing from the forecast year is used, so this can run before it begins.
+    """
+    rows = read_table(spark, features)
+    usual = with_normal_weather(before(rows, season.start), keys, season.start, season.end)
+    model = fit(before(rows, season.start), keys, CLIMATE_FEATURES, settings)
+    predicted = model.forecast(recursion.supplied_outlooks(usual, keys, CLIMATE_MEMORY, season.start), CLIMATE_MEMORY)
+    shown = (*keys, "week_end", *MEASURES, *WEATHER_LAGS, *CLIMATE_MEMORY.names, "prediction")
+    return finish(
+        "preseason forecast",
+        write_table(predicted.select(*shown), target),
+        model,
+        too_short_to_forecast=_too_short(rows, keys, CLIMATE_MEMORY, season.start),
+    )
+
+
 def project_history(
     spark: SparkSession,
     regional: Source,
@@ -147,9 +187,12 @@ def history_forecast(spark: SparkSession, data_dir: str, season: Season = DEFAUL
     return forecast_from_history(spark, features, target, season=season).table
 
 
-def early_stopping_curve(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
+def early_stopping_curve(
+    spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON, settings: Boosting = POOLED_HISTORY_BOOSTING
+) -> DataFrame:
     """Fitting and validation error of one history model for all regions, tree by tree until it stops."""
-    return trace_early_stopping(spark, history_features(spark, data_dir, season), season=season).table
+    features = history_features(spark, data_dir, season)
+    return trace_early_stopping(spark, features, season=season, settings=settings).table
 
 
 def climate_forecast(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
@@ -161,6 +204,12 @@ def climate_forecast(spark: SparkSession, data_dir: str, season: Season = DEFAUL
     return forecast_from_climate(spark, features, target, season=season).table
 
 
+def preseason_climate_forecast(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
+    """The climate forecast before the season's weather is known, from each region's usual weather for each week."""
+    features, target = climate_features(spark, data_dir, season), new_path(spark, "preseason-forecast")
+    return forecast_from_normals(spark, features, target, season=season).table
+
+
 def municipality_climate_forecast(
     spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON
 ) -> DataFrame:
@@ -204,7 +253,7 @@ def outbreak_potential_bands(
     """The climate forecast between a ``lower`` and an ``upper`` band, for planning the worst plausible season.
 
     The last history years are each forecast in the same way, by models that saw only the years before. The
-    bands are as wide as it would have taken to hold the share ``coverage`` of those weeks.
+    bands are as wide as it would have taken to hold the share ``coverage`` of those weeks, quarter by quarter.
     """
     if replayed_seasons < 1:
         raise ValueError("the bands need at least one replayed season")
@@ -219,6 +268,16 @@ def outbreak_potential_bands(
     return with_bands(predicted.where(year == season.year), past, BY_REGION, coverage)
 
 
+def band_coverage(
+    spark: SparkSession, data_dir: str, coverage: float = 0.9, season: Season = DEFAULT_SEASON
+) -> DataFrame:
+    """How often the actual weeks fell inside the forecast bands, per region and by how far ahead they lay."""
+    bands = outbreak_potential_bands(spark, data_dir, coverage, season=season)
+    weeks = coverage_of_bands(bands, regional_actuals(spark, data_dir, season), BY_REGION)
+    overall = weeks.agg(F.avg(F.col("inside").cast("double")).alias("reached"), F.lit(coverage).alias("aimed_at"))
+    return finish("band coverage", weeks, coverage=overall).table
+
+
 def recursive_history_projection(
     spark: SparkSession,
     data_dir: str,

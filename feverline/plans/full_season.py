@@ -1,6 +1,6 @@
 """A season from raw tables to the final comparison, as one run that can be stopped and resumed."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,11 @@ from feverline.plans.features import build_climate_features, build_history_featu
 from feverline.plans.forecasts import forecast_from_climate, forecast_from_history
 from feverline.plans.ingest import ingest_extracts
 from feverline.plans.inputs import Inputs
+from feverline.plans.weather import merge_responses
 from feverline.reporting import JobResult, finish
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources import files
-from feverline.sources.parquet import fingerprint, read_table, write_table
+from feverline.sources.parquet import Source, fingerprint, read_table, write_table
 from feverline.sources.workspace import new_path
 
 # Left in a stage's folder once it is complete, stating what it was made from.
@@ -76,6 +77,32 @@ def run_season(
     return finish("season", read_table(spark, comparison), stages_run=ran)
 
 
+def update_season(
+    spark: SparkSession,
+    municipalities: Source,
+    output: str,
+    responses: Sequence[Source] = (),
+    extracts: Sequence[Source] = (),
+    initial_weather: Source | None = None,
+    season: Season = DEFAULT_SEASON,
+) -> JobResult:
+    """Take deliveries of weather responses and of extracts into the tables under ``output``, in the order given.
+
+    The climate feature table is then rebuilt from the stored weather and cases alone. ``initial_weather`` fills the
+    weather table with the first delivery. A delivery that is repeated changes nothing.
+    """
+    weather_daily, rejects, regional, features = (
+        files.join(output, name)
+        for name in ("weather_daily", "rejected_responses", "regional_notifications", "climate_features")
+    )
+    for number, delivery in enumerate(responses, 1):
+        set_aside = files.join(rejects, f"delivery={number}")
+        merge_responses(spark, delivery, municipalities, weather_daily, set_aside, initial_weather)
+    for delivery in extracts:
+        ingest_extracts(spark, delivery, None, municipalities, regional)
+    return build_climate_features(spark, regional, weather_daily, municipalities, features, season=season)
+
+
 def season_run(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
     """Each region's actual weeks of the forecast year beside two forecasts made afresh from the raw tables."""
     inputs = map(Inputs(spark, data_dir).path, ("notifications", "municipalities", "weather_daily"))

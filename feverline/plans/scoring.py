@@ -7,8 +7,9 @@ from feverline.columns import BY_REGION, Keys
 from feverline.models.model import TreeModel
 from feverline.models.settings import QUICK_BOOSTING, Boosting
 from feverline.models.training import fit
-from feverline.operators.evaluation import errors
-from feverline.operators.features import HISTORY_FEATURES, history_table
+from feverline.operators.delays import series_as_known
+from feverline.operators.evaluation import compare_predictions, errors
+from feverline.operators.features import HISTORY_FEATURES, HISTORY_MEMORY, history_table
 from feverline.operators.series import before, count_rows, since
 from feverline.plans.inputs import Inputs
 from feverline.reporting import JobResult, finish
@@ -48,3 +49,23 @@ def score_current_weeks(spark: SparkSession, data_dir: str, season: Season = DEF
     model = new_path(spark, "history-model")
     store_history_model(spark, features, model, season=season)
     return score_weeks(spark, model, features, season=season).table
+
+
+def late_entry_backtest(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
+    """What late data entry costs: each new week predicted from the final counts, and from those known as it began.
+
+    The model is that of ``score_current_weeks``, trained on final counts. The ``known_`` columns are the lags and
+    means of the cases that had been entered by the Sunday before the week.
+    """
+    as_known = stage(series_as_known(Inputs(spark, data_dir).monitored(), BY_REGION, HISTORY_MEMORY), "known-weeks")
+    final = history_table(as_known, BY_REGION)
+    model = fit(before(final, season.start), BY_REGION, HISTORY_FEATURES, QUICK_BOOSTING)
+
+    scored = model.predict(since(final, season.start), BY_REGION, "final_prediction")
+    scored = scored.drop("cases", *HISTORY_MEMORY.names).join(as_known, [*BY_REGION, "week_end"])
+    known = [F.col(name).alias(name.replace("cases", "known")) for name in HISTORY_MEMORY.names]
+    scored = model.predict(scored, BY_REGION, "known_prediction").select(
+        *BY_REGION, "week_end", "cases", *known, "final_prediction", "known_prediction"
+    )
+    table, overall = compare_predictions(scored, BY_REGION, ("final", "known"))
+    return finish("late entry backtest", table, model, errors=overall).table

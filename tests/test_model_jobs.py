@@ -3,20 +3,23 @@
 import math
 from collections import defaultdict
 from dataclasses import replace
+from datetime import timedelta
 from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
 
-from feverline.columns import BY_REGION
+from feverline.columns import BY_REGION, MEASURES
 from feverline.models.settings import POOLED_HISTORY_BOOSTING, QUICK_BOOSTING
 from feverline.operators.evaluation import errors
 from feverline.operators.features import CLIMATE_MEMORY, HISTORY_FEATURES, HISTORY_MEMORY, WEATHER_LAGS
+from feverline.operators.scenarios import with_bands
 from feverline.operators.series import before, since, within
 from feverline.operators.splits import final_role
-from feverline.plans import backtests, features, forecasts, scoring, surveillance
+from feverline.plans import backtests, comparisons, features, forecasts, scoring, sql, surveillance
 from feverline.plans.inputs import Inputs
 from tests.made_up import day, rows_of, sundays
+from tests.sql_check import run_sql
 
 WEEK = ("health_region", "week_end")
 NEW_YEAR = day("2024-01-01")
@@ -52,6 +55,12 @@ def assert_beats_the_training_mean(scored, training, column="prediction"):
     assert fmean(abs(row.cases - row[column]) for row in rows) < 0.75 * naive
 
 
+def assert_mae_is_that_of_each_region(scored, kind):
+    for rows in by_series(scored).values():
+        mae = fmean(abs(row.cases - row[f"{kind}_prediction"]) for row in rows)
+        assert [row[f"{kind}_mae"] for row in rows] == pytest.approx([mae] * len(rows))
+
+
 def assert_feeds_back(forecast, training, memory, key="health_region"):
     past, predicted = by_series(training, key), by_series(forecast, key)
     for place, rows in predicted.items():
@@ -89,6 +98,25 @@ def test_the_withheld_year_does_not_reach_the_model(spark, history):
     assert rows_of(first.table, *WEEK, "prediction") == rows_of(second.table, *WEEK, "prediction")
 
 
+def test_a_region_without_test_weeks_changes_no_importance(spark, history):
+    ended = before(history, day("2023-01-01")).withColumn("health_region", F.concat("health_region", F.lit(" ended")))
+    plain, extended = (
+        backtests.run_holdout_backtest(spark, rows, settings=QUICK_BOOSTING).report["most_used_features"]
+        for rows in (history, history.union(ended))
+    )
+    assert rows_of(plain, "feature", "splits") == rows_of(extended, "feature", "splits")
+
+
+def test_pooled_and_regional_models_are_scored_on_the_same_weeks(spark, sample_data, history):
+    settings = replace(POOLED_HISTORY_BOOSTING, trees=12, rate=0.3, patience=3)
+    scored = backtests.pooled_backtest(spark, sample_data, settings=settings)
+    assert rows_of(scored, *WEEK, "cases") == rows_of(since(history, day("2023-01-01")), *WEEK, "cases")
+    assert scored.where("pooled_prediction != regional_prediction").count() > 0
+    for kind in ("pooled", "regional"):
+        assert_beats_the_training_mean(scored, before(history, day("2023-01-01")), f"{kind}_prediction")
+        assert_mae_is_that_of_each_region(scored, kind)
+
+
 def test_each_region_stops_at_its_own_number_of_trees(spark, sample_data, history):
     scored = backtests.per_region_backtest(spark, sample_data)
     assert_beats_the_training_mean(scored, before(history, day("2023-01-01")))
@@ -137,6 +165,35 @@ def test_placeholder_counts_change_no_forecast(spark, climate, climate_forecast,
     assert rows_of(forecast.table) == rows_of(climate_forecast)
 
 
+def test_the_preseason_forecast_runs_on_normal_weather(spark, awkward_data):
+    forecast = forecasts.preseason_climate_forecast(spark, awkward_data)
+    training = before(features.climate_features(spark, awkward_data), NEW_YEAR)
+    past, predicted = by_series(training), by_series(forecast)
+    assert set(predicted) == {region for region, rows in past.items() if len(rows) >= 8}
+    assert_feeds_back(forecast, training, CLIMATE_MEMORY)
+
+    def weather(rows, week, measure):
+        same_week = [row for row in rows if row.week_end.isocalendar().week == week.isocalendar().week]
+        return fmean(row[measure] for row in [row for row in same_week if row.week_end == week] or same_week or rows)
+
+    looks_back = {name: (name, 0) for name in MEASURES} | WEATHER_LAGS
+    for region, rows in predicted.items():
+        assert [row.week_end for row in rows] == sundays("2024-01-07", 52)
+        for row in rows:
+            due = [weather(past[region], row.week_end - timedelta(weeks=n), name) for name, n in looks_back.values()]
+            assert [row[name] for name in looks_back] == pytest.approx(due)
+
+
+def test_a_fresh_forecast_is_read_back_between_history_and_actuals(spark, sample_data, history):
+    review = comparisons.validate_fresh_forecast(spark, sample_data)
+    sources = {
+        "history_cases": rows_of(before(history, NEW_YEAR), *WEEK, "cases"),
+        "prediction": rows_of(forecasts.history_forecast(spark, sample_data), *WEEK, "prediction"),
+        "actual_cases": rows_of(surveillance.regional_actuals(spark, sample_data), *WEEK, "cases"),
+    }
+    assert {name: rows_of(review.dropna(subset=name), *WEEK, name) for name in sources} == sources
+
+
 def test_one_model_forecasts_every_municipality(spark, sample_data):
     table = features.municipality_climate_features(spark, sample_data)
     forecast, training = forecasts.municipality_climate_forecast(spark, sample_data), before(table, NEW_YEAR)
@@ -163,6 +220,32 @@ def test_the_bands_hold_about_the_promised_share_of_the_real_season(spark, sampl
     assert 0.85 < fmean(row.lower <= row.cases <= row.upper for row in weeks) < 0.98
 
 
+def test_each_quarter_of_the_horizon_has_its_own_bands(spark):
+    misses = [(1, 9.0, 19), (13, 9.0, 4), (14, 9.0, 39), (52, 9.0, 1)]
+    past = spark.createDataFrame(misses, "step int, prediction double, cases int")
+    ahead = spark.createDataFrame([(NEW_YEAR, n, 19.0) for n in (2, 26, 27, 53)], ["week_end", "step", "prediction"])
+    bands = rows_of(with_bands(ahead, past, [], 0.9), "step", F.round("lower", 9), F.round("upper", 9))
+    assert bands == [(2, 9, 39), (26, 19, 79), (27, 3, 79), (53, 3, 19)]
+
+
+def test_band_coverage_gives_the_share_inside_per_region_horizon_and_group(spark, sample_data, climate_forecast):
+    weeks = forecasts.band_coverage(spark, sample_data).collect()
+    actual = {row[:2]: row.cases for row in surveillance.regional_actuals(spark, sample_data).collect()}
+    due = {
+        (region, row.week_end): (step, math.ceil(step / 13), actual[region, row.week_end], row.prediction)
+        for region, rows in by_series(climate_forecast).items()
+        for step, row in enumerate(rows, 1)
+        if (region, row.week_end) in actual
+    }
+    assert {row[:2]: row[2:6] for row in weeks} == due
+    groups = {"region": ["health_region"], "horizon": ["horizon"], "group": ["health_region", "horizon_group"]}
+    for name, keys in groups.items():
+        for row in weeks[::7]:
+            peers = [other for other in weeks if all(other[key] == row[key] for key in keys)]
+            share = fmean(peer.lower_band <= peer.cases <= peer.upper_band for peer in peers)
+            assert row[f"{name}_coverage"] == pytest.approx(share) == fmean(peer.inside for peer in peers)
+
+
 def test_feature_rankings(spark, sample_data):
     of_history = backtests.history_feature_importance(spark, sample_data).collect()
     of_climate = forecasts.climate_feature_importance(spark, sample_data).collect()
@@ -194,6 +277,42 @@ def test_the_learning_curve_ends_at_the_last_allowed_tree_while_it_still_falls(s
     assert measured == pytest.approx({"fit": fit_rmse[-1], "validate": valid_rmse[-1]}, rel=1e-6)
 
 
+def test_the_learning_curve_ends_when_the_patience_runs_out(spark, sample_data):
+    settings = replace(POOLED_HISTORY_BOOSTING, trees=64, rate=0.5, patience=3)
+    curve = forecasts.early_stopping_curve(spark, sample_data, settings=settings)
+    numbers, _, valid_rmse, is_best = zip(*rows_of(curve), strict=True)
+    best = valid_rmse.index(min(valid_rmse)) + 1
+    assert numbers == tuple(range(1, best + 4)) and is_best == tuple(number == best for number in numbers)
+
+
+def test_the_settings_search_marks_the_lowest_mean_error(spark, sample_data):
+    trials = backtests.model_settings_search(spark, sample_data, trees=2)
+    assert rows_of(trials, "tree_depth", "sample_percent", "valid_year") == [
+        (depth, percent, year) for depth in (5, 6) for percent in (80, 100) for year in (2021, 2022, 2023)
+    ]
+    ranked = rows_of(trials.groupBy("tree_depth", "sample_percent", "is_best").avg("mae"), "avg(mae)", "is_best")
+    assert [is_best for _, is_best in ranked] == [True, False, False, False]
+
+
+def test_late_entries_lower_the_known_lags_and_the_predictions(spark, sample_data):
+    scored = scoring.late_entry_backtest(spark, sample_data)
+    final = rows_of(scoring.score_current_weeks(spark, sample_data), *WEEK, "cases", "prediction")
+    assert rows_of(scored, *WEEK, "cases", "final_prediction") == final
+
+    entries = defaultdict(list)
+    dated = "SELECT health_region, week_end, entered_on FROM case_rows WHERE entered_on >= notified_on"
+    for case in run_sql(sample_data, sql.with_shared_terms(dated)).to_pylist():
+        entries[case["health_region"], case["week_end"]].append(case["entered_on"])
+    rows = scored.collect()
+    for row in rows:
+        earlier = [entries[row.health_region, row.week_end - timedelta(weeks=back)] for back in range(1, 9)]
+        known = [sum(entered <= row.week_end - timedelta(weeks=1) for entered in week) for week in earlier]
+        assert row[3:10] == (*known[:4], known[7], fmean(known[:4]), fmean(known))
+    assert fmean(row.known_prediction for row in rows) < fmean(row.final_prediction for row in rows)
+    for kind in ("final", "known"):
+        assert_mae_is_that_of_each_region(scored, kind)
+
+
 def test_a_stored_model_scores_the_current_weeks(spark, sample_data):
     scored, observed = scoring.score_current_weeks(spark, sample_data), Inputs(spark, sample_data).series()
     assert rows_of(scored, *WEEK, "cases") == rows_of(since(observed, NEW_YEAR))
@@ -211,6 +330,11 @@ def test_a_stored_model_scores_the_current_weeks(spark, sample_data):
         forecasts.early_stopping_curve,
         forecasts.municipality_climate_forecast,
         forecasts.outbreak_potential_bands,
+        forecasts.band_coverage,
+        forecasts.preseason_climate_forecast,
+        backtests.pooled_backtest,
+        comparisons.validate_fresh_forecast,
+        scoring.late_entry_backtest,
         scoring.score_current_weeks,
     ],
 )
