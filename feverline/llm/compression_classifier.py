@@ -10,6 +10,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -31,17 +32,16 @@ class CompressionClassifier:
     """Two dictionaries, and the logistic curve that turns the margin between them into a probability."""
 
     dictionaries: Dictionaries
-    slope: float
-    intercept: float
+    curve: tuple[float, float, float]
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is good. A null or empty text has a margin of zero."""
+        """The probability that a whole text is good. A null or empty text gets that of no evidence either way."""
 
         def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             compressors = _compressors(self.dictionaries)
             for texts in batches:
                 margins = np.array([_margin(text.as_py(), compressors) for text in texts], np.float64)
-                yield pa.array(_logistic(self.slope * margins + self.intercept))
+                yield pa.array(_logistic(_evidence(margins, pc.binary_length(texts).to_numpy()) @ self.curve))
 
         return F.arrow_udf(probabilities, "double")(text_bytes(text))
 
@@ -75,10 +75,9 @@ def train_classifier(
             _train_dictionaries([row for row in excerpts if row.fold != fold], dictionary_bytes)
             for fold in range(_FOLDS)
         ]
-        scored = examples.mapInArrow(partial(_blind_margins, blind=blind), "label int, margin double").collect()
-
-    slope, intercept = _calibrate(*np.array(sorted(scored), np.float64).reshape(-1, 2).T, label_counts)
-    return CompressionClassifier(_train_dictionaries(excerpts, dictionary_bytes), slope, intercept)
+        scored = examples.mapInArrow(partial(_blind_margins, blind=blind), "label int, margin double, size int")
+        curve = _calibrate(*np.array(sorted(scored.collect()), np.float64).reshape(-1, 3).T, label_counts)
+    return CompressionClassifier(_train_dictionaries(excerpts, dictionary_bytes), curve)
 
 
 def _chunks(text: bytes) -> list[bytes]:
@@ -101,6 +100,12 @@ def _margin(text: bytes, compressors: Sequence[zstandard.ZstdCompressor]) -> flo
     return (bad - good) / max(len(text), 1)
 
 
+def _evidence(margins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The inputs of the curve. The margin of a short text is mostly noise, so it counts for less."""
+    trust = np.sqrt(sizes / (sizes + float(_CHUNK_BYTES)))
+    return np.stack([trust * margins, trust, np.ones_like(trust)], axis=1)
+
+
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         owners, picked = [], []
@@ -129,28 +134,31 @@ def _blind_margins(batches: Iterator[pa.RecordBatch], blind: Sequence[Dictionari
     compressors = [_compressors(dictionaries) for dictionaries in blind]
     for batch in batches:
         margins = [_margin(text.as_py(), compressors[fold.as_py()]) for text, fold in zip(batch["text"], batch["fold"])]
-        yield pa.record_batch({"label": batch["label"], "margin": pa.array(margins, pa.float64())})
+        sizes = pc.binary_length(batch["text"]).cast(pa.int32())
+        yield pa.record_batch({"label": batch["label"], "margin": pa.array(margins, pa.float64()), "size": sizes})
 
 
-def _calibrate(labels: np.ndarray, margins: np.ndarray, label_counts: dict[int, int]) -> tuple[float, float]:
+def _calibrate(
+    labels: np.ndarray, margins: np.ndarray, sizes: np.ndarray, label_counts: dict[int, int]
+) -> tuple[float, float, float]:
     """Platt scaling by damped Newton steps. The softened targets keep the slope finite on separable examples."""
     n_good, n_bad = np.sum(labels == 1), np.sum(labels == 0)
     if not n_good or not n_bad:
-        return 0.0, float(np.log((n_good + 1) / (n_bad + 1)))
+        return 0.0, 0.0, float(np.log((n_good + 1) / (n_bad + 1)))
     targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     weights = np.where(labels == 1, label_counts[1] / n_good, label_counts[0] / n_bad)
-    inputs = np.stack([margins, np.ones_like(margins)], axis=1)
+    inputs = _evidence(margins, sizes)
 
     def loss(curve: np.ndarray) -> float:
         return weights @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
 
-    curve = np.zeros(2)
+    curve = np.zeros(3)
     for _ in range(50):
         fitted = _logistic(inputs @ curve)
         hessian = inputs.T @ (inputs * (weights * fitted * (1 - fitted))[:, None])
         step = np.linalg.pinv(hessian) @ inputs.T @ (weights * (fitted - targets))
         curve = min((curve - share * step for share in (0, 1, 1 / 4, 1 / 16, 1 / 64)), key=loss)
-    return float(curve[0]), float(curve[1])
+    return tuple(curve.tolist())
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
