@@ -22,6 +22,19 @@ from feverline.sources.workspace import new_path
 # A document passes the classifier from this probability of being good.
 MIN_QUALITY = 0.3
 
+# What ``warc_round_trip`` returns, in DuckDB SQL over a view ``pages``.
+WARC_RECORDS_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS payload FROM pages),
+grouped AS (
+    SELECT *, if(strlen(payload) >= 100, nullif(min(page_id) OVER (PARTITION BY payload), page_id), NULL) AS refers_to
+    FROM payloads
+)
+SELECT
+    page_id, strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM grouped
+"""
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1,024 tokens."""

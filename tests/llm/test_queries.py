@@ -5,7 +5,10 @@ import zlib
 from collections import Counter
 from itertools import accumulate
 
+import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -20,6 +23,7 @@ from tests.llm.test_neighbours import exhaustive
 from tests.llm.test_quality import BASE, base_statistics
 from tests.llm.test_repeated_spans import by_counting_windows
 from tests.llm.test_tokens import BYTES, WORDS, plain_ids
+from tests.sql_check import assert_same_table
 
 
 def table(folder, name, *columns):
@@ -58,10 +62,11 @@ def test_near_duplicate_groups(spark, small_data, texts):
     assert bag(queries.near_duplicate_groups(spark, small_data)) == all_pairs_groups(texts, 85)
 
 
-def test_warc_round_trip(spark, small_data):
-    pages = [(page_id, html.encode()) for page_id, html in table(small_data, "pages", "page_id", "html")]
-    expected = Counter((page_id, len(html), hashlib.sha256(html).hexdigest()) for page_id, html in pages)
-    assert bag(queries.warc_round_trip(spark, small_data), "page_id", "payload_bytes", "payload_digest") == expected
+def test_warc_round_trip(spark, small_data, tmp_path):
+    sample = pq.read_table(f"{small_data}/pages.parquet")
+    pages = pa.concat_tables([sample, sample.set_column(0, "page_id", pc.negate(pc.add(sample["page_id"], 1)))[::3]])
+    pq.write_table(pages, tmp_path / "pages.parquet")
+    assert_same_table(queries.warc_round_trip(spark, str(tmp_path)), pa.table(duckdb.sql(queries.WARC_RECORDS_SQL)))
 
 
 def test_repeated_passages(spark, small_data, texts):
