@@ -19,7 +19,8 @@ _SALTS = 64
 def row_key(row_id: str, *content: str) -> Column:
     """A never-null ``KEY`` that sorts by id. Two rows share it only if both id and content agree."""
     high = F.coalesce(F.col(row_id).cast("long"), F.lit(NO_ID))
-    return F.struct(high.alias("high"), F.xxhash64(*content).alias("low"))
+    # With the very type of a stored key, joins need no cast, which would make Spark shuffle the rows once more.
+    return F.struct(high, F.xxhash64(*content)).cast(KEY)
 
 
 def text_bytes(text: Column | str) -> Column:

@@ -70,7 +70,8 @@ def _with_spans(docs: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     strings = docs.select(key, F.lit(1).cast("long").alias("copies"), text_bytes("text").alias("body"))
     with Scratch(docs.sparkSession, "repeats") as scratch:
         spans = stage(_merge(_spans(strings, length, length * 3 // 4, anchor_bytes, scratch)), "repeated-spans")
-    rows = docs.select(key, F.struct("*").alias("row")).join(spans, "key", "left")
+    # Spans grow with the corpus and compress so well that their size on disk is no reason to broadcast them.
+    rows = docs.select(key, F.struct("*").alias("row")).join(spans.hint("merge"), "key", "left")
     return rows.select("row", F.coalesce("spans", F.array()).alias("spans"))
 
 
