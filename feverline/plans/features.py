@@ -85,7 +85,7 @@ def update_history_features(
 
     compared = ["cases", *features.HISTORY_MEMORY.names]
     changes = stage(revisions.row_changes(table.read(), due, keys, compared), "feature-changes")
-    if not changes.isEmpty():
+    if table.is_unfinished() or not changes.isEmpty():
         table.upsert(changes.withColumn(DELETED, F.col("status") == revisions.REMOVED))
     current = table.read().join(changes.select(*keys, "status"), keys, "left").fillna({"status": revisions.SAME})
     return finish("feature update", current, changes=count_rows(changes, ["status"]))

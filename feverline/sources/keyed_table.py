@@ -52,6 +52,10 @@ class KeyedTable:
     def exists(self) -> bool:
         return files.is_file(self.spark, files.join(self.path, "_SUCCESS"))
 
+    def is_unfinished(self) -> bool:
+        """Whether an upsert was stopped while it put its sections in place. Any later upsert completes it."""
+        return files.is_file(self.spark, files.join(self.path, UNPUBLISHED, "_SUCCESS"))
+
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. A key may repeat; a later upsert replaces all its rows."""
         write_table(self._with_section(rows.select(*self.schema.names)), self.path, partition_by=[SECTION])
@@ -60,7 +64,7 @@ class KeyedTable:
         """Add, replace or delete one row per key. ``rows`` is evaluated once, and its written copy is returned."""
         require_table_folder(self.spark, self.path)
         unpublished = files.join(self.path, UNPUBLISHED)
-        if files.is_file(self.spark, files.join(unpublished, "_SUCCESS")):
+        if self.is_unfinished():
             self._publish(self.spark.read.parquet(unpublished))
 
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)

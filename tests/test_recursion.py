@@ -79,7 +79,7 @@ def test_rule_and_horizon_are_parameters_of_the_projection(spark, awkward_data):
 
 
 def test_bands_scale_with_the_forecast_by_the_factors_of_past_misses(spark):
-    past = weekly(spark, a=[4] * 10 + [9] * 10 + [39] * 10).withColumn("prediction", F.lit(9.0))
+    past = weekly(spark, a=[4] * 10 + [9] * 10 + [39] * 10).withColumns({"prediction": F.lit(9.0), "step": F.lit(1)})
     forecast = weekly(spark, a=[0.0, 99.0]).withColumnRenamed("cases", "prediction").withColumn("step", F.lit(1))
     quiet, outbreak = rows_of(with_bands(forecast, past, PLACE, 0.9), "lower", "prediction", "upper")
     assert (quiet, outbreak) == (pytest.approx((0, 0, 3)), pytest.approx((49, 99, 399)))
