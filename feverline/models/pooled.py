@@ -74,7 +74,8 @@ def validator(
     def validate(settings: Boosting) -> Trial:
         fitted = _regressor(settings, settings.trees).fit(fitting)
         curve = fitted.evaluateEachIteration(validating.withColumn("label", F.col("cases").cast("double")), "absolute")
-        return Trial(fitted.transform(validating).agg(mae).first()[0], curve[(3 * len(curve) - 1) // 4] - curve[-1])
+        after_three_quarters = curve[max(3 * len(curve) // 4 - 1, 0)]
+        return Trial(fitted.transform(validating).agg(mae).first()[0], after_three_quarters - curve[-1])
 
     return validate
 
