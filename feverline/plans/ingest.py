@@ -18,7 +18,7 @@ from feverline.reporting import JobResult, finish, warn_if_any
 from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources import schemas
 from feverline.sources.landing import landed_extracts, read_extracts, scan_parts, tag_years, unreadable_parts
-from feverline.sources.parquet import Source, file_count, read_table, write_table, write_years
+from feverline.sources.parquet import Source, file_count, read_table, stored_years, write_table, write_years
 from feverline.sources.workspace import new_path, stage
 
 DENGUE = "DENG"
@@ -41,9 +41,12 @@ def ingest_extracts(
     stay for later jobs to sort out.
     """
     extracts = read_extracts(spark, source, years)
-    skipped = {} if years is None else _unusable_years(extracts, years, F.col("id_mn_resi"))
     rows = regional_rows(extracts, read_table(spark, municipalities, schemas.MUNICIPALITIES))
+    earlier_years = stored_years(spark, target)
     stored = write_years(rows, target, keep_other_years, order=["id_mn_resi"])
+    # A year that this load has added needs no second look at its extract.
+    doubtful = set(years or ()) - (stored_years(spark, target) - earlier_years)
+    skipped = {} if years is None else _unusable_years(extracts, sorted(doubtful), F.col("id_mn_resi"))
     if file_count(stored):
         # Years from earlier loads may have columns that this one lacks.
         everything = read_table(spark, target, mergeSchema=True)
@@ -185,7 +188,8 @@ def union_drifted_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unusable_years(extracts: DataFrame, years: Sequence[int], code: Column) -> dict[str, list[int]]:
     """Warn about requested years that cannot give rows. One row is collected per requested year."""
-    coded_rows = {row.source_year: row.coded_rows for row in extract_census(extracts, code).collect()}
+    census = extract_census(extracts.where(F.col("source_year").isin(list(years))), code)
+    coded_rows = {row.source_year: row.coded_rows for row in census.collect()}
     absent = sorted(set(years) - set(coded_rows))
     without_code = sorted(year for year, count in coded_rows.items() if count == 0)
     warn_if_any("skipped years without an extract", absent)

@@ -76,6 +76,11 @@ def write_years(rows: DataFrame, path: str, keep_other_years: bool = True, order
     return _read_back(rows, path).select(*map(quoted, rows.columns))
 
 
+def stored_years(spark: SparkSession, path: str) -> set[int]:
+    """The years that ``write_years`` has stored at a path. No file is opened."""
+    return {int(folder.rpartition("=")[2]) for folder in files.glob(spark, files.join(path, "source_year=[0-9]*"))}
+
+
 def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A text that changes when a file of these tables is added, removed or rewritten. No file is opened."""
     for path in paths:
