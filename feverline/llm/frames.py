@@ -13,7 +13,8 @@ KEY = "struct<high: bigint, low: bigint>"
 # Stands for a null id wherever ids are ordered, which puts such rows last.
 NO_ID = 2**63 - 1
 
-_SALTS = 64
+# Ways in which the rows of one key are split.
+_SALTS = 4096
 
 
 def row_key(row_id: str, *content: str) -> Column:
@@ -49,17 +50,23 @@ def with_group_totals(
 ) -> DataFrame:
     """Add aggregates of its group to every row, like a window but without gathering a group in one task.
 
-    Rows are salted by ``spread_by``. A group notes the salts that it uses in a bit mask and its totals are copied to
-    just those, so small groups pay nothing for the protection of large ones. Groups that fail ``having`` are dropped.
+    Rows are salted by ``spread_by``. A group notes the salts that it uses and its totals are copied to just those, so
+    small groups pay little for the protection of large ones. Groups that fail ``having`` are dropped.
     ``rows`` is evaluated twice, and ``key`` must not be null.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    salt_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("_salt"))
-    groups = salted.groupBy(key).agg(F.bit_or(salt_bit).alias("_mask"), *(v.alias(k) for k, v in totals.items()))
+    salted = _salted(rows, spread_by)
+    aggregates = (total.alias(name) for name, total in totals.items())
+    groups = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"), *aggregates)
     if having is not None:
         groups = groups.where(having)
-    salts = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda salt: F.getbit("_mask", salt) == 1)
-    return salted.join(groups.select(key, F.explode(salts).alias("_salt"), *totals), [key, "_salt"]).drop("_salt")
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+
+
+def salted_join(rows: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join in which one key may hold any share of ``rows``, which is evaluated twice."""
+    salted = _salted(rows, spread_by)
+    copies = other.join(salted.select(key, "_salt").distinct(), key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def with_running_total(
@@ -80,3 +87,7 @@ def with_running_total(
     totals = bucketed.groupBy(*cell).agg(F.sum(value).alias(name))
     offsets = totals.withColumn(name, before(F.col(name), group, ["_bucket"]))
     return bucketed.join(offsets, cell).withColumn(name, F.col(name) + before(value, cell, order)).drop("_bucket")
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))

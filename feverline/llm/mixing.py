@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from feverline.llm.frames import NON_SPACE, SPACE, quotient, row_key, with_running_total, words
 from feverline.llm.storage import Scratch, stage
+from feverline.operators.lookup import lookup
 
 _GOLDEN_STEP = (sqrt(5) - 1) / 2
 
@@ -68,9 +69,10 @@ def plan_mix(
         totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
         sources = stage(_quotas(totals, weight, budget, max_epochs, block_words), "mix-sources")
 
-        named = sources.withColumnRenamed("source", "name")
-        rows = sizes.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
-        rows = rows.withColumn("draw", F.xxhash64("key", F.lit(seed)))
+        # Inside a struct, null is equal to itself.
+        name = F.struct("source")
+        rows = lookup(sizes.withColumn("name", name), sources.withColumn("name", name).drop("source"), "name")
+        rows = rows.drop("name").withColumn("draw", F.xxhash64("key", F.lit(seed)))
         bucket = F.pmod("draw", F.ceil(F.sqrt("source_rows")))
         order = ["draw", "key"]
         shuffled = with_running_total(rows, "words_before", F.col("size"), ["source_rank"], bucket, order)

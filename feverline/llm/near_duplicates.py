@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from feverline.llm.arrays import bounded_batches, digests, offsets_of
 from feverline.llm.components import connected_components
-from feverline.llm.frames import KEY, NO_ID, quotient, row_key, text_bytes, with_group_totals
+from feverline.llm.frames import KEY, NO_ID, quotient, row_key, salted_join, text_bytes, with_group_totals
 from feverline.llm.storage import Scratch, stage
 from feverline.llm.superminhash import band_keys, membership_bits, shingle_sets, signatures
 
@@ -93,9 +93,7 @@ def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
     spare_bands = similarity.spare_bands()
     texts = docs.select(row_key("doc_id", "text").alias("node"), text_bytes("text").alias("text"))
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
-        sketches = texts.mapInArrow(partial(_sketch, similarity=similarity), _SKETCHES)
-        digest = F.when(F.col("n_shingles") > 0, F.col("digest")).otherwise(F.col("node"))
-        sketches = scratch.stage(sketches.withColumn("digest", digest), "sketches")
+        sketches = scratch.stage(texts.mapInArrow(partial(_sketch, similarity=similarity), _SKETCHES), "sketches")
         by_set = sketches.where(F.col("n_shingles") > 0).groupBy("digest")
         distinct = scratch.stage(by_set.agg(F.min("node").alias("node"), F.first("buckets").alias("buckets")), "sets")
 
@@ -109,9 +107,9 @@ def _roots(docs: DataFrame, similarity: Similarity) -> DataFrame:
         if not visits.isEmpty():
             groups = connected_components(groups.union(_links_away(grouped, visits, similarity, scratch)), scratch)
 
-        rows = with_group_totals(sketches.drop("buckets"), "digest", ["node"], first=F.min("node"))
-        rows = rows.join(groups.withColumnRenamed("node", "first"), "first", "left")
-        return stage(rows.select("node", "n_shingles", F.coalesce("root", "first").alias("root")), "duplicate-groups")
+        roots = distinct.join(groups, "node", "left").select("digest", F.coalesce("root", "node").alias("root"))
+        rows = salted_join(sketches, roots, "digest", ["node"], "left")
+        return stage(rows.select("node", "n_shingles", F.coalesce("root", "node").alias("root")), "duplicate-groups")
 
 
 def _shared_buckets(sets: DataFrame, spare_bands: int) -> DataFrame:
@@ -153,11 +151,11 @@ def _visits(grouped: DataFrame, scratch: Scratch) -> DataFrame:
     cells = postings.groupBy("bucket", "block", "root").count()
     is_open = (F.min("block") < F.max("block")) & (F.min("root") < F.max("root"))
     buckets = cells.groupBy("bucket").agg(F.max(F.struct("count", "root")).root.alias("main"), is_open.alias("is_open"))
-    members = postings.join(scratch.stage(buckets.where("is_open"), "open-buckets"), "bucket")
+    members = scratch.stage(salted_join(postings, buckets.where("is_open"), "bucket", ["node"]), "members")
 
     outsiders = members.where(F.col("root") != F.col("main")).select("bucket", "node", F.col("block").alias("own"))
-    hosts = members.select("bucket", "block").distinct()
-    return outsiders.join(hosts, "bucket").where(F.col("block") != F.col("own")).select("node", "block").distinct()
+    invited = salted_join(outsiders, members.select("bucket", "block").distinct(), "bucket", ["node"])
+    return invited.where(F.col("block") != F.col("own")).select("node", "block").distinct()
 
 
 def _links_away(grouped: DataFrame, visits: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feverline.llm.arrays import bounded_batches, byte_buffer, digests
 from feverline.llm.burrows_wheeler import repeated_windows
-from feverline.llm.frames import KEY, let, row_key, text_bytes, with_group_totals
+from feverline.llm.frames import KEY, let, row_key, salted_join, text_bytes, with_group_totals
 from feverline.llm.minimizers import cut_segments
 from feverline.llm.storage import Scratch, stage
 
@@ -91,7 +91,7 @@ def _spans(strings: DataFrame, length: int, slack: int, anchor_bytes: int, scrat
         found = found.union(scratch.stage(_spans(crowded, length, slack // 8, anchor_bytes, scratch), "spans"))
 
     places = shared.select("key", "digest", F.col("begin").alias("origin"))
-    located = places.join(found.withColumnRenamed("key", "digest"), "digest")
+    located = salted_join(places, found.withColumnRenamed("key", "digest"), "digest", ["key", "origin"])
     return located.select("key", *((F.col("origin") + F.col(side)).alias(side) for side in ("begin", "end")))
 
 

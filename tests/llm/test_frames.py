@@ -5,7 +5,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from feverline.llm.components import connected_components
-from feverline.llm.frames import with_group_totals, with_running_total
+from feverline.llm.frames import salted_join, with_group_totals, with_running_total
 from feverline.llm.storage import Scratch
 
 
@@ -17,6 +17,19 @@ def test_group_totals_reach_every_row_without_gathering_a_hot_group(spark):
     assert all("_salt" in line for line in plan.splitlines() if "SortMergeJoin" in line)
 
 
+def test_a_salted_join_deals_a_hot_key_over_all_tasks(spark):
+    rows = spark.range(6000).withColumn("key", F.when(F.col("id") < 5000, -1).otherwise(F.col("id"))).hint("merge")
+    other = spark.createDataFrame([(-1, "a"), (-1, "b"), (5000, "c"), (7, "unused")], "key long, value string")
+    joined = salted_join(rows, other, "key", ["id"], "left").withColumn("task", F.spark_partition_id())
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        found = joined.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert Counter(row.value for row in found) == {"a": 5000, "b": 5000, "c": 1, None: 999}
+    assert max(Counter(row.task for row in found).values()) < len(found) / 6
+
+
 def test_running_totals_continue_across_buckets(spark):
     rows = spark.range(200).withColumn("group", F.col("id") % 3)
     summed = with_running_total(rows, "before", F.col("id"), ["group"], F.floor(F.col("id") / 17), ["id"])
