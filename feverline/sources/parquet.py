@@ -37,7 +37,7 @@ def read_table(
     """
     if isinstance(source, DataFrame):
         return source
-    if files.count(spark, files.join(source, UNPUBLISHED, "_SUCCESS")):
+    if not files.is_file(spark, source) and files.count(spark, files.join(source, UNPUBLISHED, "_SUCCESS")):
         raise ValueError(f"a merge into {source} has not finished; if it was stopped, run it again")
     reader = spark.read.option("ignoreCorruptFiles", False).options(**options)
     try:
