@@ -45,7 +45,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         keys |= positions
         keys.sort()
 
-        suffixes = (keys & (1 << position_bits) - 1).view(np.int64)
+        suffixes = (keys & (2**position_bits - 1)).view(np.int64)
         keys >>= position_bits
         classes = np.cumsum(keys[1:] != keys[:-1], dtype=np.uint32)
         highest, depth = int(classes.max(initial=0)), depth * fields

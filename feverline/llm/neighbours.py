@@ -90,6 +90,7 @@ def _copy_to_each(rows: DataFrame, other: DataFrame, name: str) -> DataFrame:
     """One copy of each row for every part of the other side that has vectors of its length."""
     last = other.groupBy("dimension").agg(F.max(name).alias("last"))
     copies = _by_length(rows, last).withColumn(name, F.explode(F.sequence(F.lit(0), "last"))).drop("last")
+    # Both sides of the cogroup derive from both tables, so Spark needs fresh columns to tell them apart.
     return copies.toDF(*copies.columns)
 
 

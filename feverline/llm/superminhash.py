@@ -1,4 +1,4 @@
-"""Word shingles, SuperMinHash signatures (Ertl, 2017) and exact linking for one batch of texts."""
+"""Word shingles, SuperMinHash signatures (Ertl, 2017) and bit sets for one batch of texts."""
 
 from itertools import pairwise
 
@@ -55,12 +55,14 @@ def signatures(elements: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarra
         rows = np.arange(len(seeds)) * slots
         for rank in range(slots):
             draws = scramble(seeds + rank * _GAMMA % 2**64)
-            picked = rows + rank + ((draws >> _FRACTION_BITS) * (slots - rank) >> 64 - _FRACTION_BITS).astype(np.intp)
-            offers = rank << _FRACTION_BITS | draws & (1 << _FRACTION_BITS) - 1
+            # One Fisher-Yates step: the high bits pick among the slots that are left, the low ones are the fraction.
+            ahead = ((draws >> _FRACTION_BITS) * (slots - rank)) >> (64 - _FRACTION_BITS)
+            picked = rows + rank + ahead.astype(np.intp)
+            offers = (rank << _FRACTION_BITS) | (draws & (2**_FRACTION_BITS - 1))
             np.minimum.at(minima.ravel(), owners * slots + shuffles[picked], offers)
             shuffles[picked] = shuffles[rows + rank]
 
-            is_open = minima[lowest : highest + 1].max(axis=1) >> _FRACTION_BITS > rank
+            is_open = (minima[lowest : highest + 1].max(axis=1) >> _FRACTION_BITS) > rank
             going_on = is_open[owners - lowest]
             seeds, owners, rows = seeds[going_on], owners[going_on], rows[going_on]
             if not len(seeds):
