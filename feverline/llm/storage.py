@@ -10,7 +10,13 @@ from feverline.sources.workspace import new_path
 
 # Rows may be megabytes long, so sizes are checked after each one and row groups stay small enough to read at once.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_WHILE_WRITING = {
+    # A written table ends the lineage, so its shuffle files can go at once rather than at some later collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time. A larger batch would only wait in several buffers on both sides.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 class Scratch:
@@ -37,14 +43,15 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, path: str) -> DataFrame:
-    """A written table ends the lineage, so its shuffle files can go at once rather than at some later collection."""
     settings = rows.sparkSession.conf
-    earlier = settings.get(_DROP_SHUFFLE_FILES, None)
-    settings.set(_DROP_SHUFFLE_FILES, True)
+    earlier = {name: settings.get(name, None) for name in _WHILE_WRITING}
     try:
+        for name, value in _WHILE_WRITING.items():
+            settings.set(name, value)
         return write_table(rows, path, **_TABLE_OPTIONS)
     finally:
-        if earlier is None:
-            settings.unset(_DROP_SHUFFLE_FILES)
-        else:
-            settings.set(_DROP_SHUFFLE_FILES, earlier)
+        for name, value in earlier.items():
+            if value is None:
+                settings.unset(name)
+            else:
+                settings.set(name, value)

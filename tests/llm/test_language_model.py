@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from feverline.llm import storage
 from feverline.llm.hidden_markov import HiddenMarkov, expected_counts, initial_model, log10_likelihoods
 from feverline.llm.language_model import score_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
@@ -67,6 +68,13 @@ def test_counts_and_base_scores_of_odd_rows(spark, everything_held_out):
     assert_unigram_figures(scored, rows, lambda n: everything_held_out or (n is not None and n % 3 == 0))
 
 
+def test_counts_do_not_depend_on_how_rows_are_batched(spark, monkeypatch):
+    monkeypatch.setitem(storage._WHILE_WRITING, "spark.sql.execution.arrow.maxBytesPerBatch", "1k")
+    rows = [(n, prose(n, n)) for n in range(120)]
+    scored = score_documents(documents(spark, rows), F.col("doc_id") % 3 == 0, iterations=1).collect()
+    assert_unigram_figures(scored, rows, lambda n: n % 3 == 0)
+
+
 def test_states_learn_what_unigrams_cannot(spark):
     draw = random.Random(0)
     topics = [[f"{topic}{n}" for n in range(30)] for topic in "abc"]
