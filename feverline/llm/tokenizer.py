@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from feverline.llm.arrays import binary_column, bounded_batches, byte_buffer
 
 _BATCH_BYTES = 4 << 20
-_CACHED_WORDS = 1_000_000
+_CACHE_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -39,6 +40,8 @@ def encode_documents(
     for batch in bounded_batches(batches, "text", _BATCH_BYTES):
         ids, offsets = state["encoder"].encode(batch["text"])
         yield batch["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        # Each batch leaves an outgrown copy of the cache behind, which the allocator would hold on to.
+        pa.default_memory_pool().release_unused()
 
 
 class WordCachingEncoder:
@@ -56,7 +59,7 @@ class WordCachingEncoder:
         described = json.loads(definition)
         self._starts_word = _word_starting_bytes(described)
         self._separator = next(_separators(described), None) if self._starts_word.any() else None
-        self._known: dict[bytes, bytes] = {}
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts end to end, and the offsets of the texts among them."""
@@ -68,21 +71,24 @@ class WordCachingEncoder:
         cuts = np.flatnonzero(is_cut)
 
         words = binary_column(data, cuts).dictionary_encode()
-        distinct = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = byte_buffer(pa.array(distinct, pa.large_binary()).take(words.indices))
+        ids, word_offsets = byte_buffer(self._look_up(words.dictionary).take(words.indices))
         return ids.view("<u4"), word_offsets[np.searchsorted(cuts, text_offsets)] // 4
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[first : first + _WORDS_PER_CALL]
-            has_room = len(self._known) < _CACHED_WORDS
-            for place, ids in zip(places, self._encode_apart([words[place] for place in places])):
-                found[place] = ids
-                if has_room and len(words[place]) <= 32:
-                    self._known[words[place]] = ids
-        return found
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The cache is probed against them, so it needs no hash table of its own."""
+        places = pc.index_in(self._known_words, words)
+        rows = np.full(len(words), -1)
+        rows[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        missing = np.flatnonzero(rows < 0)
+        rows[missing] = len(self._known_words) + np.arange(len(missing))
+
+        new_words = words.take(missing)
+        calls = (new_words[first : first + _WORDS_PER_CALL] for first in range(0, len(missing), _WORDS_PER_CALL))
+        encoded = [ids for call in calls for ids in self._encode_apart(call.to_pylist())]
+        all_ids = pa.concat_arrays([self._known_ids, pa.array(encoded, pa.large_binary())])
+        if self._known_words.nbytes + self._known_ids.nbytes < _CACHE_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), all_ids
+        return all_ids.take(rows)
 
     def _encode_apart(self, words: list[bytes]) -> list[bytes]:
         """Special tokens are split off before any other step, so words that one of them joins are encoded apart.

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
-from feverline.llm import stream_vbyte
+from feverline.llm import stream_vbyte, tokenizer
 from feverline.llm.packing import assemble_sequences, fullest_multiset, pack_documents, plan_sequences
 from feverline.llm.queries import tokenizer_file
 from feverline.llm.token_files import read_token_files, write_token_files
@@ -53,6 +53,13 @@ def test_word_by_word_encoding_equals_that_of_whole_texts(name, texts):
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain_ids(name, text) for text in texts]
 
 
+def test_a_full_cache_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(tokenizer, "_CACHE_BYTES", 1000)
+    limited = WordCachingEncoder(Path(tokenizer_file(BYTES)).read_text())
+    for text in (prose(1, 600), prose(2, 600), prose(1, 900)):
+        assert limited.encode(pa.array([text.encode()]))[0].tolist() == plain_ids(BYTES, text)
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     definition = json.loads(library(BYTES).to_str()) | {"normalizer": {"type": "Prepend", "prepend": "_"}}
     ids, _ = WordCachingEncoder(json.dumps(definition)).encode(pa.array([b"one two three"]))
