@@ -1,8 +1,10 @@
 """Exact corpus-wide counts for every token of every text, with a vocabulary of any size.
 
 Texts are coded in blocks, each against a vocabulary of its own. A block sends its distinct words with their counts to
-the shards that own them, and each shard answers with the totals. So the most frequent word weighs one entry per block,
-and no task and no broadcast holds the vocabulary.
+the shards that own them, and each shard answers with the totals. No task and no broadcast holds the vocabulary.
+
+A frequent word stands in every block. So that its shard does not grow with the corpus, very many blocks form teams.
+A team pools its counts, asks for the totals in the same way as a block, and relays them to its members.
 """
 
 from collections.abc import Iterator
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feverline.llm.arrays import (
+    Words,
     binary_column,
     bounded_batches,
     byte_buffer,
@@ -24,7 +27,7 @@ from feverline.llm.arrays import (
     offsets_of,
     single_rows,
 )
-from feverline.llm.frames import text_bytes
+from feverline.llm.frames import quotient, text_bytes
 from feverline.llm.storage import Scratch
 
 # Every word belongs to a class: a rare word to that of its ending, and a frequent word to one that it seldom shares.
@@ -36,13 +39,16 @@ _FREQUENT_COUNT = 5
 
 _BLOCK_BYTES = 8 << 20
 _ENTRIES_PER_SHARD = 500_000
+# A shard hears of one word about this many times at most.
+_TEAM_SIZE = 1024
 # Words are stored joined by spaces. No word holds white space, so a line feed can stand for the end of a text.
 _END = b"\n"
 
 _BLOCKS = """doc_id array<long>, held_out array<boolean>, n_tokens array<long>, codes binary,
     words binary, counts binary, n_entries long, train_tokens long"""
 _QUESTIONS = "shard long, block long, entries binary, words binary, counts binary"
-_ANSWERS = "block long, entries binary, totals binary, classes binary, masses array<long>"
+_POOLED = "block long, words binary, counts binary, n_entries long"
+_ANSWERS = "block long, entries binary, totals binary, classes binary"
 
 
 @dataclass(frozen=True)
@@ -67,17 +73,12 @@ def count_words(docs: DataFrame, held_out: Column, scratch: Scratch) -> CountedC
     )
     blocks = texts.mapInArrow(_code_blocks, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
     blocks = scratch.stage(blocks, "blocks")
-    entries, train_tokens = (total or 0 for total in blocks.agg(F.sum("n_entries"), F.sum("train_tokens")).first())
+    sizes = blocks.agg(F.count("*"), F.sum("n_entries"), F.sum("train_tokens")).first()
+    n_blocks, entries, train_tokens = (size or 0 for size in sizes)
 
-    shards = max(docs.sparkSession.sparkContext.defaultParallelism, entries // _ENTRIES_PER_SHARD)
     frequent = max(_FREQUENT_COUNT, _FREQUENT_SHARE * train_tokens)
-    questions = blocks.select("block", "words", "counts").mapInArrow(partial(_ask, shards=shards), _QUESTIONS)
-    answers = questions.groupBy("shard").applyInArrow(lambda shard: _answer(shard, frequent), _ANSWERS)
-    answers = scratch.stage(answers, "answers")
-
-    masses = np.zeros(CLASSES, np.int64)
-    for word_class, mass in answers.select(F.posexplode("masses")).where("col > 0").groupBy("pos").sum("col").collect():
-        masses[word_class] = mass
+    askers = blocks.withColumn("member", F.xxhash64("block"))
+    answers, masses = _exchange(askers, n_blocks, entries, "<i4", frequent, scratch)
     by_block = answers.groupBy("block").agg(F.collect_list(F.struct("entries", "totals", "classes")).alias("answers"))
     answered = blocks.select("block", "doc_id", "held_out", "n_tokens", "codes").join(by_block, "block")
     return CountedCorpus(answered, train_tokens, masses)
@@ -85,9 +86,38 @@ def count_words(docs: DataFrame, held_out: Column, scratch: Scratch) -> CountedC
 
 def counted_tokens(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For a batch of one block: the vocabulary entry of each token, and the training count and class of each entry."""
-    entries, totals, classes = map(_joined, block["answers"].flatten().flatten(), ("<i4", "<i8", "<u2"))
-    in_order = np.argsort(entries)
-    return _joined(block["codes"], "<i4"), totals[in_order], classes[in_order]
+    return _joined(block["codes"], "<i4"), *_in_entry_order(*block["answers"].flatten().flatten())
+
+
+def _exchange(
+    askers: DataFrame, members: int, entries: int, count_type: str, frequent: float, scratch: Scratch
+) -> tuple[DataFrame, np.ndarray]:
+    """The ``_ANSWERS`` to rows of ``block``, ``member``, ``words`` and ``counts``, and the class masses.
+
+    No word stands twice in the rows of one member.
+    """
+    teams = max(1, -(-members // _TEAM_SIZE))
+    shards = -(-max(askers.sparkSession.sparkContext.defaultParallelism, entries // _ENTRIES_PER_SHARD) // teams)
+    in_teams = askers.select("block", F.pmod("member", F.lit(teams)).alias("team"), "words", "counts")
+    questions = in_teams.mapInArrow(partial(_ask, shards=shards, count_type=count_type), _QUESTIONS).groupBy("shard")
+    if teams == 1:
+        with_masses = f"{_ANSWERS}, masses array<long>"
+        answers = questions.applyInArrow(lambda shard: _answer(shard, count_type, frequent), with_masses)
+        answers = scratch.stage(answers, "answers")
+        return answers.drop("masses"), _summed_masses(answers)
+
+    pooled = scratch.stage(questions.applyInArrow(lambda shard: _pool(shard, count_type), _POOLED), "pooled")
+    (pooled_entries,) = pooled.agg(F.sum("n_entries")).first()
+    pooled = pooled.withColumn("member", quotient(F.col("block"), shards))
+    totals, masses = _exchange(pooled, teams, pooled_entries, "<i8", frequent, scratch)
+    return scratch.stage(questions.cogroup(totals.groupBy("block")).applyInArrow(_relay, _ANSWERS), "relayed"), masses
+
+
+def _summed_masses(answers: DataFrame) -> np.ndarray:
+    masses = np.zeros(CLASSES, np.int64)
+    for word_class, mass in answers.select(F.posexplode("masses")).where("col > 0").groupBy("pos").sum("col").collect():
+        masses[word_class] = mass
+    return masses
 
 
 def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +140,7 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], shards: int, count_type: str) -> Iterator[pa.RecordBatch]:
     for block in single_rows(batches):
         words = _split(block["words"]).flatten()
         owner = (hashes(words) % shards).astype(np.min_scalar_type(shards))
@@ -119,37 +149,75 @@ def _ask(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBa
         offsets = offsets_of(sizes)
         yield pa.record_batch(
             {
-                "shard": asked.astype(np.int64),
+                "shard": block["team"][0].as_py() * shards + asked.astype(np.int64),
                 "block": pa.repeat(block["block"][0], len(asked)),
                 "entries": binary_column(entries, offsets),
                 "words": pc.binary_join(pa.ListArray.from_arrays(offsets, words.take(entries)), b" "),
-                "counts": binary_column(_joined(block["counts"], "<i4")[entries], offsets),
+                "counts": binary_column(_joined(block["counts"], count_type)[entries], offsets),
             }
         )
 
 
-def _answer(shard: pa.Table, frequent: float) -> pa.Table:
+def _answer(shard: pa.Table, count_type: str, frequent: float) -> pa.Table:
     """Answer each block. The first answer also carries the shard's part of the class masses."""
-    asked = _split(shard["words"].combine_chunks())
-    words = asked.flatten().dictionary_encode()
-    codes, offsets = words.indices.to_numpy(), asked.offsets.to_numpy()
-    totals = np.bincount(codes, _joined(shard["counts"].combine_chunks(), "<i4")).astype(np.int64)
-
-    endings = pc.binary_slice(words.dictionary, -_ENDING_BYTES, 2**31)
-    own_class = ENDING_CLASSES + (hashes(words.dictionary) >> 32) % (CLASSES - ENDING_CLASSES)
+    words = _asked_words(shard)
+    totals = _totals(shard, words, count_type)
+    endings = pc.binary_slice(words.vocabulary, -_ENDING_BYTES, 2**31)
+    own_class = ENDING_CLASSES + (hashes(words.vocabulary) >> 32) % (CLASSES - ENDING_CLASSES)
     classes = np.where(totals >= frequent, own_class, hashes(endings) % ENDING_CLASSES).astype("<u2")
     masses = np.bincount(classes, totals + (totals > 0), CLASSES).astype(np.int64)
+    in_first_row = pa.ListArray.from_arrays([0] + [CLASSES] * shard.num_rows, masses)
+    return _replies(shard, words, totals, classes).append_column("masses", in_first_row)
+
+
+def _pool(shard: pa.Table, count_type: str) -> pa.Table:
+    """A team's shard as one block. Sorting the questions gives its words the order in which ``_relay`` finds them."""
+    shard = shard.sort_by("block")
+    words = _asked_words(shard)
+    return pa.table(
+        {
+            "block": shard["shard"][:1],
+            "words": pc.binary_join(pa.ListArray.from_arrays([0, len(words.vocabulary)], words.vocabulary), b" "),
+            "counts": [_totals(shard, words, count_type).tobytes()],
+            "n_entries": [len(words.vocabulary)],
+        }
+    )
+
+
+def _relay(shard: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer each block with what its team has been told."""
+    shard = shard.sort_by("block")
+    told = _in_entry_order(*(answers[name].combine_chunks() for name in ("entries", "totals", "classes")))
+    return _replies(shard, _asked_words(shard), *told)
+
+
+def _asked_words(shard: pa.Table) -> Words:
+    asked = _split(shard["words"].combine_chunks())
+    encoded = asked.flatten().dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), asked.value_lengths().to_numpy())
+
+
+def _totals(shard: pa.Table, words: Words, count_type: str) -> np.ndarray:
+    return np.bincount(words.codes, _joined(shard["counts"].combine_chunks(), count_type)).astype("<i8")
+
+
+def _replies(shard: pa.Table, words: Words, totals: np.ndarray, classes: np.ndarray) -> pa.Table:
+    offsets = offsets_of(words.lengths)
     return pa.table(
         {
             "block": shard["block"],
             "entries": shard["entries"],
-            "totals": binary_column(totals[codes], offsets),
-            "classes": binary_column(classes[codes], offsets),
-            "masses": pa.ListArray.from_arrays([0] + [CLASSES] * shard.num_rows, masses),
+            "totals": binary_column(totals[words.codes], offsets),
+            "classes": binary_column(classes[words.codes], offsets),
         }
     )
 
 
+def _in_entry_order(entries: pa.Array, totals: pa.Array, classes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    in_order = np.argsort(_joined(entries, "<i4"))
+    return _joined(totals, "<i8")[in_order], _joined(classes, "<u2")[in_order]
+
+
 def _split(joined_words: pa.Array) -> pa.ListArray:
     return pc.split_pattern(joined_words.cast(pa.binary()), b" ")
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feverline.llm import storage
+from feverline.llm import storage, word_counts
 from feverline.llm.hidden_markov import HiddenMarkov, expected_counts, initial_model, log10_likelihoods
 from feverline.llm.language_model import score_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_of
@@ -75,6 +75,21 @@ def test_counts_do_not_depend_on_how_rows_are_batched(spark, monkeypatch):
     assert_unigram_figures(scored, rows, lambda n: n % 3 == 0)
 
 
+def test_teams_of_teams_give_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(word_counts, "_BLOCK_BYTES", 3000)
+    rows = [*ODD_ROWS[:10], *((n, prose(n, n)) for n in range(20, 120))]
+    docs, held_out = documents(spark, rows), F.col("doc_id") % 3 == 0
+    direct = score_documents(docs, held_out, iterations=0).collect()
+
+    members, exchange = [], word_counts._exchange
+    monkeypatch.setattr(word_counts, "_TEAM_SIZE", 3)
+    monkeypatch.setattr(word_counts, "_exchange", lambda *given: members.append(given[1]) or exchange(*given))
+    relayed = score_documents(docs, held_out, iterations=0).collect()
+    assert len(members) >= 3
+    assert_unigram_figures(relayed, rows, lambda n: n % 3 == 0)
+    assert sorted(relayed) == sorted(direct)
+
+
 def test_states_learn_what_unigrams_cannot(spark):
     draw = random.Random(0)
     topics = [[f"{topic}{n}" for n in range(30)] for topic in "abc"]
