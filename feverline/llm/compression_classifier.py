@@ -1,6 +1,8 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better.
 
-Texts are compressed in chunks, since a dictionary helps only until a text has become its own best context.
+Texts are compressed in chunks, since a dictionary helps only until a text has become its own best context. Neither
+dictionary helps with noise or with a few words repeated, so the calibration also weighs how far a text's compressed
+size is from what is usual for good text.
 """
 
 import zlib
@@ -10,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -29,10 +30,14 @@ Dictionaries = tuple[bytes, bytes]
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries, and the logistic curve that turns the margin between them into a probability."""
+    """Two dictionaries, and the logistic curve that turns the margin between them into a probability.
+
+    ``usual_ratio`` is the share of its size to which the median good example was compressed.
+    """
 
     dictionaries: Dictionaries
-    curve: tuple[float, float, float]
+    usual_ratio: float
+    curve: tuple[float, ...]
 
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is good. A null or empty text gets that of no evidence either way."""
@@ -40,8 +45,8 @@ class CompressionClassifier:
         def probabilities(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             compressors = _compressors(self.dictionaries)
             for texts in batches:
-                margins = np.array([_margin(text.as_py(), compressors) for text in texts], np.float64)
-                yield pa.array(_logistic(_evidence(margins, pc.binary_length(texts).to_numpy()) @ self.curve))
+                sizes = np.array([_sizes(text.as_py(), compressors) for text in texts], np.float64).reshape(-1, 3)
+                yield pa.array(_logistic(_evidence(sizes, self.usual_ratio) @ self.curve))
 
         return F.arrow_udf(probabilities, "double")(text_bytes(text))
 
@@ -75,9 +80,10 @@ def train_classifier(
             _train_dictionaries([row for row in excerpts if row.fold != fold], dictionary_bytes)
             for fold in range(_FOLDS)
         ]
-        scored = examples.mapInArrow(partial(_blind_margins, blind=blind), "label int, margin double, size int")
-        curve = _calibrate(*np.array(sorted(scored.collect()), np.float64).reshape(-1, 3).T, label_counts)
-    return CompressionClassifier(_train_dictionaries(excerpts, dictionary_bytes), curve)
+        measured = examples.mapInArrow(partial(_blind_sizes, blind=blind), "label int, sizes array<long>").collect()
+    figures = np.array(sorted([row.label, *row.sizes] for row in measured), np.float64).reshape(-1, 4)
+    usual_ratio, curve = _calibrate(figures[:, 0], figures[:, 1:], label_counts)
+    return CompressionClassifier(_train_dictionaries(excerpts, dictionary_bytes), usual_ratio, curve)
 
 
 def _chunks(text: bytes) -> list[bytes]:
@@ -93,17 +99,26 @@ def _compressors(dictionaries: Dictionaries) -> list[zstandard.ZstdCompressor]:
     ]
 
 
-def _margin(text: bytes, compressors: Sequence[zstandard.ZstdCompressor]) -> float:
-    """The bytes that the good dictionary saves over the bad one, per byte of text."""
+def _sizes(text: bytes, compressors: Sequence[zstandard.ZstdCompressor]) -> tuple[int, int, int]:
+    """The bytes of a text as it is, under the bad dictionary and under the good one."""
     chunks = _chunks(text)
     bad, good = (sum(len(compressor.compress(chunk)) for chunk in chunks) for compressor in compressors)
-    return (bad - good) / max(len(text), 1)
+    return len(text), bad, good
+
+
+def _ratios(sizes: np.ndarray) -> np.ndarray:
+    return sizes[:, 1:].min(axis=1) / np.maximum(sizes[:, 0], 1)
 
 
-def _evidence(margins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The inputs of the curve. The margin of a short text is mostly noise, so it counts for less."""
-    trust = np.sqrt(sizes / (sizes + float(_CHUNK_BYTES)))
-    return np.stack([trust * margins, trust, np.ones_like(trust)], axis=1)
+def _evidence(sizes: np.ndarray, usual_ratio: float) -> np.ndarray:
+    """The inputs of the curve. The margin is what the good dictionary saves over the bad one, per byte of text.
+
+    The figures of a short text are mostly noise, so they count for less.
+    """
+    plain, bad, good = sizes.T
+    margin, trust = (bad - good) / np.maximum(plain, 1), np.sqrt(plain / (plain + _CHUNK_BYTES))
+    oddity = np.square(trust * (_ratios(sizes) - usual_ratio))
+    return np.stack([trust * margin, oddity, trust, np.ones_like(trust)], axis=1)
 
 
 def _excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,35 +145,36 @@ def _train_dictionaries(excerpts: Sequence[Row], size: int) -> Dictionaries:
     return bad, good
 
 
-def _blind_margins(batches: Iterator[pa.RecordBatch], blind: Sequence[Dictionaries]) -> Iterator[pa.RecordBatch]:
+def _blind_sizes(batches: Iterator[pa.RecordBatch], blind: Sequence[Dictionaries]) -> Iterator[pa.RecordBatch]:
     compressors = [_compressors(dictionaries) for dictionaries in blind]
     for batch in batches:
-        margins = [_margin(text.as_py(), compressors[fold.as_py()]) for text, fold in zip(batch["text"], batch["fold"])]
-        sizes = pc.binary_length(batch["text"]).cast(pa.int32())
-        yield pa.record_batch({"label": batch["label"], "margin": pa.array(margins, pa.float64()), "size": sizes})
+        sizes = [_sizes(text.as_py(), compressors[fold.as_py()]) for text, fold in zip(batch["text"], batch["fold"])]
+        yield pa.record_batch({"label": batch["label"], "sizes": pa.array(sizes, pa.list_(pa.int64()))})
 
 
-def _calibrate(
-    labels: np.ndarray, margins: np.ndarray, sizes: np.ndarray, label_counts: dict[int, int]
-) -> tuple[float, float, float]:
-    """Platt scaling by damped Newton steps. The softened targets keep the slope finite on separable examples."""
+def _calibrate(labels: np.ndarray, sizes: np.ndarray, label_counts: dict[int, int]) -> tuple[float, tuple[float, ...]]:
+    """The usual ratio and the curve, by Platt scaling with damped Newton steps.
+
+    The softened targets keep the slope finite on separable examples.
+    """
     n_good, n_bad = np.sum(labels == 1), np.sum(labels == 0)
     if not n_good or not n_bad:
-        return 0.0, 0.0, float(np.log((n_good + 1) / (n_bad + 1)))
+        return 0.0, (0.0, 0.0, 0.0, float(np.log((n_good + 1) / (n_bad + 1))))
+    usual_ratio = float(np.median(_ratios(sizes[labels == 1])))
     targets = np.where(labels == 1, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     weights = np.where(labels == 1, label_counts[1] / n_good, label_counts[0] / n_bad)
-    inputs = _evidence(margins, sizes)
+    inputs = _evidence(sizes, usual_ratio)
 
     def loss(curve: np.ndarray) -> float:
         return weights @ (np.logaddexp(0, inputs @ curve) - targets * (inputs @ curve))
 
-    curve = np.zeros(3)
+    curve = np.zeros(inputs.shape[1])
     for _ in range(50):
         fitted = _logistic(inputs @ curve)
         hessian = inputs.T @ (inputs * (weights * fitted * (1 - fitted))[:, None])
         step = np.linalg.pinv(hessian) @ inputs.T @ (weights * (fitted - targets))
         curve = min((curve - share * step for share in (0, 1, 1 / 4, 1 / 16, 1 / 64)), key=loss)
-    return tuple(curve.tolist())
+    return usual_ratio, tuple(curve.tolist())
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:

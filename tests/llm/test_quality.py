@@ -1,5 +1,6 @@
 """Text statistics, learned rules and the compression classifier. All junk is made up for the tests."""
 
+import base64
 import random
 from collections import Counter
 
@@ -87,6 +88,18 @@ def test_the_classifier_separates_unseen_texts_of_any_length(spark):
     assert train_classifier(docs.repartition(2), known, examples_per_label=100) == model
 
 
+def test_the_classifier_rejects_what_neither_dictionary_helps_with(spark):
+    def stutter(n):
+        return "".join(f"{word} " * (20 + n % 50) for word in prose(n, 3).split())
+
+    rows = [(n, stutter(n), 0) if n % 8 == 1 else (n, text, quality) for n, text, quality in labelled_texts(500)]
+    rows.append((500, base64.b64encode(random.Random(0).randbytes(3000)).decode(), 0))
+    docs = documents(spark, [row[:2] for row in rows])
+    model = train_classifier(docs, labels(spark, [(n, quality) for n, _, quality in rows[:300]]))
+    verdicts = docs.where("doc_id >= 300").select("doc_id", model.score("text") >= 0.3)
+    assert dict(verdicts.collect()) == {n: quality == 1 for n, _, quality in rows[300:]}
+
+
 @pytest.mark.parametrize("known, expected", [([], 0.5), ([(1, 1), (4, 1), (7, 1)], 0.8), ([(2, 0), (8, 1)], None)])
 def test_the_classifier_scores_odd_rows_after_hardly_any_training(spark, known, expected):
     docs = documents(spark, ODD_ROWS)
