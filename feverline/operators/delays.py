@@ -1,7 +1,7 @@
 """How long notifications take to be entered, and what that means for recent weeks."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,10 @@ from feverline.functions.dates import parse_day
 from feverline.functions.weeks import add_weeks, weeks_between
 from feverline.operators.cases import with_weeks
 from feverline.operators.features import CaseMemory
-from feverline.operators.series import fill_weeks, in_time_order
+from feverline.operators.series import fill_weeks, in_time_order, whole_series
+
+# Hardly any case of a week is entered after this many weeks.
+MATURE_WEEKS = 26
 
 
 def with_entry_day(notifications: DataFrame) -> DataFrame:
@@ -64,16 +67,36 @@ def completeness(notifications: DataFrame, keys: Keys, ages: Sequence[int] = (0,
     )
 
 
-def series_as_known(notifications: DataFrame, keys: Keys, memory: CaseMemory) -> DataFrame:
-    """Gap-free final ``cases``, with case features from only what had been entered by the Sunday before each week."""
-    weeks = fill_weeks(completeness(notifications, keys, range(memory.weeks)), keys).fillna(0)
+def counts_by_age(notifications: DataFrame, keys: Keys, memory: CaseMemory) -> DataFrame:
+    """Gap-free ``completeness`` at every age at which a week serves as a feature."""
+    return fill_weeks(completeness(notifications, keys, range(memory.weeks)), keys).fillna(0)
+
+
+def corrected_for_delay(weeks: DataFrame, keys: Keys, memory: CaseMemory, today: date) -> DataFrame:
+    """``counts_by_age`` with each known count divided by the share that its series usually has at that age.
+
+    The shares come from the weeks that were mature on ``today``. Without such a share, a count stays as it is.
+    """
+    is_mature = F.col("week_end") <= today - timedelta(weeks=MATURE_WEEKS)
+
+    def mature(name: str) -> Column:
+        return F.sum(F.when(is_mature, F.col(name))).over(whole_series(keys))
+
+    def corrected(name: str) -> Column:
+        return F.col(name) * F.coalesce(F.try_divide(mature("cases"), mature(name)), F.lit(1.0))
+
+    return weeks.withColumns({f"known_{age}": corrected(f"known_{age}") for age in range(memory.weeks)})
+
+
+def series_as_known(weeks: DataFrame, keys: Keys, memory: CaseMemory) -> DataFrame:
+    """The final ``cases`` of ``counts_by_age``, with case features from what was known the Sunday before each week."""
     newest_first = [F.lag(f"known_{age}", age + 1).over(in_time_order(keys)) for age in range(memory.weeks)]
     features = (value.alias(name) for name, value in memory.from_counts(newest_first).items())
     return weeks.select(*keys, "week_end", "cases", *features)
 
 
 def nowcast(
-    notifications: DataFrame, keys: Keys, report_day: date, recent_weeks: int = 8, mature_weeks: int = 26
+    notifications: DataFrame, keys: Keys, report_day: date, recent_weeks: int = 8, mature_weeks: int = MATURE_WEEKS
 ) -> DataFrame:
     """Estimate the final counts of the latest weeks from what was entered by ``report_day``, a Sunday.
 

@@ -20,6 +20,7 @@ from feverline.models.training import fit
 from feverline.operators import recursion, splits
 from feverline.operators.cases import weekly_series
 from feverline.operators.comparison import predicted_peaks
+from feverline.operators.evaluation import compare_predictions
 from feverline.operators.features import (
     CLIMATE_FEATURES,
     CLIMATE_MEMORY,
@@ -210,6 +211,25 @@ def preseason_climate_forecast(spark: SparkSession, data_dir: str, season: Seaso
     return forecast_from_normals(spark, features, target, season=season).table
 
 
+def preseason_forecast_errors(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
+    """What knowing the weather is worth: each actual week beside the forecasts under observed and usual weather.
+
+    One model makes both. Only weeks that both forecasts cover are compared, and each row has its region's errors.
+    """
+    features, week = climate_features(spark, data_dir, season), [*BY_REGION, "week_end"]
+    model, observed = _prepare_climate_forecast(features, BY_REGION, season.start, CLIMATE_BOOSTING)
+    normals = with_normal_weather(before(features, season.start), BY_REGION, season.start, season.end)
+    usual = recursion.supplied_outlooks(normals, BY_REGION, CLIMATE_MEMORY, season.start)
+
+    outlooks = {"observed": observed, "usual": usual}
+    scored = regional_actuals(spark, data_dir, season)
+    for kind, weeks in outlooks.items():
+        predicted = model.forecast(weeks, CLIMATE_MEMORY)
+        scored = scored.join(predicted.select(*week, F.col("prediction").alias(f"{kind}_prediction")), week)
+    table, overall = compare_predictions(scored, BY_REGION, list(outlooks))
+    return finish("preseason errors", table, model, errors=overall).table
+
+
 def municipality_climate_forecast(
     spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON
 ) -> DataFrame:

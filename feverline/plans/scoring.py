@@ -7,7 +7,7 @@ from feverline.columns import BY_REGION, Keys
 from feverline.models.model import TreeModel
 from feverline.models.settings import QUICK_BOOSTING, Boosting
 from feverline.models.training import fit
-from feverline.operators.delays import series_as_known
+from feverline.operators.delays import corrected_for_delay, counts_by_age, series_as_known
 from feverline.operators.evaluation import compare_predictions, errors
 from feverline.operators.features import HISTORY_FEATURES, HISTORY_MEMORY, history_table
 from feverline.operators.series import before, count_rows, since
@@ -57,15 +57,41 @@ def late_entry_backtest(spark: SparkSession, data_dir: str, season: Season = DEF
     The model is that of ``score_current_weeks``, trained on final counts. The ``known_`` columns are the lags and
     means of the cases that had been entered by the Sunday before the week.
     """
-    as_known = stage(series_as_known(Inputs(spark, data_dir).monitored(), BY_REGION, HISTORY_MEMORY), "known-weeks")
-    final = history_table(as_known, BY_REGION)
-    model = fit(before(final, season.start), BY_REGION, HISTORY_FEATURES, QUICK_BOOSTING)
-
-    scored = model.predict(since(final, season.start), BY_REGION, "final_prediction")
-    scored = scored.drop("cases", *HISTORY_MEMORY.names).join(as_known, [*BY_REGION, "week_end"])
+    weeks, model, scored = _score_final_counts(spark, data_dir, season)
     known = [F.col(name).alias(name.replace("cases", "known")) for name in HISTORY_MEMORY.names]
-    scored = model.predict(scored, BY_REGION, "known_prediction").select(
+    scored = _score_as_known(model, scored, weeks, "known_prediction").select(
         *BY_REGION, "week_end", "cases", *known, "final_prediction", "known_prediction"
     )
     table, overall = compare_predictions(scored, BY_REGION, ("final", "known"))
     return finish("late entry backtest", table, model, errors=overall).table
+
+
+def nowcast_corrected_backtest(spark: SparkSession, data_dir: str, season: Season = DEFAULT_SEASON) -> DataFrame:
+    """How much of the cost of late entry is won back by scaling the known counts by each region's usual delays.
+
+    Adds ``corrected_prediction`` to the two predictions of ``late_entry_backtest``. The usual delays come from weeks
+    that closed at least half a year before the forecast year.
+    """
+    weeks, model, scored = _score_final_counts(spark, data_dir, season)
+    corrected = corrected_for_delay(weeks, BY_REGION, HISTORY_MEMORY, season.start)
+    scored = _score_as_known(model, scored, weeks, "known_prediction")
+    scored = _score_as_known(model, scored, corrected, "corrected_prediction").select(
+        *BY_REGION, "week_end", "cases", "final_prediction", "known_prediction", "corrected_prediction"
+    )
+    table, overall = compare_predictions(scored, BY_REGION, ("final", "known", "corrected"))
+    return finish("corrected backtest", table, model, errors=overall).table
+
+
+def _score_final_counts(spark: SparkSession, data_dir: str, season: Season) -> tuple[DataFrame, TreeModel, DataFrame]:
+    """The ``counts_by_age``, the model of their final counts, and the new weeks with its ``final_prediction``."""
+    weeks = stage(counts_by_age(Inputs(spark, data_dir).monitored(), BY_REGION, HISTORY_MEMORY), "known-weeks")
+    final = history_table(weeks, BY_REGION)
+    model = fit(before(final, season.start), BY_REGION, HISTORY_FEATURES, QUICK_BOOSTING)
+    return weeks, model, model.predict(since(final, season.start), BY_REGION, "final_prediction")
+
+
+def _score_as_known(model: TreeModel, scored: DataFrame, weeks: DataFrame, name: str) -> DataFrame:
+    """Predict the scored weeks once more, with their case features taken from the known counts of ``weeks``."""
+    as_known = series_as_known(weeks, BY_REGION, HISTORY_MEMORY)
+    rows = scored.drop("cases", *HISTORY_MEMORY.names).join(as_known, [*BY_REGION, "week_end"])
+    return model.predict(rows, BY_REGION, name)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.columns import BY_MUNICIPALITY, BY_REGION
-from feverline.operators import cases, dashboard, series, sketches, surveillance
+from feverline.operators import cases, dashboard, series, sketches, surveillance, transmission
 from feverline.plans.ingest import ingest_regional_notifications
 from feverline.plans.inputs import Inputs, audited_tally, read_regional
 from feverline.reporting import JobResult, finish
@@ -142,6 +142,19 @@ def outbreak_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.episodes_above_mean(cases.weeks_with_cases(tally, BY_MUNICIPALITY), BY_MUNICIPALITY)
 
 
+def sudden_rise_alerts(
+    spark: SparkSession, data_dir: str, baseline_weeks: int = 7, guard_weeks: int = 2, deviations: int = 3
+) -> DataFrame:
+    """Weeks in which a municipality's cases jump above its recent level. This needs no model and no past seasons."""
+    weekly = Inputs(spark, data_dir).series(keys=BY_MUNICIPALITY)
+    return transmission.sudden_rises(weekly, BY_MUNICIPALITY, baseline_weeks, guard_weeks, deviations)
+
+
+def reproduction_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's weekly reproduction number. Where even its ``lower`` bound is above 1, the epidemic is growing."""
+    return transmission.reproduction(Inputs(spark, data_dir).series(), BY_REGION)
+
+
 def peak_week_hotspots(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Where each region's yearly peak came from: its three leading municipalities and their shares."""
     return surveillance.peak_contributors(Inputs(spark, data_dir).monitored(), count)

@@ -18,6 +18,7 @@ from feverline.operators.series import before, since, within
 from feverline.operators.splits import final_role
 from feverline.plans import backtests, comparisons, features, forecasts, scoring, sql, surveillance
 from feverline.plans.inputs import Inputs
+from feverline.sources.workspace import stage
 from tests.made_up import day, rows_of, sundays
 from tests.sql_check import run_sql
 
@@ -184,6 +185,17 @@ def test_the_preseason_forecast_runs_on_normal_weather(spark, awkward_data):
             assert [row[name] for name in looks_back] == pytest.approx(due)
 
 
+def test_the_preseason_errors_compare_both_forecasts_on_shared_weeks(spark, sample_data, climate_forecast):
+    scored = stage(forecasts.preseason_forecast_errors(spark, sample_data), "errors")
+    expected = surveillance.regional_actuals(spark, sample_data)
+    usual = forecasts.preseason_climate_forecast(spark, sample_data)
+    for name, forecast in {"observed_prediction": climate_forecast, "usual_prediction": usual}.items():
+        expected = expected.join(forecast.select(*WEEK, F.col("prediction").alias(name)), list(WEEK))
+    assert rows_of(scored, *expected.columns) == rows_of(expected) != []
+    for kind in ("observed", "usual"):
+        assert_mae_is_that_of_each_region(scored, kind)
+
+
 def test_a_fresh_forecast_is_read_back_between_history_and_actuals(spark, sample_data, history):
     review = comparisons.validate_fresh_forecast(spark, sample_data)
     sources = {
@@ -313,6 +325,15 @@ def test_late_entries_lower_the_known_lags_and_the_predictions(spark, sample_dat
         assert_mae_is_that_of_each_region(scored, kind)
 
 
+def test_correcting_for_delays_wins_back_part_of_their_cost(spark, sample_data):
+    scored = stage(scoring.nowcast_corrected_backtest(spark, sample_data), "corrected")
+    shared = *WEEK, "cases", "final_prediction", "known_prediction"
+    assert rows_of(scored, *shared) == rows_of(scoring.late_entry_backtest(spark, sample_data), *shared)
+    assert_mae_is_that_of_each_region(scored, "corrected")
+    corrected, known = scored.agg(F.avg("corrected_mae"), F.avg("known_mae")).first()
+    assert corrected < known
+
+
 def test_a_stored_model_scores_the_current_weeks(spark, sample_data):
     scored, observed = scoring.score_current_weeks(spark, sample_data), Inputs(spark, sample_data).series()
     assert rows_of(scored, *WEEK, "cases") == rows_of(since(observed, NEW_YEAR))
@@ -335,6 +356,8 @@ def test_a_stored_model_scores_the_current_weeks(spark, sample_data):
         backtests.pooled_backtest,
         comparisons.validate_fresh_forecast,
         scoring.late_entry_backtest,
+        scoring.nowcast_corrected_backtest,
+        forecasts.preseason_forecast_errors,
         scoring.score_current_weeks,
     ],
 )
