@@ -13,6 +13,7 @@ from feverline.columns import Keys
 from feverline.sources import files
 from feverline.sources.parquet import SECTION, UNPUBLISHED, require_table_folder, write_table
 from feverline.sources.skew import SALT, salt_hot_keys
+from feverline.sources.task_size import fits_one_task, small_tasks
 
 # Optional flag on an upserted row: its key is to leave the table.
 DELETED = "is_deleted"
@@ -20,6 +21,9 @@ DELETED = "is_deleted"
 # The rows of the latest upsert, for consumers that want only what changed. Readers of the table pass over them.
 LAST_CHANGES = "_last_changes/rows"
 
+# Changes leave marks in at most this many 64-bit words, which bounds what is broadcast.
+_MARK_WORDS = 1 << 19
+
 
 def by_year(day: str) -> Column:
     """Sections for tables whose changes cluster in time."""
@@ -58,7 +62,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table. A key may repeat; a later upsert replaces all its rows."""
-        write_table(self._with_section(rows.select(*self.schema.names)), self.path, partition_by=[SECTION])
+        with small_tasks(rows):
+            write_table(self._with_section(rows.select(*self.schema.names)), self.path, partition_by=[SECTION])
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add, replace or delete one row per key. ``rows`` is evaluated once, and its written copy is returned."""
@@ -69,12 +74,15 @@ class KeyedTable:
 
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         flagged = self._with_section(rows.select(*self.schema.names, deleted.alias(DELETED)))
-        changes = write_table(flagged.hint("rebalance", SECTION), files.join(self.path, LAST_CHANGES))
+        with small_tasks(rows):
+            changes = write_table(flagged.hint("rebalance", SECTION), files.join(self.path, LAST_CHANGES))
         if not files.count(self.spark, files.join(self.path, f"{SECTION}=*")):
             self._publish(changes)
         else:
-            merged = self._merge(self._sections_of(changes), changes)
-            self._publish(write_table(merged.hint("rebalance", SECTION), unpublished))
+            stored = self._sections_of(changes)
+            with small_tasks(stored, changes):
+                sections = write_table(self._new_sections(stored, changes), unpublished)
+            self._publish(sections)
             files.remove(self.spark, unpublished)
         return changes.drop(SECTION)
 
@@ -97,6 +105,22 @@ class KeyedTable:
         touched = [section for (section,) in rows.select(SECTION).distinct().collect()]
         return self._stored().where(F.col(SECTION).isin(touched))
 
+    def _new_sections(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        """The touched sections after the changes. Small ones are compacted, and of large ones only a part is shuffled.
+
+        Each change marks the bit that its section and first key hash to. A stored row whose bit is not marked cannot
+        meet a change, so it is copied by the task that reads it.
+        """
+        if fits_one_task(stored):
+            return self._merge(stored, changed).hint("rebalance", SECTION)
+        hashed = F.xxhash64(SECTION, F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType))
+        word = F.pmod(F.shiftright(hashed, 6), _MARK_WORDS)
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, 64).cast("int"))
+        marks = F.broadcast(changed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks")))
+        is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_marks")) != 0)
+        marked, unmarked = (stored.join(marks, is_marked, how) for how in ("left_semi", "left_anti"))
+        return unmarked.withColumn(DELETED, F.lit(False)).unionByName(self._merge(marked, changed))
+
     def _merge(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
         """The stored rows that stay and the changes that win, deletions among them."""
 
@@ -116,7 +140,8 @@ class KeyedTable:
     def _publish(self, sections: DataFrame) -> None:
         """Put whole sections in place. Spark replaces only those that have rows, so emptied ones are written apart."""
         writer = sections.where(~F.col(DELETED)).drop(DELETED).write.option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").partitionBy(SECTION).parquet(self.path)
+        with small_tasks(sections):
+            writer.mode("overwrite").partitionBy(SECTION).parquet(self.path)
         for section, is_empty in sections.groupBy(SECTION).agg(F.every(DELETED)).collect():
             if is_empty:
                 write_table(sections.select(*self.schema.names).limit(0), files.join(self.path, f"{SECTION}={section}"))
