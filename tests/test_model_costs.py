@@ -38,6 +38,13 @@ def as_rule(model):
     return lambda week: sum((leaf(tree, week) for tree in ensemble.trees), F.lit(ensemble.base))
 
 
+def test_boosting_sorts_each_series_apart_and_in_place():
+    lined_up = np.arange(16)[::-1].reshape(2, 8).copy()
+    for stretch in trees._per_series(lined_up, np.array([2, 0, 2, 3])):
+        stretch.sort()
+    assert lined_up.tolist() == [[14, 15, 12, 13, 9, 10, 11, 8], [6, 7, 4, 5, 1, 2, 3, 0]]
+
+
 def many_weeks(spark, count):
     return spark.range(count).selectExpr("id as place", "date '2023-01-01' as week_end", "id as rain", "1 as cases")
 
