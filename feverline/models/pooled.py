@@ -33,6 +33,9 @@ ROWS_PER_TASK = 20_000
 TASKS_PER_FIT = 24
 MOST_ROWS_PER_TASK = 400_000
 
+# Trials run side by side, so each needs fewer tasks to keep a cluster busy.
+TASKS_PER_TRIAL = 2
+
 # MLlib cannot continue a model. One that may stop early is fitted anew with this many times the trees, until it does.
 _BUDGET_GROWTH = 4
 
@@ -70,7 +73,7 @@ def validator(
     training: DataFrame, validation: DataFrame, keys: Keys, features: Sequence[str]
 ) -> Callable[[Boosting], Trial]:
     """A function that fits some settings to ``training`` and tries the model on ``validation``."""
-    laid_out, _, _ = _lay_out(training, keys, features)
+    laid_out, _, _ = _lay_out(training, keys, features, spread=TASKS_PER_TRIAL)
     fitting = _assemble(laid_out, features)
     validating = _assemble(validation.withColumns({name: model_input(F.col(name)) for name in features}), features)
     mae = F.avg(F.abs(F.col("cases") - clip_non_negative(F.col("prediction"))))

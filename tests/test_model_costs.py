@@ -49,6 +49,14 @@ def many_weeks(spark, count):
     return spark.range(count).selectExpr("id as place", "date '2023-01-01' as week_end", "id as rain", "1 as cases")
 
 
+def test_a_trial_ships_histograms_from_few_tasks(spark, monkeypatch):
+    assembled = []
+    monkeypatch.setattr(pooled, "_assemble", lambda rows, features: assembled.append(rows))
+    pooled.validator(many_weeks(spark, 900_000), many_weeks(spark, 1), ["place"], ["rain"])
+    sizes = [count for _, count in assembled[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900_000 and len(sizes) == 3 and max(sizes) < pooled.MOST_ROWS_PER_TASK
+
+
 def test_twice_the_rows_of_a_pooled_model_do_not_ship_twice_the_histograms(spark):
     layouts = [pooled._lay_out(many_weeks(spark, count), ["place"], ["rain"])[0] for count in (500_000, 1_000_000)]
     assert [(rows.rdd.getNumPartitions(), rows.count()) for rows in layouts] == [(24, 500_000), (24, 1_000_000)]
