@@ -3,3 +3,10 @@
 There are two ways to train, and both give a ``TreeModel``: ``per_series`` fits every series on its own, and
 ``pooled`` fits one model to all series with MLlib.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive the boosting and scoring code with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

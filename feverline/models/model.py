@@ -1,10 +1,11 @@
-"""A trained model as a table, scored by a Spark expression."""
+"""A trained model as a table, scored in the tasks that join it with the series."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feverline.columns import Keys
-from feverline.functions.numbers import clip_non_negative
+from feverline.functions.numbers import nan_to_null
+from feverline.models.scoring import read_forest, score_series
 from feverline.models.trees import Ensemble
 from feverline.operators.features import CaseMemory
-from feverline.operators.recursion import roll_forward
+from feverline.operators.recursion import forecast_rows
 from feverline.sources import files
 from feverline.sources.parquet import MissingInputError, file_count, read_table, write_table
 
@@ -82,18 +84,17 @@ class TreeModel:
         """Add to each row of the series ``keys`` the prediction from its own features, clipped at zero."""
         require_features(self.features, rows.columns)
         others = [column for column in rows.columns if column not in keys]
-
-        def scored(week: Column) -> Column:
-            return week.withField(name, clip_non_negative(self._score({f: week[f] for f in self.features})))
-
         # A series meets its ensemble as one row, so the trees are not copied to every week.
         series = rows.groupBy(*keys).agg(F.collect_list(F.struct(*others)).alias("weeks"))
-        return self._attach(series).select(*keys, F.inline(F.transform("weeks", scored)))
+        scored = F.zip_with("weeks", "_predictions", lambda week, prediction: week.withField(name, prediction))
+        return self._with_predictions(series, "weeks", CaseMemory()).select(*keys, F.inline(scored))
 
     def forecast(self, outlooks: DataFrame, memory: CaseMemory) -> DataFrame:
         """``roll_forward`` with this model as the rule."""
         require_features(self.features, [*outlooks.schema["future"].dataType.elementType.names, *memory.names])
-        return roll_forward(self._attach(outlooks), self._score, memory).drop("base", "trees")
+        predicted = self._with_predictions(outlooks, "future", memory)
+        values = F.concat(F.col("recent").cast("array<double>"), "_predictions")
+        return forecast_rows(predicted.withColumn("values", values).drop("_predictions"), memory)
 
     def importance(self, top: int) -> DataFrame:
         """The ``top`` features by number of splits in all kept trees, with their share of all splits' gain."""
@@ -139,37 +140,45 @@ class TreeModel:
         saved = json.loads(text)
         return cls(read_table(spark, path), tuple(saved["keys"]), tuple(saved["features"]), saved["depth"])
 
-    def _attach(self, series: DataFrame) -> DataFrame:
-        """Add ``base`` and ``trees`` to rows that each hold one series."""
+    def _with_predictions(self, series: DataFrame, weeks: str, memory: CaseMemory) -> DataFrame:
+        """Add to rows that each hold one series the ``_predictions`` for their array of ``weeks``.
+
+        The features of ``memory`` come from the column ``recent`` and the earlier predictions.
+        """
+        spans = {name: back for name, back in memory.spans.items() if name in self.features}
+
+        def inputs(week: Column) -> Column:
+            values = (F.lit(0) if name in spans else _known(model_input(week[name]), name) for name in self.features)
+            return F.array(*map(model_input, values))
+
+        def count(back: int) -> Column:
+            value = F.element_at("recent", -back).cast("double")
+            users = [name for name in spans if back <= spans[name][-1]]
+            return _known(value, users[0]) if users else value
+
+        columns = [F.struct("*").alias("_series"), F.transform(weeks, inputs).alias("_inputs")]
+        if spans:
+            columns.append(F.array(*map(count, range(1, memory.weeks + 1))).alias("_newest_first"))
+        packed, shared = series.where(F.size(weeks) > 0).select(*self.keys, *columns), None
+        result = packed.select("_series", F.lit(None).cast("array<double>").alias("_predictions"))
+
         # Scoring costs far more per byte than Spark assumes when it merges small partitions, hence the set numbers.
         if self.keys:
-            tasks = 2 * max(1, file_count(self.ensembles))
+            tasks = max(1, file_count(self.ensembles))
             ensembles = self.ensembles.select(*self.keys, "base", "trees").repartition(tasks, *self.keys)
-            return series.repartition(tasks, *self.keys).hint("shuffle_hash").join(ensembles, list(self.keys))
-        spark = series.sparkSession
-        tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        # A single ensemble, whose size follows from the settings alone, goes to every task.
-        ensemble = self.ensembles.select(F.struct("base", "trees")).scalar()
-        attached = series.repartition(tasks).withColumn("ensemble", ensemble)
-        return attached.where(F.col("ensemble").isNotNull()).select(*series.columns, "ensemble.*")
-
-    def _score(self, week: Mapping[str, Column]) -> Column:
-        """The ensemble in the columns ``base`` and ``trees``, applied to one week's features."""
-        levels, inner_nodes = F.lit(list(range(self.depth))), 2**self.depth - 1
-
-        def total(inputs: Column) -> Column:
-            def leaf(tree: Column) -> Column:
-                def descend(node: Column, _level: Column) -> Column:
-                    goes_right = inputs[tree["features"][node]] > tree["thresholds"][node]
-                    return 2 * node + F.when(goes_right, 2).otherwise(1)
-
-                return tree["leaves"][F.aggregate(levels, F.lit(0), descend) - inner_nodes]
-
-            return F.aggregate("trees", F.col("base"), lambda so_far, tree: so_far + leaf(tree))
-
-        def known(name: str) -> Column:
-            complaint = F.raise_error(f"a week to predict has no value for the feature {name}")
-            return F.coalesce(F.nanvl(model_input(week[name]), F.lit(None).cast("float")), complaint)
-
-        # Passing the inputs through a one-element array evaluates them once instead of at every node.
-        return F.transform(F.array(F.array(*map(known, self.features))), total)[0]
+            packed = packed.repartition(tasks, *self.keys).hint("shuffle_hash").join(ensembles, list(self.keys))
+        else:
+            # A single ensemble, whose size follows from the settings alone, goes to every task.
+            ensemble, spark = self.ensembles.select("base", "trees").toArrow(), series.sparkSession
+            if not ensemble.num_rows:
+                return result.limit(0).select("_series.*", "_predictions")
+            tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+            packed, shared = packed.repartition(tasks), read_forest(ensemble, self.depth)
+        positions = {self.features.index(name): back for name, back in spans.items()}
+        score = partial(score_series, shared=shared, depth=self.depth, width=len(self.features), spans=positions)
+        return packed.mapInArrow(score, result.schema).select("_series.*", "_predictions")
+
+
+def _known(value: Column, feature: str) -> Column:
+    complaint = F.raise_error(f"a week to predict has no value for the feature {feature}")
+    return F.coalesce(nan_to_null(value), complaint)

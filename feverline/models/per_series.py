@@ -9,21 +9,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-import feverline.models
 from feverline.columns import Keys
 from feverline.models.model import ENSEMBLE_COLUMNS, TreeModel, ensemble_row, model_input
 from feverline.models.settings import Boosting
 from feverline.models.trees import Weeks, boost
 from feverline.sources.workspace import new_path
 
-# Tasks receive the boosting code with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(feverline.models)
-
 SERIES_PER_TASK = 24
 
 # Bounds a task's memory. It is above the planned number because series are not dealt quite evenly.

@@ -36,6 +36,12 @@ class CaseMemory:
         """How many weeks of history the features need."""
         return max(self.lags + self.means)
 
+    @property
+    def spans(self) -> dict[str, range]:
+        """For each feature, the weeks back whose mean it is."""
+        spans = [*(range(k, k + 1) for k in self.lags), *(range(1, n + 1) for n in self.means)]
+        return dict(zip(self.names, spans, strict=True))
+
     def over_series(self, keys: Keys) -> dict[str, Column]:
         """The features of each row of a gap-free series; null until enough weeks have passed."""
         window = in_time_order(keys)

@@ -107,25 +107,27 @@ def roll_forward(outlooks: DataFrame, rule: Rule, memory: CaseMemory) -> DataFra
 
     Predictions are clipped at zero but not rounded, and that is the value the following weeks see.
     """
-    carried = [name for name in outlooks.columns if name not in ("recent", "future")]
     known = outlooks.schema["future"].dataType.elementType.names
 
     def extend(values: Column, week: Column) -> Column:
         features = {name: week[name] for name in known if name != "cases"} | memory.after(values)
         return F.concat(values, F.array(clip_non_negative(rule(features))))
 
+    values = F.aggregate("future", F.col("recent").cast("array<double>"), extend)
+    return forecast_rows(outlooks.withColumn("values", values), memory)
+
+
+def forecast_rows(outlooks: DataFrame, memory: CaseMemory) -> DataFrame:
+    """The rows of ``roll_forward`` from outlooks with ``values``: the recent counts followed by the predictions."""
+    carried = [name for name in outlooks.columns if name not in ("recent", "future", "values")]
     step, values = F.col("position") + 1, F.col("values")
     remembered = memory.after(F.slice(values, step, memory.weeks))
-    return (
-        outlooks.withColumn("values", F.aggregate("future", F.col("recent").cast("array<double>"), extend))
-        .select(*carried, values, F.posexplode("future").alias("position", "week"))
-        .select(
-            *carried,
-            step.alias("step"),
-            "week.*",
-            *[value.alias(name) for name, value in remembered.items()],
-            F.element_at(values, step + memory.weeks).alias("prediction"),
-        )
+    return outlooks.select(*carried, values, F.posexplode("future").alias("position", "week")).select(
+        *carried,
+        step.alias("step"),
+        "week.*",
+        *[value.alias(name) for name, value in remembered.items()],
+        F.element_at(values, step + memory.weeks).alias("prediction"),
     )
 
 

@@ -38,6 +38,24 @@ def as_rule(model):
     return lambda week: sum((leaf(tree, week) for tree in ensemble.trees), F.lit(ensemble.base))
 
 
+def test_predictions_are_exact_without_an_interpreted_loop_over_the_trees(model, history, capsys):
+    predicted = model.predict(history, ["place"])
+    predicted.explain()
+    assert "aggregate(" not in capsys.readouterr().out
+    expected = history.withColumn("prediction", F.greatest(F.lit(0.0), as_rule(model)(history)))
+    assert rows_of(predicted) == rows_of(expected)
+
+
+def test_forecasts_of_unequal_length_are_exact_without_an_interpreted_loop(model, history, capsys):
+    outlooks = calendar_outlooks(history, ["place"], HISTORY_MEMORY)
+    outlooks = outlooks.withColumn("future", F.slice("future", 1, F.col("place").cast("int")))
+    forecast = model.forecast(outlooks, HISTORY_MEMORY)
+    forecast.explain()
+    assert "aggregate(" not in capsys.readouterr().out
+    expected = rows_of(roll_forward(outlooks, as_rule(model), HISTORY_MEMORY))
+    assert len(expected) == 14 and rows_of(forecast) == expected
+
+
 def test_boosting_sorts_each_series_apart_and_in_place():
     lined_up = np.arange(16)[::-1].reshape(2, 8).copy()
     for stretch in trees._per_series(lined_up, np.array([2, 0, 2, 3])):
