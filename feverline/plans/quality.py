@@ -11,6 +11,7 @@ from feverline.reporting import JobResult, finish, log, warn_if_any
 from feverline.sources import schemas
 from feverline.sources.landing import landed_extracts, read_extracts, stored_columns, tag_years
 from feverline.sources.parquet import Source, read_table, write_table
+from feverline.sources.task_size import fits_one_task, small_tasks
 from feverline.sources.workspace import new_path, stage
 
 SHOWN_COLUMNS = 10
@@ -102,7 +103,12 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     It also counts the cases dated in another year and those that repeat another row exactly.
     """
     data = Inputs(spark, data_dir)
-    return quality.reconcile(data.notifications(), data.municipalities())
+    balance = quality.reconcile(data.notifications(), data.municipalities())
+    if fits_one_task(balance):
+        return balance
+    # A task holds every distinct case that it reads, and its size can only be set while the job runs.
+    with small_tasks(balance):
+        return stage(balance, "reconciliation")
 
 
 def approx_frequent_codes(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:

@@ -65,3 +65,16 @@ def assert_sorts_small_splits(spark, folder, query):
     assert_same_table(query(spark, folder), run_sql(folder, sql.statement(query.__name__)))
     sizes = [pq.read_metadata(file).num_rows for file in set(shared.glob(pattern)) - earlier]
     assert sum(sizes) == ROWS and max(sizes) < ROWS / 8
+
+
+def test_repeats_are_counted_in_small_splits(spark, long_extract):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "reconciliation")
+    try:
+        balance = quality.ingest_reconciliation(spark, long_extract)
+        assert_same_table(balance, run_sql(long_extract, sql.statement("ingest_reconciliation")))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("reconciliation"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numTasks for stage in stages if stage) > 8
