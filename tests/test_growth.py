@@ -78,3 +78,7 @@ def test_repeats_are_counted_in_small_splits(spark, long_extract):
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("reconciliation"))
     stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
     assert max(stage.numTasks for stage in stages if stage) > 8
+
+
+def test_the_ingest_sorts_small_splits(spark, long_extract):
+    assert_sorts_small_splits(spark, long_extract, ingest.ingest_regional_notifications)
