@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from feverline.llm import repeated_spans
 from feverline.llm.arrays import offsets_of
 from feverline.llm.burrows_wheeler import common_prefixes, repeated_windows, suffix_array
 from feverline.llm.minimizers import cut_segments
@@ -106,6 +107,19 @@ def test_spans_equal_those_from_counting_every_window(spark, anchor_bytes):
     assert [spans[n] for n in (200, 301, 302, 303)] == [((1, 401),), ((0, 402),), (), ()]
 
 
+def test_the_places_of_a_crowded_segment_each_meet_one_row_of_spans(spark, monkeypatch):
+    join, rows_per_segment = repeated_spans.salted_join, set()
+
+    def watched(places, spans, key, *others):
+        rows_per_segment.update(count for _, count in spans.groupBy(key).count().collect())
+        return join(places, spans, key, *others)
+
+    monkeypatch.setattr(repeated_spans, "salted_join", watched)
+    rows = [(n, f"{prose(100 + n, 70)} {prose(20, 110)} {prose(200 + n, 70)}") for n in range(40)]
+    assert found(find_repeats(documents(spark, rows), 400, 18_000)) == by_counting_windows(rows, 400)
+    assert rows_per_segment == {1}
+
+
 def test_removal_leaves_valid_text_and_all_other_columns(spark):
     # é and è begin with the same byte, and é and ũ end with the same one.
     rows = [(1, "aé-shared part-éb"), (2, "cũ-shared part-èd"), (3, None), (4, "\ufffd clean"), (5, "-shared part-")]
