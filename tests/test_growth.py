@@ -47,6 +47,20 @@ def test_an_upsert_into_large_sections_joins_only_the_rows_that_it_may_change(sp
     assert made_up.rows_of(table.read()) == [(None, 5), (-1, 1), (0, 5), (1, 6), (2, 5), (4, 5), *stored[4:ROWS]]
 
 
+def test_fetched_weather_is_joined_only_with_its_own_municipalities_and_years(spark, tmp_path, merged_rows):
+    codes, first = [str(100_000 + n) for n in range(40)], made_up.day("2023-12-01")
+    draw, days = random.Random(0), [first + timedelta(days=n) for n in range(131)]
+    folder = made_up.write_folder(
+        tmp_path,
+        municipalities=[made_up.municipality(code, "north") for code in codes],
+        weather_daily=[made_up.reading(code, on, draw.random()) for code in codes for on in days],
+        weather_responses=[made_up.response(1, codes[0], "2024-02-01", [21.0, 22.0])],
+    )
+    merged = weather.upsert_daily_weather(spark, folder)
+    assert merged_rows == [100]
+    assert_same_table(merged, run_sql(folder, sql.statement("upsert_daily_weather")))
+
+
 @pytest.fixture(scope="module")
 def long_extract(tmp_path_factory):
     """A data folder with one file of notifications that is many splits long."""
