@@ -13,6 +13,7 @@ from feverline.sources import files, schemas
 from feverline.sources.keyed_table import DELETED, KeyedTable, by_year
 from feverline.sources.landing import read_extracts
 from feverline.sources.parquet import Source, read_table, write_table, write_years
+from feverline.sources.task_size import small_tasks
 from feverline.sources.workspace import new_path, stage
 
 
@@ -55,7 +56,8 @@ def build_climate_features(
     tally, losses = audited_tally(history_rows(spark, regional, season), keys, strict)
     weather_weeks = weather.observed_weeks(weather.for_weeks_within(readings, *period), keys)
     weeks = weather.join_weather_and_cases(weather_weeks, cases.weeks_with_cases(tally, keys), keys)
-    table = write_table(features.climate_table(weeks, keys, *period), target)
+    with small_tasks(readings, tally):
+        table = write_table(features.climate_table(weeks, keys, *period), target)
     return finish("climate features", table, notifications=losses, weeks=count_rows(table))
 
 
