@@ -94,5 +94,9 @@ def test_repeats_are_counted_in_small_splits(spark, long_extract):
     assert max(stage.numTasks for stage in stages if stage) > 8
 
 
+def test_republished_years_are_sorted_in_small_splits(spark, long_extract):
+    assert_sorts_small_splits(spark, long_extract, ingest.replace_republished_years)
+
+
 def test_the_ingest_sorts_small_splits(spark, long_extract):
     assert_sorts_small_splits(spark, long_extract, ingest.ingest_regional_notifications)
