@@ -98,5 +98,9 @@ def test_republished_years_are_sorted_in_small_splits(spark, long_extract):
     assert_sorts_small_splits(spark, long_extract, ingest.replace_republished_years)
 
 
+def test_the_strict_load_sorts_small_splits(spark, long_extract):
+    assert_sorts_small_splits(spark, long_extract, ingest.strict_case_load)
+
+
 def test_the_ingest_sorts_small_splits(spark, long_extract):
     assert_sorts_small_splits(spark, long_extract, ingest.ingest_regional_notifications)
