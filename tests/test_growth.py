@@ -104,3 +104,7 @@ def test_the_strict_load_sorts_small_splits(spark, long_extract):
 
 def test_the_ingest_sorts_small_splits(spark, long_extract):
     assert_sorts_small_splits(spark, long_extract, ingest.ingest_regional_notifications)
+
+
+def test_the_table_behind_the_dashboard_is_sorted_in_small_splits(spark, long_extract):
+    assert_sorts_small_splits(spark, long_extract, surveillance.publish_dashboard_tables)
