@@ -40,7 +40,7 @@ def as_rule(model):
 
 def test_predictions_are_exact_without_an_interpreted_loop_over_the_trees(model, history, capsys):
     predicted = model.predict(history, ["place"])
-    predicted.explain()
+    predicted.explain("extended")
     assert "aggregate(" not in capsys.readouterr().out
     expected = history.withColumn("prediction", F.greatest(F.lit(0.0), as_rule(model)(history)))
     assert rows_of(predicted) == rows_of(expected)
