@@ -19,10 +19,10 @@ from feverline.models.settings import Boosting
 from feverline.models.trees import Weeks, boost
 from feverline.sources.workspace import new_path
 
-SERIES_PER_TASK = 24
+SERIES_PER_TASK = 80
 
 # Bounds a task's memory. It is above the planned number because series are not dealt quite evenly.
-SERIES_SIDE_BY_SIDE = 32
+SERIES_SIDE_BY_SIDE = 96
 
 
 def fit_per_series(
@@ -49,8 +49,7 @@ def fit_per_series(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, SERIES_SIDE_BY_SIDE):
-                chunk = batch.slice(start, SERIES_SIDE_BY_SIDE)
+            for chunk in _side_by_side(batch):
                 for row, ensemble in enumerate(boost(_unpack(chunk["weeks"]), settings)):
                     key = {name: chunk[name].slice(row, 1) for name in keys}
                     yield pa.record_batch(key | ensemble_row(ensemble, len(features)))
@@ -62,10 +61,17 @@ def fit_per_series(
 
 
 def _task_count(rows: DataFrame, keys: Keys) -> int:
-    """Enough tasks to use every core, and so many that a lost one costs only seconds of training."""
+    """The same number of tasks for every core, and so many that a lost one costs under a minute of training."""
     series = rows.groupBy(*keys).count().count()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(series, cores), math.ceil(series / SERIES_PER_TASK))
+    return max(1, min(series, cores * math.ceil(series / (cores * SERIES_PER_TASK))))
+
+
+def _side_by_side(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Even shares of a batch. Series of one length stand together, since one call then sorts them all."""
+    by_length = np.argsort(batch["weeks"].value_lengths().to_numpy())
+    shares = math.ceil(batch.num_rows / SERIES_SIDE_BY_SIDE)
+    return map(batch.take, np.array_split(by_length, shares) if shares else [])
 
 
 def _unpack(series: pa.ListArray) -> Weeks:
@@ -76,7 +82,7 @@ def _unpack(series: pa.ListArray) -> Weeks:
         raise ValueError("training rows must have a count and a value for every feature")
     return Weeks(
         series=np.repeat(np.arange(len(series)), series.value_lengths().to_numpy()),
-        values=np.ascontiguousarray(values.T, dtype=float),
+        values=np.ascontiguousarray(values.T),
         cases=cases,
         validates=weeks.field("validates").to_numpy(zero_copy_only=False),
     )

@@ -1,16 +1,18 @@
 """The boosting step that a task runs on its weekly series.
 
-A series has a few hundred rows, too few to keep NumPy busy, so a handful of series are boosted side by side.
+A series has a few hundred rows, too few to keep NumPy busy, so some dozens of series are boosted side by side.
 Sums that run across series are taken in integers, so no series leaves a trace in another's model.
 
 Trees are complete and stored level by level: node ``i`` has the children ``2i + 1`` and ``2i + 2``, and a row
 goes right if its feature is above the threshold. A node that does not split has an infinite threshold.
 """
 
-from itertools import groupby
+from collections.abc import Callable
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from feverline.models.settings import Boosting
 
@@ -23,6 +25,12 @@ _RESIDUAL_UNITS = 2.0**30
 # NumPy takes a running sum one number at a time. Cut into blocks of this length, all blocks are summed at once.
 _BLOCK = 8
 
+# Rows times features that are searched for cuts at once: few enough to stay in a core's cache.
+_SEARCHED_AT_ONCE = 50_000
+
+# NumPy copies operands whose lines are shorter than its buffer, which takes longer than the arithmetic on them.
+_BUFFER_SIZE = 512
+
 
 class Weeks(NamedTuple):
     """The rows of several series, one after another. ``values`` has one line per feature."""
@@ -48,18 +56,33 @@ class Ensemble(NamedTuple):
     valid_rmse: np.ndarray
 
 
+class _Keys(NamedTuple):
+    """Node, rank and row share one integer, so a plain sort lines a feature up by node and then by value.
+
+    ``lines`` has every row's rank and number, one line per feature, and leaves the bits from ``node_shift`` on free.
+    """
+
+    lines: np.ndarray
+    row_mask: int
+    node_shift: int
+
+
 def boost(weeks: Weeks, settings: Boosting) -> list[Ensemble]:
     """One ensemble per series. Each needs a fitting row; validation rows only decide when it stops."""
+    with np.errstate():  # Restores the buffer size.
+        np.setbufsize(_BUFFER_SIZE)
+        return _boost(weeks, settings)
+
+
+def _boost(weeks: Weeks, settings: Boosting) -> list[Ensemble]:
     series, fits, validates = weeks.series, ~weeks.validates, weeks.validates
     starts = np.flatnonzero(np.diff(series, prepend=-1))
     week_no = np.arange(len(series)) - starts[series]
-    ranks = np.vstack([_dense_ranks(block) for block in np.split(weeks.values, starts[1:], axis=1)])
+    keys = _sort_keys(weeks.values, starts, settings.depth)
     features_per_tree = max(1, int(len(weeks.values) * settings.sample_share))
+    fit_means, valid_means = _series_means(series, fits), _series_means(series, validates)
 
-    def series_means(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        return np.bincount(series, values * wanted) / np.maximum(1, np.bincount(series, wanted))
-
-    base = series_means(weeks.cases, fits)
+    base = fit_means(weeks.cases)
     residuals = weeks.cases - base[series]
     can_stop = (np.bincount(series, validates) > 0) & (settings.patience is not None)
     lowest_error, kept, grown = np.full(len(base), np.inf), np.zeros(len(base), int), np.zeros(len(base), int)
@@ -71,9 +94,9 @@ def boost(weeks: Weeks, settings: Boosting) -> list[Ensemble]:
         drawn = random.random(week_no.max() + 1)[week_no] < settings.sample_share
         rows = np.flatnonzero(fits & drawn & growing[series])
 
-        trees, predicted = _grow(weeks, ranks, residuals, rows, features, settings)
+        trees, predicted = _grow(weeks, keys, residuals, rows, features, settings)
         residuals -= predicted
-        fit_rmse, valid_rmse = (np.sqrt(series_means(residuals**2, wanted)) for wanted in (fits, validates))
+        fit_rmse, valid_rmse = (np.sqrt(means(residuals**2)) for means in (fit_means, valid_means))
         steps.append((*trees, fit_rmse, valid_rmse))
 
         improved = growing & (~can_stop | (valid_rmse < lowest_error))
@@ -81,58 +104,59 @@ def boost(weeks: Weeks, settings: Boosting) -> list[Ensemble]:
         if settings.patience:
             growing = grown - kept < settings.patience
 
-    *trees, fit_rmse, valid_rmse = (np.stack(part, axis=1) for part in zip(*steps, strict=True))
+    # Each part is let go once it is stacked, so the trees are never held twice.
+    steps = list(zip(*steps, strict=True))
+    *trees, fit_rmse, valid_rmse = (np.stack(steps.pop(0), axis=1) for _ in range(len(steps)))
     return [
         Ensemble(base[s], *(part[s, : kept[s]] for part in trees), fit_rmse[s, :count], valid_rmse[s, :count])
         for s, count in enumerate(grown)
     ]
 
 
-def _dense_ranks(values: np.ndarray) -> np.ndarray:
-    """Each value's rank within its feature, in one line per row."""
-    return np.column_stack([np.unique(feature, return_inverse=True)[1] for feature in values]).astype(np.int32)
+def _series_means(series: np.ndarray, wanted: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that averages a value per row over each series' ``wanted`` rows, giving 0 where there are none."""
+    rows, counts = np.flatnonzero(wanted), np.maximum(1, np.bincount(series, wanted))
+    owners = series[rows]
+    return lambda values: np.bincount(owners, values[rows], len(counts)) / counts
+
+
+def _sort_keys(values: np.ndarray, starts: np.ndarray, depth: int) -> _Keys:
+    """Values are ranked within their feature and series, and equal ones share a rank."""
+    blocks = np.split(values, starts[1:], axis=1)
+    ranks = np.hstack([[np.unique(feature, return_inverse=True)[1] for feature in block] for block in blocks])
+    rank_shift = values.shape[1].bit_length()
+    node_shift = rank_shift + int(ranks.max()).bit_length()
+    packing = np.int32 if node_shift + depth - 1 <= 31 else np.int64
+    return _Keys((ranks << rank_shift | np.arange(values.shape[1])).astype(packing), (1 << rank_shift) - 1, node_shift)
 
 
 def _grow(
-    weeks: Weeks, ranks: np.ndarray, residuals: np.ndarray, rows: np.ndarray, features: np.ndarray, settings: Boosting
+    weeks: Weeks, keys: _Keys, residuals: np.ndarray, rows: np.ndarray, features: np.ndarray, settings: Boosting
 ) -> tuple[list[np.ndarray], np.ndarray]:
     """Grow one tree per series on the given rows and features.
 
     Gives the trees' features, thresholds, gains and leaves, one line per series, and the leaf value of every row.
     """
-    series, values = weeks.series, weeks.values
+    series, values = weeks.series, weeks.values.ravel()
     roots, owners, drawn = int(series[-1]) + 1, series[rows], residuals[rows]
     unit = np.bincount(owners, np.abs(drawn), roots) / _RESIDUAL_UNITS + np.finfo(float).tiny
-    rounded = np.rint(drawn / unit[owners])
-    units = np.append(rounded, 0).astype(np.int32)
+    units = np.zeros(len(series), np.int32)
+    units[rows] = np.rint(drawn / unit[owners]).astype(np.int32)
+    search = _CutSearch(keys, features, rows, units, np.bincount(owners))
 
-    # Node, rank and row share one integer, so a plain sort lines each feature up by node and then by value.
-    rank_shift = len(rows).bit_length()
-    node_shift = rank_shift + int(ranks.max()).bit_length()
-    row_mask = (1 << rank_shift) - 1
-    packing = np.uint32 if node_shift + settings.depth - 1 <= 32 else np.int64
-    rank_and_row = ranks.take(rows, axis=0).T[features].astype(packing, order="C")
-    rank_and_row <<= rank_shift
-    rank_and_row |= np.arange(len(rows), dtype=packing)
-    lined_up = np.zeros((len(features), (len(rows) // _BLOCK + 1) * _BLOCK), packing)
-    stretches = _per_series(lined_up, np.bincount(owners))
-
-    node_of_row, every_row, levels = series, np.arange(len(series)), []
+    node_of_row, every_row, levels = series.astype(np.intp), np.arange(len(series)), []
     for level in range(settings.depth):
-        width, nodes = roots << level, node_of_row[rows]
-        own_nodes = (nodes.astype(packing) & (2**level - 1)) << node_shift
-        np.bitwise_or(rank_and_row, own_nodes, out=lined_up[:, : len(rows)])
-        for stretch in stretches:
-            stretch.sort()
-        node, line, cut, gain = _best_cuts(lined_up, row_mask, units, np.bincount(nodes))
-        below, above = (values[features[line], rows[lined_up[line, side] & row_mask]] for side in (cut, cut + 1))
+        node, line, sides, gain = search.best_cuts(node_of_row[rows], level)
+        width, chosen = roots << level, features[line]
+        below, above = values[chosen * len(series) + sides].astype(float)
 
         feature, threshold, gains = np.zeros(width, np.intp), np.full(width, np.inf), np.zeros(width)
-        feature[node], threshold[node] = features[line], (below + above) / 2
+        feature[node], threshold[node] = chosen, (below + above) / 2
         gains[node] = gain * unit[node >> level] ** 2
         levels.append([part.reshape(roots, -1) for part in (feature.astype(np.int16), threshold, gains)])
-        goes_right = values.take((feature * len(series))[node_of_row] + every_row) > threshold[node_of_row]
-        node_of_row = 2 * node_of_row + goes_right
+        goes_right = values[(feature * len(series))[node_of_row] + every_row] > threshold[node_of_row]
+        node_of_row += node_of_row
+        node_of_row += goes_right
 
     nodes = node_of_row[rows]
     sums = np.bincount(nodes, drawn, minlength=roots << settings.depth)
@@ -150,46 +174,89 @@ def _per_series(lined_up: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     return views
 
 
-def _best_cuts(lined_up: np.ndarray, row_mask: int, units: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each node worth splitting: the node, the line and position to cut after, and the gain.
+class _CutSearch:
+    """Finds the cuts of one tree per series, level by level. Features take turns in the same few small arrays.
 
-    ``lined_up`` has the rows in one line per feature, padded to whole blocks, and ``sizes`` the rows per node. A cut
-    gains ``sum² / (count + LEAF_PENALTY)`` of both sides, less that of the node. A node takes up the same positions in
-    every line, so lines differ only in the sum left of a cut, and the gain grows with that sum's distance from an even
-    share of the node's total.
+    Each feature has a line of the drawn rows, padded to whole blocks. Arrays that are folded have three axes: the
+    place in a block, the line and the block.
     """
-    # The axes are the place in a block, the line and the block.
-    folded = np.ascontiguousarray(lined_up.reshape(len(lined_up), -1, _BLOCK).transpose(2, 0, 1))
-    sums = _running_sums(units.take(folded & row_mask, mode="wrap"))
-
-    nodes = np.flatnonzero(sizes)
-    counts = sizes[nodes]
-    lasts, length = counts.cumsum() - 1, counts.sum()
-    reached = sums[lasts % _BLOCK, 0, lasts // _BLOCK]
-    totals, weights = np.diff(reached, prepend=np.int32(0)).astype(float), counts + 2 * LEAF_PENALTY
-    right, both = (lasts + LEAF_PENALTY).repeat(counts) - np.arange(length, dtype=float), weights.repeat(counts)
-    even_sum = np.zeros(lined_up.shape[1], np.int32)
-    even_sum[:length] = reached.repeat(counts) - np.rint(right * (totals / weights).repeat(counts)).astype(np.int32)
-    # Both running sums may wrap around; their difference does not.
-    sums -= np.ascontiguousarray(even_sum.reshape(-1, _BLOCK).T)[:, None]
-    distance = np.abs(sums, out=sums)
-    distance[:-1] *= (folded[:-1] ^ folded[1:]) > row_mask
-    distance[-1, :, :-1] *= (folded[-1, :, :-1] ^ folded[0, :, 1:]) > row_mask
-
-    penalty_cost = totals**2 * (1 / (counts + LEAF_PENALTY) - 1 / weights)
-    farthest = distance.max(axis=1).T.astype(float, order="C").ravel()[:length]
-    gain = farthest**2 * both / (right * (both - right)) - penalty_cost.repeat(counts)
-    gain[lasts] = 0
-    firsts = lasts + 1 - counts
-    best_gain = np.maximum.reduceat(gain, firsts)
-    splits, best_cuts = best_gain > 0, np.flatnonzero(gain == best_gain.repeat(counts))
-    cut = best_cuts[np.searchsorted(best_cuts, firsts[splits])]
-    return nodes[splits], distance[cut % _BLOCK, :, cut // _BLOCK].argmax(axis=1), cut, gain[cut]
-
-
-def _running_sums(folded: np.ndarray) -> np.ndarray:
+
+    def __init__(self, keys: _Keys, features: np.ndarray, rows: np.ndarray, units: np.ndarray, sizes: np.ndarray):
+        self.keys, self.units, packing = keys, units, keys.lines.dtype
+        width = (len(rows) // _BLOCK + 1) * _BLOCK
+        self.lines = np.zeros((len(features), width), packing)
+        for line, feature in zip(self.lines, features, strict=True):
+            keys.lines[feature].take(rows, out=line[: len(rows)], mode="wrap")
+
+        flat = np.zeros(self.lines.size + 1, packing)
+        self.lined_up = flat[:-1].reshape(self.lines.shape)
+        self.stretches = _per_series(self.lined_up, sizes)
+        # Each block is followed by the first key of the next one, so that every key has its successor beside it.
+        folded = sliding_window_view(flat, _BLOCK + 1)[::_BLOCK].T.reshape(_BLOCK + 1, len(features), -1)
+        self.distances = np.empty(folded[1:].shape, np.int32)
+
+        step = min(len(features), max(1, _SEARCHED_AT_ONCE // width))
+        room = [np.empty(folded[:, :step].size, kind) for kind in (packing, packing, np.intp, np.int32)]
+        self.turns = []
+        for first in range(0, len(features), step):
+            source = folded[:, first : first + step]
+            copy, *others = (array[: source.size].reshape(source.shape) for array in room)
+            self.turns.append((source, self.distances[:, first : first + step], copy, *(a[:-1] for a in others)))
+
+    def best_cuts(self, node_of_row: np.ndarray, level: int) -> tuple[np.ndarray, ...]:
+        """For each node worth splitting: the node, the line, the two rows to cut between, and the gain.
+
+        A cut gains ``sum² / (count + LEAF_PENALTY)`` of both sides, less that of the node. A node takes up the same
+        positions in every line, so lines differ only in the sum left of a cut, and the gain grows with that sum's
+        distance from an even share of the node's total.
+        """
+        length, row_mask, lined_up = len(node_of_row), self.keys.row_mask, self.lined_up
+        own_nodes = np.zeros_like(lined_up[0])
+        own_nodes[:length] = node_of_row
+        np.bitwise_or(self.lines, (own_nodes & (2**level - 1)) << self.keys.node_shift, out=lined_up)
+        for stretch in self.stretches:
+            stretch.sort()
+
+        sizes = np.bincount(node_of_row)
+        (nodes,) = (sizes > 0).nonzero()
+        counts = sizes[nodes]
+        lasts = counts.cumsum() - 1
+        firsts, weights = lasts + 1 - counts, counts + 2 * LEAF_PENALTY
+        totals = np.add.reduceat(self.units.take(lined_up[0, :length] & row_mask), firsts, dtype=np.int32)
+        reached, totals = totals.cumsum(dtype=np.int32), totals.astype(float)
+        at = np.arange(len(nodes)).repeat(counts)
+        right, both = (lasts + LEAF_PENALTY)[at] - np.arange(length, dtype=float), weights[at]
+        even_sum = np.zeros(lined_up.shape[1], np.int32)
+        even_sum[:length] = reached[at] - np.rint(right * (totals / weights)[at]).astype(np.int32)
+
+        penalty_cost = totals**2 * (1 / (counts + LEAF_PENALTY) - 1 / weights)
+        gain = self._farthest(even_sum)[:length] ** 2 * both / (right * (both - right)) - penalty_cost[at]
+        gain[lasts] = 0
+        best_gain = np.maximum.reduceat(gain, firsts)
+        splits, (best_cuts,) = best_gain > 0, (gain == best_gain[at]).nonzero()
+        cut = best_cuts[best_cuts.searchsorted(firsts[splits])]
+        line = self.distances[cut % _BLOCK, :, cut // _BLOCK].argmax(axis=1)
+        return nodes[splits], line, lined_up[line, [cut, cut + 1]] & row_mask, gain[cut]
+
+    def _farthest(self, even_sum: np.ndarray) -> np.ndarray:
+        """Fill ``distances``, with 0 between equal values, and give the largest at each position."""
+        even_sum, row_mask = np.ascontiguousarray(even_sum.reshape(-1, _BLOCK).T)[:, None], self.keys.row_mask
+        for source, distances, keys, spare, rows, sums in self.turns:
+            keys[:] = source
+            rows[:] = np.bitwise_and(keys[:-1], row_mask, out=spare)
+            _running_sums(self.units.take(rows, out=sums, mode="wrap"))
+            # Both running sums may wrap around; their difference does not.
+            sums -= even_sum
+            # The sign, spread over all bits, tells whether the next key has a higher rank.
+            np.bitwise_or(keys[:-1], row_mask, out=spare)
+            spare -= keys[1:]
+            spare >>= 8 * spare.itemsize - 1
+            np.bitwise_and(np.abs(sums, out=sums), spare, out=distances)
+        return self.distances.max(axis=1).T.astype(float, order="C").ravel()
+
+
+def _running_sums(folded: np.ndarray) -> None:
     """Sum up each line in place, first within all its blocks and then across them."""
-    for place in range(1, _BLOCK):
-        folded[place] += folded[place - 1]
+    for earlier, place in pairwise(folded):
+        place += earlier
     folded += folded[-1].cumsum(axis=1, dtype=np.int32) - folded[-1]
-    return folded

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feverline.models import pooled, trees
+from feverline.models import per_series, pooled, trees
 from feverline.models.settings import Boosting
 from feverline.models.training import fit
 from feverline.operators.features import HISTORY_FEATURES, HISTORY_MEMORY, history_table
@@ -78,3 +78,21 @@ def test_a_trial_ships_histograms_from_few_tasks(spark, monkeypatch):
 def test_twice_the_rows_of_a_pooled_model_do_not_ship_twice_the_histograms(spark):
     layouts = [pooled._lay_out(many_weeks(spark, count), ["place"], ["rain"])[0] for count in (500_000, 1_000_000)]
     assert [(rows.rdd.getNumPartitions(), rows.count()) for rows in layouts] == [(24, 500_000), (24, 1_000_000)]
+
+
+def test_no_core_is_left_with_a_last_training_task_of_its_own(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = many_weeks(spark, cores * per_series.SERIES_PER_TASK + 1)
+    assert per_series._task_count(rows, ["place"]) == 2 * cores
+
+
+@pytest.mark.parametrize("at_once", [1, 250])
+def test_features_that_take_turns_in_the_search_give_the_same_trees(monkeypatch, at_once):
+    random, buffer_size = np.random.default_rng(0), np.getbufsize()
+    values = random.normal(size=(7, 120)).round(1).astype(np.float32)
+    weeks = trees.Weeks(np.repeat([0, 1, 2], [50, 50, 20]), values, random.random(120), np.zeros(120, bool))
+    settings = Boosting(trees=8, depth=4, rate=0.3, sample_share=0.8)
+    expected = trees.boost(weeks._replace(values=values.astype(float)), settings)
+    monkeypatch.setattr(trees, "_SEARCHED_AT_ONCE", at_once)
+    np.testing.assert_equal(trees.boost(weeks, settings), expected)
+    assert np.getbufsize() == buffer_size
