@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 from feverline.columns import Keys
 from feverline.functions.numbers import nan_to_null
+from feverline.models.packing import unpack_trees
 from feverline.models.scoring import read_forest, score_series
 from feverline.models.trees import Ensemble
 from feverline.operators.features import CaseMemory
 from feverline.operators.recursion import forecast_rows
 from feverline.sources import files
 from feverline.sources.parquet import MissingInputError, file_count, read_table, write_table
+from feverline.sources.workspace import new_path
 
-ENSEMBLE_COLUMNS = """
+_TREES = "array<struct<features: array<smallint>, thresholds: array<double>, leaves: array<double>>>"
+
+ENSEMBLE_COLUMNS = f"""
     base double,
-    trees array<struct<features: array<smallint>, thresholds: array<double>, leaves: array<double>>>,
+    trees {_TREES},
     tree_count int,
     splits array<bigint>,
     gains array<double>,
@@ -31,6 +35,9 @@ ENSEMBLE_COLUMNS = """
     valid_rmse array<double>
 """
 
+# The same columns after ``pack_trees``.
+PACKED_COLUMNS = ENSEMBLE_COLUMNS.replace(_TREES, "binary")
+
 _DESCRIPTION_FILE = "_model.json"
 
 # An ensemble can take a megabyte, and a reader decodes a whole row group at once.
@@ -73,12 +80,21 @@ class TreeModel:
     """One ensemble per value of ``keys``, or a single ensemble for all series if there are no keys.
 
     A series without an ensemble gets no predictions. A feature that is null or NaN fails the query by its name.
+    ``packed`` has the same ensembles as ``PACKED_COLUMNS``; where it is given, scoring reads that.
     """
 
     ensembles: DataFrame
     keys: tuple[str, ...]
     features: tuple[str, ...]
     depth: int
+    packed: DataFrame | None = None
+
+    @classmethod
+    def from_packed(cls, packed: DataFrame, keys: Keys, features: Sequence[str], depth: int) -> TreeModel:
+        """The model of rows with ``PACKED_COLUMNS``, which are computed once. Trees are unpacked only when read."""
+        written = write_table(packed, new_path(packed.sparkSession, "model"), **_SMALL_ROW_GROUPS)
+        ensembles = written.withColumn("trees", F.arrow_udf(unpack_trees, _TREES)("trees"))
+        return cls(ensembles, tuple(keys), tuple(features), depth, written)
 
     def predict(self, rows: DataFrame, keys: Keys, name: str = "prediction") -> DataFrame:
         """Add to each row of the series ``keys`` the prediction from its own features, clipped at zero."""
@@ -164,8 +180,9 @@ class TreeModel:
 
         # Scoring costs far more per byte than Spark assumes when it merges small partitions, hence the set numbers.
         if self.keys:
-            tasks = max(1, file_count(self.ensembles))
-            ensembles = self.ensembles.select(*self.keys, "base", "trees").repartition(tasks, *self.keys)
+            stored = self.ensembles if self.packed is None else self.packed
+            tasks = max(1, file_count(stored))
+            ensembles = stored.select(*self.keys, "base", "trees").repartition(tasks, *self.keys)
             packed = packed.repartition(tasks, *self.keys).hint("shuffle_hash").join(ensembles, list(self.keys))
         else:
             # A single ensemble, whose size follows from the settings alone, goes to every task.

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feverline.columns import Keys
-from feverline.models.model import ENSEMBLE_COLUMNS, TreeModel, ensemble_row, model_input
+from feverline.models.model import PACKED_COLUMNS, TreeModel, ensemble_row, model_input
+from feverline.models.packing import pack_trees
 from feverline.models.settings import Boosting
 from feverline.models.trees import Weeks, boost
-from feverline.sources.workspace import new_path
 
 SERIES_PER_TASK = 80
 
@@ -52,12 +52,12 @@ def fit_per_series(
             for chunk in _side_by_side(batch):
                 for row, ensemble in enumerate(boost(_unpack(chunk["weeks"]), settings)):
                     key = {name: chunk[name].slice(row, 1) for name in keys}
-                    yield pa.record_batch(key | ensemble_row(ensemble, len(features)))
+                    columns = key | ensemble_row(ensemble, len(features))
+                    yield pa.record_batch(columns | {"trees": pack_trees(columns["trees"])})
 
-    schema = StructType([*series.select(*keys).schema, *StructType.fromDDL(ENSEMBLE_COLUMNS)])
+    schema = StructType([*series.select(*keys).schema, *StructType.fromDDL(PACKED_COLUMNS)])
     ensembles = series.repartition(_task_count(rows, keys)).mapInArrow(fit, schema)
-    model = TreeModel(ensembles, tuple(keys), tuple(features), settings.depth)
-    return model.save(new_path(rows.sparkSession, "model"))
+    return TreeModel.from_packed(ensembles, keys, features, settings.depth)
 
 
 def _task_count(rows: DataFrame, keys: Keys) -> int:

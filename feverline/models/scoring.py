@@ -6,6 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from feverline.models.packing import unpack_trees
+
 # Weeks times trees that descend together. It bounds a task's memory.
 _PATHS = 1 << 15
 
@@ -23,7 +25,7 @@ class Forest(NamedTuple):
 
 def read_forest(ensemble: pa.RecordBatch | pa.Table, depth: int) -> Forest:
     """The forest in the first row of the columns ``base`` and ``trees``."""
-    trees = ensemble["trees"][0].values
+    trees = unpack_trees(ensemble["trees"].slice(0, 1))[0].values
     features, thresholds, leaves = (part.flatten().to_numpy() for part in trees.flatten())
     return Forest(ensemble["base"][0].as_py(), len(trees), depth, features.astype(np.intp), thresholds, leaves)
 

@@ -96,3 +96,14 @@ def test_features_that_take_turns_in_the_search_give_the_same_trees(monkeypatch,
     monkeypatch.setattr(trees, "_SEARCHED_AT_ONCE", at_once)
     np.testing.assert_equal(trees.boost(weeks, settings), expected)
     assert np.getbufsize() == buffer_size
+
+
+def test_trees_reach_their_series_packed_and_are_saved_as_lists(history, capsys, tmp_path):
+    fitted = fit(history, ["place"], HISTORY_FEATURES, Boosting(trees=4, depth=2, rate=0.9))
+    outlooks = calendar_outlooks(history, ["place"], HISTORY_MEMORY)
+    forecast, saved = fitted.forecast(outlooks, HISTORY_MEMORY), fitted.save(str(tmp_path))
+    forecast.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "trees:binary" in plan and "ArrowEvalPython" not in plan
+    assert [len(row.trees) for row in saved.ensembles.collect()] == [4, 4, 4]
+    assert rows_of(forecast) == rows_of(saved.forecast(outlooks, HISTORY_MEMORY))
