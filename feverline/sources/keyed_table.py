@@ -74,8 +74,10 @@ class KeyedTable:
 
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         flagged = self._with_section(rows.select(*self.schema.names, deleted.alias(DELETED)))
+        if fits_one_task(rows):
+            flagged = flagged.hint("rebalance", SECTION)
         with small_tasks(rows):
-            changes = write_table(flagged.hint("rebalance", SECTION), files.join(self.path, LAST_CHANGES))
+            changes = write_table(flagged, files.join(self.path, LAST_CHANGES))
         if not files.count(self.spark, files.join(self.path, f"{SECTION}=*")):
             self._publish(changes)
         else:
@@ -133,7 +135,8 @@ class KeyedTable:
             old_rank, new_rank = (F.struct(*[f"{side}.{name}" for name in self.precedence]) for side in ("old", "new"))
             is_replaced &= old_rank <= new_rank
             ranked = stored.where(reduce(or_, [F.col(name).isNotNull() for name in self.precedence])).alias("old")
-            changed = changed.alias("new").join(ranked, same(self.keys) & (old_rank > new_rank), "left_anti")
+            if not ranked.isEmpty():
+                changed = changed.alias("new").join(ranked, same(self.keys) & (old_rank > new_rank), "left_anti")
         kept = old.alias("old").join(new.alias("new"), is_replaced, "left_anti").drop(SALT)
         return kept.withColumn(DELETED, F.lit(False)).unionByName(changed)
 

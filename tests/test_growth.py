@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feverline.plans import ingest, quality, sql, surveillance, weather
-from feverline.sources import task_size
+from feverline.sources import keyed_table, task_size
 from feverline.sources.keyed_table import DELETED, KeyedTable
 from tests import made_up
 from tests.sql_check import assert_same_table, run_sql
@@ -108,3 +108,19 @@ def test_the_ingest_sorts_small_splits(spark, long_extract):
 
 def test_the_table_behind_the_dashboard_is_sorted_in_small_splits(spark, long_extract):
     assert_sorts_small_splits(spark, long_extract, surveillance.publish_dashboard_tables)
+
+
+def test_a_large_first_merge_does_not_shuffle_its_changes_whole(spark, tmp_path, monkeypatch, capsys):
+    rows = spark.range(ROWS).select(F.col("id").alias("key"), F.xxhash64("id").alias("value"))
+    changes = keyed_table.write_table(rows, str(tmp_path / "changes"))
+    table = KeyedTable(spark, str(tmp_path / "table"), rows.schema, ["key"], F.col("key") % 2, ["value"])
+    table.replace(spark.createDataFrame([(-1, None), (0, None), (0, None)], "key long, value long"))
+    written, write = [], keyed_table.write_table
+    monkeypatch.setattr(keyed_table, "write_table", lambda rows, path: written.append(rows) or write(rows, path))
+    table.upsert(changes)
+    assert made_up.rows_of(table.read()) == [(-1, None), *made_up.rows_of(rows)]
+    set_aside, merged = written
+    set_aside.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    merged.explain()
+    assert capsys.readouterr().out.count("LeftAnti") == 1
