@@ -124,3 +124,17 @@ def test_a_large_first_merge_does_not_shuffle_its_changes_whole(spark, tmp_path,
     assert "Exchange" not in capsys.readouterr().out
     merged.explain()
     assert capsys.readouterr().out.count("LeftAnti") == 1
+
+
+@pytest.fixture
+def one_row_group(long_extract, tmp_path, monkeypatch):
+    """The long extract stored so that Spark cannot split it."""
+    monkeypatch.setattr(task_size, "SORTED_ROWS", ROWS // 4)
+    folder = made_up.write_folder(tmp_path, municipalities=[made_up.municipality("100001", "north")])
+    for name in ("notifications.parquet", "republished_notifications.parquet"):
+        pq.write_table(pq.read_table(Path(long_extract, name)), tmp_path / name, row_group_size=ROWS)
+    return folder
+
+
+def test_republished_years_in_one_large_row_group_are_sorted_in_parts(spark, one_row_group):
+    assert_sorts_small_splits(spark, one_row_group, ingest.replace_republished_years)
