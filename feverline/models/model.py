@@ -192,7 +192,9 @@ class TreeModel:
             tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
             packed, shared = packed.repartition(tasks), read_forest(ensemble, self.depth)
         positions = {self.features.index(name): back for name, back in spans.items()}
-        score = partial(score_series, shared=shared, depth=self.depth, width=len(self.features), spans=positions)
+        score = partial(
+            score_series, shared=shared, keys=self.keys, depth=self.depth, width=len(self.features), spans=positions
+        )
         return packed.mapInArrow(score, result.schema).select("_series.*", "_predictions")
 
 

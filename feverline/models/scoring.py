@@ -1,6 +1,7 @@
 """The scoring step that a task runs on its series. All trees of an ensemble descend one level at a time."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -31,16 +32,20 @@ def read_forest(ensemble: pa.RecordBatch | pa.Table, depth: int) -> Forest:
 
 
 def score_series(
-    batches: Iterator[pa.RecordBatch], shared: Forest | None, depth: int, width: int, spans: Mapping[int, range]
+    batches: Iterator[pa.RecordBatch],
+    shared: Forest | None,
+    keys: Sequence[str],
+    depth: int,
+    width: int,
+    spans: Mapping[int, range],
 ) -> Iterator[pa.RecordBatch]:
     """Turn each series' ``_inputs``, ``width`` features per week, into ``_predictions``.
 
-    Without a ``shared`` forest, each row brings its own. The features at the positions in ``spans`` are means over so
-    many weeks back, taken from ``_newest_first`` and then from the predictions themselves.
+    Without a ``shared`` forest, each row brings that of its ``keys``. The features at the positions in ``spans`` are
+    means over so many weeks back, taken from ``_newest_first`` and then from the predictions themselves.
     """
     for batch in batches:
-        parts = [batch] if shared else [batch.slice(row, 1) for row in range(batch.num_rows)]
-        for series in parts:
+        for series in [batch] if shared else _sharing_a_forest(batch, keys):
             forest, weeks = shared or read_forest(series, depth), series["_inputs"]
             offsets = np.append(0, weeks.value_lengths().to_numpy().cumsum())
             inputs = np.array(weeks.flatten().flatten()).reshape(-1, width)
@@ -53,6 +58,15 @@ def score_series(
             yield pa.record_batch({"_series": series["_series"], "_predictions": column})
 
 
+def _sharing_a_forest(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The runs of rows with equal keys, such as the scenarios of one region."""
+    start = 0
+    for _, run in groupby(batch.select(keys).to_pylist()):
+        length = len(list(run))
+        yield batch.slice(start, length)
+        start += length
+
+
 def _roll(
     forest: Forest, inputs: np.ndarray, offsets: np.ndarray, newest_first: np.ndarray, spans: Mapping[int, range]
 ) -> np.ndarray:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from feverline.models import per_series, pooled, trees
+from feverline.models import per_series, pooled, scoring, trees
 from feverline.models.settings import Boosting
 from feverline.models.training import fit
 from feverline.operators.features import HISTORY_FEATURES, HISTORY_MEMORY, history_table
@@ -107,3 +107,18 @@ def test_trees_reach_their_series_packed_and_are_saved_as_lists(history, capsys,
     assert "trees:binary" in plan and "ArrowEvalPython" not in plan
     assert [len(row.trees) for row in saved.ensembles.collect()] == [4, 4, 4]
     assert rows_of(forecast) == rows_of(saved.forecast(outlooks, HISTORY_MEMORY))
+
+
+def test_the_scenarios_of_a_series_share_one_reading_of_its_trees(monkeypatch):
+    stump = pa.record_batch({"features": [[0]], "thresholds": [[0.5]], "leaves": [[1.0, 2.0]]}).to_struct_array()
+    rows = [
+        {"place": place, "_series": place, "_inputs": [[rain]], "base": 10.0 * place}
+        for place, rain in [(1, 0.0), (1, 1.0), (1, 0.2), (2, 1.0), (2, 0.0)]
+    ]
+    stumps = pa.ListArray.from_arrays([0, 1], stump).take([0] * len(rows))
+    batch = pa.RecordBatch.from_pylist(rows).append_column("trees", stumps)
+    read, read_forest = [], scoring.read_forest
+    monkeypatch.setattr(scoring, "read_forest", lambda part, depth: read.append(len(part)) or read_forest(part, depth))
+    scored = scoring.score_series([batch], None, ["place"], depth=1, width=1, spans={})
+    assert pa.Table.from_batches(scored)["_predictions"].to_pylist() == [[11], [12], [11], [22], [21]]
+    assert read == [3, 2]
