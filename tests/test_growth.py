@@ -138,3 +138,7 @@ def one_row_group(long_extract, tmp_path, monkeypatch):
 
 def test_republished_years_in_one_large_row_group_are_sorted_in_parts(spark, one_row_group):
     assert_sorts_small_splits(spark, one_row_group, ingest.replace_republished_years)
+
+
+def test_the_strict_load_sorts_one_large_row_group_in_parts(spark, one_row_group):
+    assert_sorts_small_splits(spark, one_row_group, ingest.strict_case_load)
