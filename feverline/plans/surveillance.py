@@ -12,6 +12,7 @@ from feverline.season import DEFAULT_SEASON, Season
 from feverline.sources import schemas
 from feverline.sources.landing import read_extracts
 from feverline.sources.parquet import Source, read_table, write_table
+from feverline.sources.task_size import small_tasks
 from feverline.sources.workspace import new_path, stage
 
 
@@ -44,17 +45,19 @@ def publish_dashboard(
     ``picklist``. Its ``label`` names the week or month.
     """
     rows = read_regional(spark, regional)
-    if municipality is None:
-        cells = stage(dashboard.tally_cells(rows), "dashboard-cells")
-        figures = dashboard.case_panels(dashboard.with_whole_regions(cells))
-        picklist = dashboard.picklist_panel(cells)
-    else:
-        cells = stage(dashboard.tally_cells(rows.where(F.col("id_mn_resi") == municipality)), "dashboard-cells")
-        figures = dashboard.case_panels(cells)
-        regions = [region for (region,) in cells.select("health_region").distinct().collect()]
-        neighbours = rows.where(F.col("health_region").isin(regions)).withColumn("scope", F.col("id_mn_resi"))
-        picklist = dashboard.picklist_panel(neighbours).where(F.col("scope") == municipality)
-    table = write_table(figures.unionByName(picklist), target)
+    with small_tasks(rows):
+        if municipality is None:
+            cells = stage(dashboard.tally_cells(rows), "dashboard-cells")
+            figures = dashboard.case_panels(dashboard.with_whole_regions(cells))
+            picklist = dashboard.picklist_panel(cells)
+        else:
+            own_rows = rows.where(F.col("id_mn_resi") == municipality)
+            cells = stage(dashboard.tally_cells(own_rows), "dashboard-cells")
+            figures = dashboard.case_panels(cells)
+            regions = [region for (region,) in cells.select("health_region").distinct().collect()]
+            neighbours = rows.where(F.col("health_region").isin(regions)).withColumn("scope", F.col("id_mn_resi"))
+            picklist = dashboard.picklist_panel(neighbours).where(F.col("scope") == municipality)
+        table = write_table(figures.unionByName(picklist), target)
     return finish("dashboard", table, figures=series.count_rows(table, ["panel"]))
 
 

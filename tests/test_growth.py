@@ -142,3 +142,18 @@ def test_republished_years_in_one_large_row_group_are_sorted_in_parts(spark, one
 
 def test_the_strict_load_sorts_one_large_row_group_in_parts(spark, one_row_group):
     assert_sorts_small_splits(spark, one_row_group, ingest.strict_case_load)
+
+
+def test_the_dashboard_of_a_large_table_is_summed_in_more_tasks(spark, long_extract, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    regional = ingest.ingest_regional_notifications(spark, long_extract)
+    context.setLocalProperty("spark.jobGroup.id", "dashboard")
+    try:
+        figures = surveillance.publish_dashboard(spark, regional, str(tmp_path)).table
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_table(figures, run_sql(long_extract, sql.statement("publish_dashboard_tables")))
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("dashboard"))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    stored_bytes = sum(Path(name.removeprefix("file:")).stat().st_size for name in regional.inputFiles())
+    assert max(stage.numTasks for stage in stages if stage) >= stored_bytes / task_size.SPLIT_BYTES
