@@ -13,7 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from feverline.llm import stream_vbyte, tokenizer
 from feverline.llm.packing import assemble_sequences, fullest_multiset, pack_documents, plan_sequences
@@ -60,6 +60,40 @@ def test_a_full_cache_changes_no_ids(monkeypatch):
         assert limited.encode(pa.array([text.encode()]))[0].tolist() == plain_ids(BYTES, text)
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_a_known_word_is_not_encoded_again_beside_punctuation_or_a_line_feed(name, monkeypatch):
+    fresh, text = WordCachingEncoder(Path(tokenizer_file(name)).read_text()), "Rain rain.\nHeat heat, rain"
+    fresh.encode(pa.array([b"Heat rain, heat.\nRain"]))
+    monkeypatch.setattr(fresh, "_ids", lambda texts: pytest.fail(f"asked again for {texts}"))
+    assert fresh.encode(pa.array([text.encode()]))[0].tolist() == plain_ids(name, text)
+
+
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_every_short_run_of_letters_signs_and_white_space_keeps_its_ids(name):
+    pieces = [*" \n\r\u00a0Ts1'.<é\u0338", "<|endoftext|>"]
+    texts = list(map("".join, product(pieces, repeat=4)))
+    ids, offsets = encoder(name).encode(pa.array([text.encode() for text in texts]))
+    assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [plain_ids(name, text) for text in texts]
+
+
+@pytest.mark.parametrize("token", [None, AddedToken("a.\n", normalized=False), AddedToken("1", single_word=True)])
+def test_letters_stay_with_their_neighbours_where_a_tokenizer_looks_at_both(token):
+    other, text = Tokenizer.from_file(tokenizer_file(BYTES)), "a.\nb c11d (e)"
+    if token is None:
+        other.pre_tokenizer.add_prefix_space = True
+    else:
+        other.add_tokens([token])
+    ids, _ = WordCachingEncoder(other.to_str()).encode(pa.array([text.encode()]))
+    assert ids.tolist() == other.encode(text).ids
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizer, "hashes", lambda words: np.zeros(len(words), np.uint64))
+    fresh = WordCachingEncoder(Path(tokenizer_file(WORDS)).read_text())
+    for text in (prose(1, 60), prose(2, 60), prose(1, 90)):
+        assert fresh.encode(pa.array([text.encode()]))[0].tolist() == plain_ids(WORDS, text)
+
+
 def test_a_tokenizer_of_another_kind_gets_whole_texts():
     definition = json.loads(library(BYTES).to_str()) | {"normalizer": {"type": "Prepend", "prepend": "_"}}
     ids, _ = WordCachingEncoder(json.dumps(definition)).encode(pa.array([b"one two three"]))
