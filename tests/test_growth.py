@@ -1,9 +1,12 @@
 """What tasks hold and shuffle as tables grow. All rows are made up, and splits are scaled down to suit them."""
 
 import random
+from collections import Counter
 from datetime import timedelta
+from itertools import chain
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +147,34 @@ def test_the_strict_load_sorts_one_large_row_group_in_parts(spark, one_row_group
     assert_sorts_small_splits(spark, one_row_group, ingest.strict_case_load)
 
 
+def test_the_strict_load_sorts_a_row_group_in_parts_that_is_too_small_to_shuffle(spark, one_row_group, monkeypatch):
+    monkeypatch.setattr(task_size, "SORTED_ROWS", ROWS)
+    shared, pattern = Path(spark.conf.get("spark.checkpoint.dir")), "*/source_year=2023/*.parquet"
+    earlier = set(shared.glob(pattern))
+    loaded = ingest.strict_case_load(spark, one_row_group)
+    assert_same_table(loaded, run_sql(one_row_group, sql.statement("strict_case_load")))
+    sizes = [pq.read_metadata(file).num_rows for file in set(shared.glob(pattern)) - earlier]
+    assert sum(sizes) == ROWS and max(sizes) < ROWS / 3
+
+
+@pytest.mark.parametrize("drawn", [False, True])
+def test_one_large_file_among_small_ones_is_shuffled_only_if_it_cannot_be_read_again(
+    spark, tmp_path, monkeypatch, capsys, drawn
+):
+    monkeypatch.setattr(task_size, "SORTED_ROWS", ROWS + 100)
+    stored = [[*range(ROWS), 1, None, None], *([n] for n in range(30))]
+    for number, keys in enumerate(stored):
+        pq.write_table(pa.table({"key": keys}), tmp_path / f"{number}.parquet")
+    rows = spark.read.parquet(str(tmp_path))
+    with task_size.small_tasks(rows):
+        parts = task_size.in_sortable_parts(rows.withColumn("draw", F.rand() if drawn else F.lit(0)))
+        dealt = parts.select("key", F.spark_partition_id().alias("task")).collect()
+        parts.explain()
+    assert ("Exchange" in capsys.readouterr().out) == drawn
+    assert Counter(row.key for row in dealt) == Counter(chain(*stored))
+    assert max(Counter(row.task for row in dealt).values()) < ROWS / 3
+
+
 def test_the_dashboard_of_a_large_table_is_summed_in_more_tasks(spark, long_extract, tmp_path):
     context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
     regional = ingest.ingest_regional_notifications(spark, long_extract)
