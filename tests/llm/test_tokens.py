@@ -87,6 +87,14 @@ def test_letters_stay_with_their_neighbours_where_a_tokenizer_looks_at_both(toke
     assert ids.tolist() == other.encode(text).ids
 
 
+def test_a_batch_does_not_copy_the_known_words():
+    fresh, text = WordCachingEncoder(Path(tokenizer_file(WORDS)).read_text()), prose(1, 5) + " unseen"
+    fresh.encode(pa.array([prose(1, 30_000).encode()]))
+    allocated = pa.default_memory_pool().total_bytes_allocated()
+    assert fresh.encode(pa.array([text.encode()]))[0].tolist() == plain_ids(WORDS, text)
+    assert pa.default_memory_pool().total_bytes_allocated() - allocated < 50_000
+
+
 def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
     monkeypatch.setattr(tokenizer, "hashes", lambda words: np.zeros(len(words), np.uint64))
     fresh = WordCachingEncoder(Path(tokenizer_file(WORDS)).read_text())
