@@ -1,5 +1,6 @@
 import pytest
 
+from feverline.models import per_series
 from feverline.plans import full_season, sql
 from feverline.season import Season
 from feverline.sources.catalog import Catalog
@@ -65,3 +66,8 @@ def test_a_season_needs_history():
     assert Season(2021).history_years == (2019, 2020)
     with pytest.raises(ValueError, match="history must start before"):
         Season(2019)
+
+
+def test_both_models_of_a_season_are_trained_outside_python(spark, awkward_data, unbroken, monkeypatch):
+    monkeypatch.setattr(per_series, "boost", None)
+    assert rows_of(full_season.season_run(spark, awkward_data)) == rows_of(unbroken) != []
