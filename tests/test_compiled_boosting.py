@@ -9,7 +9,8 @@ from feverline.models import per_series
 from feverline.models.model import TreeModel
 from feverline.models.settings import CLIMATE_BOOSTING, HISTORY_BOOSTING, Boosting
 from feverline.models.training import fit
-from tests.made_up import day, sundays
+from feverline.plans.forecasts import preseason_climate_forecast
+from tests.made_up import day, rows_of, sundays
 
 PLACE = ["place"]
 FEATURES = ["smooth", "steps", "twin", "flat", "zeros", "endless"]
@@ -52,3 +53,11 @@ def test_the_model_is_the_same_bit_for_bit_without_a_compiler(weeks, monkeypatch
     compiled = ensembles()
     monkeypatch.setattr(per_series.compiled, "register", lambda spark: False)
     assert [mine == theirs for mine, theirs in zip(compiled, ensembles(), strict=True)] == [True] * len(LENGTHS)
+
+
+def test_the_preseason_forecast_is_trained_outside_python_with_the_same_rows(spark, awkward_data, monkeypatch):
+    with monkeypatch.context() as patched:
+        patched.setattr(per_series, "boost", None)
+        forecast = rows_of(preseason_climate_forecast(spark, awkward_data))
+    monkeypatch.setattr(per_series.compiled, "register", lambda spark: False)
+    assert forecast == rows_of(preseason_climate_forecast(spark, awkward_data)) != []
